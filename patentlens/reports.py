@@ -367,3 +367,106 @@ def weighted_search_by_assignee(spark, data_dir):
     d, a = _t(spark, data_dir, "detail_text", "assignee")
     wa, a_w, wb, _ = SEARCH
     return tx.weighted_search_by_assignee(d, a, wa, a_w, wb)
+
+
+# Loading and export -----------------------------------------------------------
+
+def patent_validated(spark, data_dir, output_dir: str | None = None):
+    """Distinct grant rows with a readable date (quarantine written beside them)."""
+    from patentlens.jobs import patent_validation_job
+
+    (p,) = _t(spark, data_dir, "patent")
+    return patent_validation_job(spark, p, output_dir)
+
+
+def csv_roundtrip(spark, data_dir, output_dir: str | None = None):
+    """Government-interest records written as CSV and read back unchanged."""
+    from patentlens.jobs import csv_roundtrip_job
+
+    (g,) = _t(spark, data_dir, "gov_interest")
+    return csv_roundtrip_job(spark, g, output_dir)
+
+
+def patent_profile_json(spark, data_dir, output_dir: str | None = None):
+    """Per-patent nested profiles, written as JSON Lines and read back."""
+    from patentlens.jobs import patent_profile_json_job
+
+    p, a, c, i = _t(spark, data_dir, "patent", "assignee", "cpc", "ipc")
+    return patent_profile_json_job(spark, p, a, c, i, output_dir)
+
+
+def table_to_json(spark, data_dir, table: str = "patent"):
+    """A whole table as JSON records, one object per row, NULL fields left out."""
+    from patentlens.sources.json import json_records
+
+    (t,) = _t(spark, data_dir, table)
+    return json_records(t)
+
+
+# Streaming --------------------------------------------------------------------
+
+def _landing(spark, data_dir: str, table: str) -> DataFrame:
+    """Stream a table's files: its own folder, or its file within ``data_dir``."""
+    from patentlens.streaming.counts import read_landing
+
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    schema = spark.read.parquet(path).schema
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory():
+        return read_landing(spark, path, schema)
+    return read_landing(spark, data_dir, schema, pattern=f"{table}.parquet")
+
+
+def _run_counts(spark, counts: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    from patentlens.session import new_work_dir
+    from patentlens.streaming.counts import current_counts, start_updates
+
+    base = new_work_dir(spark, label)
+    start_updates(counts, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return current_counts(spark, f"{base}/table", keys)
+
+
+def streaming_rpc_class_counts(spark, data_dir):
+    """Research-class counts kept current while government-interest records stream in."""
+    from patentlens.streaming.counts import class_counts_stream
+
+    (o,) = _t(spark, data_dir, "gov_interest_org")
+    counts = class_counts_stream(_landing(spark, data_dir, "gov_interest"), o)
+    return _run_counts(spark, counts, ["rpc_num"], "stream-class-counts")
+
+
+def streaming_word_counts(spark, data_dir):
+    """Description token counts kept current while description records stream in."""
+    from patentlens.streaming.counts import word_counts_stream
+
+    counts = word_counts_stream(_landing(spark, data_dir, "detail_text"))
+    return _run_counts(spark, counts, ["value"], "stream-word-counts")
+
+
+def streaming_assignee_cpc_counts(spark, data_dir, name: str = COMPANY):
+    """One company's CPC group counts kept current while classification rows stream in."""
+    from patentlens.streaming.counts import assignee_cpc_counts_stream
+
+    (a,) = _t(spark, data_dir, "assignee")
+    counts = assignee_cpc_counts_stream(_landing(spark, data_dir, "cpc"), a, name)
+    return _run_counts(spark, counts, ["cpc_group"], "stream-assignee-cpc")
+
+
+def streaming_year_top_cpc(spark, data_dir, lo: int = YEAR_RANGE[0], hi: int = YEAR_RANGE[1], k: int = 5):
+    """Top CPC groups per grant year kept current while classification rows stream in."""
+    from patentlens.streaming.counts import year_cpc_counts_stream, year_top_cpc_from_counts
+
+    (p,) = _t(spark, data_dir, "patent")
+    counts = year_cpc_counts_stream(_landing(spark, data_dir, "cpc"), p, lo, hi)
+    return year_top_cpc_from_counts(_run_counts(spark, counts, ["year", "cpc_group"], "stream-year-top-cpc"), k)
+
+
+def streaming_keyword_alerts(spark, data_dir, word_a: str = SEARCH[0], word_b: str = SEARCH[2]):
+    """An alert row for every streamed description record holding both words."""
+    from patentlens.session import new_work_dir
+    from patentlens.streaming.counts import keyword_alerts_stream, start_alerts
+
+    base = new_work_dir(spark, "stream-alerts")
+    alerts = keyword_alerts_stream(_landing(spark, data_dir, "detail_text"), word_a, word_b)
+    start_alerts(alerts, f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/alerts")

@@ -43,12 +43,14 @@ def read_keyword_files(spark: SparkSession, path: str) -> DataFrame:
 
     Each file (a short list of pairs) is read whole, split at ``\\n`` and
     numbered from 1; a final line break does not add an empty line.  The
-    list name is the file's base name without extension.
+    list name is the file's base name without extension, or the
+    ``list_name=...`` folder the file sits in when the lists are stored
+    partitioned by name.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "").alias("list_name"),
-        F.regexp_replace("value", r"\n\z", "").alias("text"),
-    )
+    raw = spark.read.text(path, wholetext=True)
+    base = F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "")
+    name = F.col("list_name").cast("string") if "list_name" in raw.columns else base
+    files = raw.select(name.alias("list_name"), F.regexp_replace("value", r"\n\z", "").alias("text"))
     return files.select(
         "list_name",
         F.posexplode(F.split("text", "\n", -1)).alias("pos", "value"),
