@@ -5,11 +5,10 @@ the direct plan (every text row against every keyword line, with two or four
 tests each) costs rows x lines x text length.  The plan here costs rows x
 distinct words instead, and only once:
 
-1. ``word_hits``: each distinct keyword is tested once against each text
-   row.  The word table is small and broadcast in size-checked parts; the
-   text rows stay where they are (no shuffle of text).  Repeated identical
-   rows share a key (patent id + text hashes), so the hits are de-duplicated
-   on small ``(key, word)`` rows.
+1. ``word_hits``: each distinct keyword is tested once against each
+   distinct text.  Repeated identical rows share a key (patent id + text
+   hashes) and are matched once; the word table is small and broadcast in
+   size-checked parts.
 2. Pairs meet rows through equi-joins on the hits: ``wordA`` hits joined to
    ``wordB`` hits on the row key (both words) or a union of the two (either
    word).  A hot word only lengthens the broadcast side of a hash join.
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 
 from patentlens.functions.text import word_in_any
 from patentlens.operators.joins import bounded_broadcast_parts
+from patentlens.session import new_work_dir
 
 
 def pair_words(pairs: DataFrame) -> DataFrame:
@@ -48,14 +48,32 @@ def word_hits(
     text_cols: Sequence[str],
     literal: bool = False,
 ) -> DataFrame:
-    """Distinct ``(key..., word)`` for every word found in any text column of a row."""
-    texts = rows.select(*key_cols, *text_cols)
+    """Distinct ``(key..., word)`` for every word found in any text column of a row.
+
+    Texts are first made distinct by key with map-side partial aggregation,
+    so a key repeated many times (a group of identical copies) is matched
+    once and never lands whole in one task.  The distinct texts are then
+    hash-spread over ``spark.sql.shuffle.partitions`` tasks: matching costs
+    text length x words, far more than moving the text, so it should not run
+    in the few partitions a byte-size estimate would give.  The small hit
+    rows are written once as a table under the checkpoint root: both pair
+    joins read it, the expensive matching runs once, and lineage is cut
+    after it, so a lost executor never forces the matching to rerun.
+    """
+    spark = rows.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Spread by a hash of the key: a partitioning the de-duplication does not
+    # already provide, so it is neither dropped as redundant nor coalesced.
+    spread = F.xxhash64(*key_cols)
+    texts = rows.select(*key_cols, *text_cols).dropDuplicates(list(key_cols)).repartition(n, spread)
     hits = None
     for part in bounded_broadcast_parts(words.select("word"), key="word"):
         cond = word_in_any([texts[c] for c in text_cols], part["word"], literal)
         h = texts.join(part, cond, "inner").select(*key_cols, "word")
         hits = h if hits is None else hits.unionByName(h)
-    return hits.distinct()
+    path = new_work_dir(spark, "word-hits")
+    hits.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def meetings_both(hits: DataFrame, pairs: DataFrame, key_cols: Sequence[str]) -> DataFrame:

@@ -138,34 +138,38 @@ def approx_top_words(detail: DataFrame, k: int = 100) -> DataFrame:
 
 
 def keyword_pair_counts(
-    rows: DataFrame,
+    texts: DataFrame,
     text_cols: Sequence[str],
     pairs: DataFrame,
+    weigh: Callable[[DataFrame], DataFrame],
     mode: str = "both",
     literal: bool = False,
-    expand: Callable[[DataFrame], DataFrame] | None = None,
     extra_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Meeting (line, row) pairs per keyword pair.
 
-    ``rows`` has ``patent_id``, the text columns and ``weight`` (how many
-    joined input rows each stands for).  ``pairs`` has ``wordA, wordB,
-    n_lines`` and optionally ``list_name``.  ``mode='both'``: each word must
-    match one of the text columns; ``'either'``: at least one word must.
-    ``expand`` may add grouping columns ``extra_cols`` to the weighted rows
-    (a grant year, a class); a column also present in ``pairs`` must agree.
+    ``texts`` has ``patent_id``, the text columns and any columns ``weigh``
+    needs.  ``weigh`` receives the key rows (``patent_id``, text hashes and
+    those columns, no text) and returns them with ``weight`` -- how many
+    input rows each stands for -- and any grouping columns ``extra_cols``
+    (a grant year, a class).  Weights are joined on keys only, so text is
+    never copied per agency, watch-list entry or year.
+
+    ``pairs`` has ``wordA, wordB, n_lines`` and optionally ``list_name``; an
+    extra column also present in ``pairs`` must agree.  ``mode='both'``:
+    each word must match one of the text columns; ``'either'``: at least one.
     """
     if mode not in ("both", "either"):
         raise ValueError("mode must be 'both' or 'either'")
-    keep = [c for c in rows.columns if c not in (*text_cols, "weight", "patent_id")]
-    keyed = rows.select("patent_id", *text_key(*text_cols), *text_cols, "weight", *keep)
+    others = [c for c in texts.columns if c not in (*text_cols, "patent_id")]
+    keyed = texts.select("patent_id", *text_key(*text_cols), *text_cols, *others)
     hits = word_hits(keyed, TEXT_KEY, pair_words(pairs), text_cols, literal)
     meetings = (meetings_both if mode == "both" else meetings_either)(hits, pairs, TEXT_KEY)
-    weighted = keyed if expand is None else expand(keyed)
+    weighted = weigh(keyed.drop(*text_cols))
     weights = weighted.groupBy(*TEXT_KEY, *extra_cols).agg(F.sum("weight").alias("weight"))
     shared = [c for c in extra_cols if c in pairs.columns]
     group = [c for c in extra_cols if c not in pairs.columns]
-    pair_keys = [c for c in pairs.columns if c not in ("n_lines",) and c not in shared]
+    pair_keys = [c for c in pairs.columns if c != "n_lines" and c not in shared]
     return count_meetings(meetings, weights, [*TEXT_KEY, *shared], [*group, *shared, *pair_keys])
 
 
@@ -173,9 +177,15 @@ def _list_lines(lines: DataFrame, list_name: str | None) -> DataFrame:
     return lines if list_name is None else lines.where(F.col("list_name") == list_name)
 
 
-def _gov_text_rows(gov: DataFrame, org: DataFrame, code: str | None = None) -> DataFrame:
+def _gov_texts(gov: DataFrame, code: str | None = None, *extra: str) -> DataFrame:
     g = gov if code is None else gov.where(F.col("rpc_num").contains(code))
-    return gov_interest_rows(g.select("patent_id", *TEXT_FIELDS), org)
+    return g.select("patent_id", *TEXT_FIELDS, *extra)
+
+
+def _by_agency(org: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Weigh government-interest key rows by their patent's agency rows (none: dropped)."""
+    n_org = row_counts(org.select("patent_id"), ["patent_id"], "weight")
+    return lambda keys: keys.join(n_org, "patent_id")
 
 
 def pair_counts_all(
@@ -193,27 +203,29 @@ def pair_counts_all(
     class.  Repeated lines multiply counts; unmatched pairs are absent.
     """
     pairs = pair_table(_list_lines(lines, list_name))
-    counts = keyword_pair_counts(_gov_text_rows(gov, org, code), TEXT_FIELDS, pairs, "both", literal)
+    counts = keyword_pair_counts(_gov_texts(gov, code), TEXT_FIELDS, pairs, _by_agency(org), "both", literal)
     return counts.orderBy(F.desc("count"), "wordA", "wordB")
 
 
 def pair_counts_all_lists(gov: DataFrame, org: DataFrame, lines: DataFrame, literal: bool = False) -> DataFrame:
     """Both-word pair counts for every keyword list at once, keyed by list."""
     pairs = pair_table(lines, by_list=True)
-    counts = keyword_pair_counts(_gov_text_rows(gov, org), TEXT_FIELDS, pairs, "both", literal)
+    counts = keyword_pair_counts(_gov_texts(gov), TEXT_FIELDS, pairs, _by_agency(org), "both", literal)
     return counts.select("list_name", "wordA", "wordB", "count").orderBy("list_name", F.desc("count"), "wordA", "wordB")
 
 
 def class_pair_counts_all_classes(gov: DataFrame, org: DataFrame, lines: DataFrame) -> DataFrame:
     """For every keyword list, both-word pair counts within the rows of its own class."""
     pairs = pair_table(lines, by_list=True)
-    rows = gov_interest_rows(gov.select("patent_id", "rpc_num", *TEXT_FIELDS), org)
     classes = keyword_classes(lines)
+    by_agency = _by_agency(org)
 
-    def expand(keyed: DataFrame) -> DataFrame:
-        return rows_by_class(keyed, classes, class_col="list_name")
+    def weigh(keys: DataFrame) -> DataFrame:
+        return rows_by_class(by_agency(keys), classes, class_col="list_name")
 
-    counts = keyword_pair_counts(rows, TEXT_FIELDS, pairs, "both", expand=expand, extra_cols=["list_name"])
+    counts = keyword_pair_counts(
+        _gov_texts(gov, None, "rpc_num"), TEXT_FIELDS, pairs, weigh, "both", extra_cols=["list_name"]
+    )
     return counts.select("list_name", "wordA", "wordB", "count").orderBy("list_name", F.desc("count"), "wordA", "wordB")
 
 
@@ -223,23 +235,27 @@ def pair_counts_by_year(
     """Both-word pair counts per grant year of the joined distinct patent rows."""
     pairs = pair_table(_list_lines(lines, list_name))
     years = patent_year_counts(patent)
+    by_agency = _by_agency(org)
 
-    def expand(keyed: DataFrame) -> DataFrame:
-        return keyed.join(years, "patent_id").withColumn("weight", F.col("weight") * F.col("n_p"))
+    def weigh(keys: DataFrame) -> DataFrame:
+        return by_agency(keys).join(years, "patent_id").withColumn("weight", F.col("weight") * F.col("n_p"))
 
-    counts = keyword_pair_counts(
-        _gov_text_rows(gov, org), TEXT_FIELDS, pairs, "both", expand=expand, extra_cols=["year"]
+    counts = keyword_pair_counts(_gov_texts(gov), TEXT_FIELDS, pairs, weigh, "both", extra_cols=["year"])
+    return counts.select("year", "wordA", "wordB", "count").orderBy(
+        F.asc_nulls_first("year"), F.desc("count"), "wordA", "wordB"
     )
-    return counts.select("year", "wordA", "wordB", "count").orderBy(F.asc_nulls_first("year"), F.desc("count"), "wordA", "wordB")
 
 
-def _detail_rows(detail: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """Description rows with ``weight``: 1 each, or the times the id is listed."""
-    rows = detail.select("patent_id", "description_text")
+def _detail_texts(detail: DataFrame, ids: DataFrame | None) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Description texts (only listed patents' when ``ids`` is given) and their weighing.
+
+    Each description row counts once, or as many times as its id is listed.
+    """
+    texts = detail.select("patent_id", "description_text")
     if ids is None:
-        return rows.withColumn("weight", F.lit(1))
+        return texts, lambda keys: keys.withColumn("weight", F.lit(1))
     listed = row_counts(ids.select("patent_id"), ["patent_id"], "weight")
-    return rows.join(listed, "patent_id")
+    return texts.join(listed.select("patent_id"), "patent_id", "left_semi"), lambda keys: keys.join(listed, "patent_id")
 
 
 def pair_counts_any(
@@ -256,7 +272,8 @@ def pair_counts_any(
     listed patents and an id listed n times counts n times.
     """
     pairs = pair_table(_list_lines(lines, list_name))
-    counts = keyword_pair_counts(_detail_rows(detail, ids), ["description_text"], pairs, "either", literal)
+    texts, weigh = _detail_texts(detail, ids)
+    counts = keyword_pair_counts(texts, ["description_text"], pairs, weigh, "either", literal)
     return counts.orderBy(F.desc("count"), F.asc_nulls_first("wordA"), F.asc_nulls_first("wordB"))
 
 
@@ -276,8 +293,8 @@ def pair_patent_ids(
     ``EXISTS``, not a product of ids and matches.
     """
     pairs = pair_table(_list_lines(lines, list_name))
-    rows = _detail_rows(detail, ids)
-    keyed = rows.select("patent_id", *text_key("description_text"), "description_text")
+    texts, _ = _detail_texts(detail, ids)
+    keyed = texts.select("patent_id", *text_key("description_text"), "description_text")
     hits = word_hits(keyed, TEXT_KEY, pair_words(pairs), ["description_text"])
     meetings = meetings_either(hits, pairs, TEXT_KEY)
     if matched_only:
