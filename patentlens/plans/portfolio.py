@@ -23,8 +23,11 @@ ORG = "disambig_assignee_organization"
 
 
 def _org_contains(name: str) -> Column:
-    """Case-sensitive substring test on the organisation; NULL never matches."""
-    return F.coalesce(F.col(ORG).contains(name), F.lit(False))
+    """Case-sensitive substring filter on the organisation; a NULL name never passes.
+
+    Left as a bare ``contains`` so that Spark pushes it into the scan.
+    """
+    return F.col(ORG).contains(name)
 
 
 def _names_table(anchor: DataFrame, names: Sequence[str], labels: Sequence[str] | None = None) -> DataFrame:

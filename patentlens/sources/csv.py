@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from patentlens.sources.tables import require_columns
 
 # Options that read a CSV export: header, multi-line quoted cells, "" escapes.
-READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"', "mode": "FAILFAST"}
+# Rows are parsed permissively: a missing field reads as NULL, an extra one is dropped.
+READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"'}
 
 # Options that write CSV which the reader above gives back unchanged.
 WRITE_OPTIONS = {
