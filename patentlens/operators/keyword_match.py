@@ -5,10 +5,11 @@ the direct plan (every text row against every keyword line, with two or four
 tests each) costs rows x lines x text length.  The plan here costs rows x
 distinct words instead, and only once:
 
-1. ``word_hits``: each distinct keyword is tested once against each
-   distinct text.  Repeated identical rows share a key (patent id + text
-   hashes) and are matched once; the word table is small and broadcast in
-   size-checked parts.
+1. ``word_hits``: each distinct keyword is tested once against each text
+   row, where the row is read (no shuffle of text); the word table is small
+   and broadcast in size-checked parts.  Repeated identical rows share a key
+   (patent id + text hashes), so hits are de-duplicated on small
+   ``(key, word)`` rows.
 2. Pairs meet rows through equi-joins on the hits: ``wordA`` hits joined to
    ``wordB`` hits on the row key (both words) or a union of the two (either
    word).  A hot word only lengthens the broadcast side of a hash join.
@@ -41,6 +42,23 @@ def pair_words(pairs: DataFrame) -> DataFrame:
     )
 
 
+def spread_small_input(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    """Hash-spread ``df`` over the shuffle partitions when it has fewer partitions than cores.
+
+    Keyword matching costs text length x words per row, far more than
+    reading the row.  Large inputs already arrive in many byte-balanced scan
+    splits and are matched where they are read; a small table may arrive as
+    one split and would otherwise be matched by one task.  Call this on a
+    plain scan (projections and filters only): counting its partitions then
+    plans the scan without running anything.
+    """
+    spark = df.sparkSession
+    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return df
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, F.xxhash64(*key_cols))
+
+
 def word_hits(
     rows: DataFrame,
     key_cols: Sequence[str],
@@ -50,29 +68,23 @@ def word_hits(
 ) -> DataFrame:
     """Distinct ``(key..., word)`` for every word found in any text column of a row.
 
-    Texts are first made distinct by key with map-side partial aggregation,
-    so a key repeated many times (a group of identical copies) is matched
-    once and never lands whole in one task.  The distinct texts are then
-    hash-spread over ``spark.sql.shuffle.partitions`` tasks: matching costs
-    text length x words, far more than moving the text, so it should not run
-    in the few partitions a byte-size estimate would give.  The small hit
-    rows are written once as a table under the checkpoint root: both pair
-    joins read it, the expensive matching runs once, and lineage is cut
-    after it, so a lost executor never forces the matching to rerun.
+    Texts are matched in the partitions they arrive in: no text is shuffled.
+    Repeated identical rows (same key) are matched where they lie and their
+    hits de-duplicated afterwards on small ``(key, word)`` rows, so even a
+    key repeated very often never gathers in one task.  The hits are written
+    once as a table under the checkpoint folder: both pair joins read it,
+    the expensive matching runs once, and lineage is cut after it, so a lost
+    executor never forces the matching to rerun.
     """
     spark = rows.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Spread by a hash of the key: a partitioning the de-duplication does not
-    # already provide, so it is neither dropped as redundant nor coalesced.
-    spread = F.xxhash64(*key_cols)
-    texts = rows.select(*key_cols, *text_cols).dropDuplicates(list(key_cols)).repartition(n, spread)
+    texts = rows.select(*key_cols, *text_cols)
     hits = None
     for part in bounded_broadcast_parts(words.select("word"), key="word"):
         cond = word_in_any([texts[c] for c in text_cols], part["word"], literal)
         h = texts.join(part, cond, "inner").select(*key_cols, "word")
         hits = h if hits is None else hits.unionByName(h)
     path = new_work_dir(spark, "word-hits")
-    hits.write.parquet(path)
+    hits.distinct().write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -23,6 +23,7 @@ from patentlens.operators.keyword_match import (
     meetings_both,
     meetings_either,
     pair_words,
+    spread_small_input,
     word_hits,
 )
 from patentlens.plans.gov_interest import TEXT_FIELDS, patent_year_counts
@@ -145,6 +146,7 @@ def keyword_pair_counts(
     mode: str = "both",
     literal: bool = False,
     extra_cols: Sequence[str] = (),
+    only_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Meeting (line, row) pairs per keyword pair.
 
@@ -158,11 +160,16 @@ def keyword_pair_counts(
     ``pairs`` has ``wordA, wordB, n_lines`` and optionally ``list_name``; an
     extra column also present in ``pairs`` must agree.  ``mode='both'``:
     each word must match one of the text columns; ``'either'``: at least one.
+    ``only_ids`` (distinct patent ids) restricts matching to those patents.
     """
     if mode not in ("both", "either"):
         raise ValueError("mode must be 'both' or 'either'")
     others = [c for c in texts.columns if c not in (*text_cols, "patent_id")]
     keyed = texts.select("patent_id", *text_key(*text_cols), *text_cols, *others)
+    if only_ids is not None:
+        keyed = spread_small_input(keyed, TEXT_KEY).join(only_ids, "patent_id", "left_semi")
+    else:
+        keyed = spread_small_input(keyed, TEXT_KEY)
     hits = word_hits(keyed, TEXT_KEY, pair_words(pairs), text_cols, literal)
     meetings = (meetings_both if mode == "both" else meetings_either)(hits, pairs, TEXT_KEY)
     weighted = weigh(keyed.drop(*text_cols))
@@ -246,16 +253,18 @@ def pair_counts_by_year(
     )
 
 
-def _detail_texts(detail: DataFrame, ids: DataFrame | None) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Description texts (only listed patents' when ``ids`` is given) and their weighing.
+def _detail_texts(
+    detail: DataFrame, ids: DataFrame | None
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame], DataFrame | None]:
+    """Description texts, their weighing, and the listed ids to restrict them to.
 
     Each description row counts once, or as many times as its id is listed.
     """
     texts = detail.select("patent_id", "description_text")
     if ids is None:
-        return texts, lambda keys: keys.withColumn("weight", F.lit(1))
+        return texts, lambda keys: keys.withColumn("weight", F.lit(1)), None
     listed = row_counts(ids.select("patent_id"), ["patent_id"], "weight")
-    return texts.join(listed.select("patent_id"), "patent_id", "left_semi"), lambda keys: keys.join(listed, "patent_id")
+    return texts, lambda keys: keys.join(listed, "patent_id"), listed.select("patent_id")
 
 
 def pair_counts_any(
@@ -272,8 +281,8 @@ def pair_counts_any(
     listed patents and an id listed n times counts n times.
     """
     pairs = pair_table(_list_lines(lines, list_name))
-    texts, weigh = _detail_texts(detail, ids)
-    counts = keyword_pair_counts(texts, ["description_text"], pairs, weigh, "either", literal)
+    texts, weigh, listed = _detail_texts(detail, ids)
+    counts = keyword_pair_counts(texts, ["description_text"], pairs, weigh, "either", literal, only_ids=listed)
     return counts.orderBy(F.desc("count"), F.asc_nulls_first("wordA"), F.asc_nulls_first("wordB"))
 
 
@@ -293,9 +302,9 @@ def pair_patent_ids(
     ``EXISTS``, not a product of ids and matches.
     """
     pairs = pair_table(_list_lines(lines, list_name))
-    texts, _ = _detail_texts(detail, ids)
-    keyed = texts.select("patent_id", *text_key("description_text"), "description_text")
-    hits = word_hits(keyed, TEXT_KEY, pair_words(pairs), ["description_text"])
+    texts, _, listed = _detail_texts(detail, ids)
+    keyed = spread_small_input(texts.select("patent_id", *text_key("description_text"), "description_text"), TEXT_KEY)
+    hits = word_hits(keyed.join(listed, "patent_id", "left_semi"), TEXT_KEY, pair_words(pairs), ["description_text"])
     meetings = meetings_either(hits, pairs, TEXT_KEY)
     if matched_only:
         return meetings.select("patent_id").distinct()
