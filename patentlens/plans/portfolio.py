@@ -60,6 +60,16 @@ def _owner_matches(assignee: DataFrame, names: Sequence[str], match: str) -> Dat
     return row_counts(rows, ["patent_id", "assignee"], "n_a")
 
 
+def _only(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose patent is among ``ids``: a semi-join before any aggregation.
+
+    ``ids`` is the small set of patents a report is about (one company's,
+    or one CPC group's competitors'), so Spark can broadcast it and the large
+    table is filtered where it is read instead of being aggregated whole.
+    """
+    return df.join(ids.select("patent_id").distinct(), "patent_id", "left_semi")
+
+
 def _patent_counts(patent: DataFrame, by_year: bool = False) -> DataFrame:
     """``patent_id[, year], n_p``: patent rows per id (and grant year)."""
     if by_year:
@@ -158,9 +168,9 @@ def competitor_counts(
     """
     n_a = _owner_matches(assignee, names, match)
     n_c = row_counts(cpc.where(F.col("cpc_group") == cpc_group).select("patent_id"), ["patent_id"], "n_c")
+    owned = n_a.join(n_c, "patent_id")
     counts = (
-        n_a.join(n_c, "patent_id")
-        .join(_patent_counts(patent), "patent_id")
+        owned.join(_patent_counts(_only(patent, owned)), "patent_id")
         .groupBy("assignee")
         .agg(_sum_product("n_a", "n_c", "n_p").alias("count"))
     )
@@ -188,9 +198,9 @@ def competitor_counts_by_year(
     """
     n_a = _owner_matches(assignee, names, match)
     n_c = row_counts(cpc.where(F.col("cpc_group") == cpc_group).select("patent_id"), ["patent_id"], "n_c")
+    owned = n_a.join(n_c, "patent_id")
     counts = (
-        n_a.join(n_c, "patent_id")
-        .join(_patent_counts(patent, by_year=True), "patent_id")
+        owned.join(_patent_counts(_only(patent, owned), by_year=True), "patent_id")
         .groupBy("assignee", "year")
         .agg(_sum_product("n_a", "n_c", "n_p").alias("count"))
     )
@@ -207,10 +217,10 @@ def competitor_cpc_counts(
 ) -> DataFrame:
     """Joined rows per named company (exact name) and CPC group, NULL group included."""
     n_a = _owner_matches(assignee, names, "exact")
-    n_c = row_counts(cpc.select("patent_id", "cpc_group"), ["patent_id", "cpc_group"], "n_c")
+    n_c = row_counts(_only(cpc.select("patent_id", "cpc_group"), n_a), ["patent_id", "cpc_group"], "n_c")
     return (
         n_a.join(n_c, "patent_id")
-        .join(_patent_counts(patent), "patent_id")
+        .join(_patent_counts(_only(patent, n_a)), "patent_id")
         .groupBy("assignee", "cpc_group")
         .agg(_sum_product("n_a", "n_c", "n_p").alias("count"))
         .orderBy("assignee", F.desc("count"), F.asc_nulls_first("cpc_group"))
@@ -267,10 +277,10 @@ def assignee_cpc_year_counts(assignee: DataFrame, cpc: DataFrame, patent: DataFr
     Ordered by year (NULL first), count descending, then group.
     """
     n_a = row_counts(assignee.where(_org_contains(name)).select("patent_id"), ["patent_id"], "n_a")
-    n_c = row_counts(cpc.select("patent_id", "cpc_group"), ["patent_id", "cpc_group"], "n_c")
+    n_c = row_counts(_only(cpc.select("patent_id", "cpc_group"), n_a), ["patent_id", "cpc_group"], "n_c")
     return (
         n_a.join(n_c, "patent_id")
-        .join(_patent_counts(patent, by_year=True), "patent_id")
+        .join(_patent_counts(_only(patent, n_a), by_year=True), "patent_id")
         .groupBy("cpc_group", "year")
         .agg(_sum_product("n_a", "n_c", "n_p").alias("count"))
         .orderBy(F.asc_nulls_first("year"), F.desc("count"), F.asc_nulls_first("cpc_group"))

@@ -364,7 +364,8 @@ def weighted_search_by_assignee(
     text = F.col("description_text")
     kept = detail.where(word_in_text(text, F.lit(word_a)) & word_in_text(text, F.lit(word_b)))
     n_k = row_counts(kept.select("patent_id"), ["patent_id"], "n_k")
-    n_a = row_counts(assignee.where(F.col(ORG).isNotNull()).select("patent_id", ORG), ["patent_id", ORG], "n_a")
+    owners = assignee.where(F.col(ORG).isNotNull()).select("patent_id", ORG).join(n_k.select("patent_id"), "patent_id", "left_semi")
+    n_a = row_counts(owners, ["patent_id", ORG], "n_a")
     return (
         n_k.join(n_a, "patent_id")
         .groupBy(ORG)
