@@ -144,9 +144,7 @@ def competitor_field_report_job(
     """Competitor report lines, saved as one text file; returns ``line_no, line``."""
     out = _out(spark, output_dir, "competitor-report")
     a, c, p = (_csv(spark, assignee_csv, "assignee"), _csv(spark, cpc_csv, "cpc"), _csv(spark, patent_csv, "patent"))
-    report = pf.competitor_report(
-        pf.competitor_counts(a, c, p, names, group), pf.competitor_counts_by_year(a, c, p, names, group), names, labels
-    )
+    report = pf.competitor_report(None, pf.competitor_counts_by_year(a, c, p, names, group), names, labels)
     # The report has a handful of lines per company: one ordered file.
     report.orderBy("line_no").select("line").coalesce(1).write.text(f"{out}/report")
     return report

@@ -227,8 +227,24 @@ def competitor_cpc_counts(
     )
 
 
+def competitor_totals(by_year: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per-name totals from :func:`competitor_counts_by_year` rows, 0 for names without rows.
+
+    Equal to :func:`competitor_counts` (its counts are the sums over years),
+    without running the joins a second time.
+    """
+    sums = by_year.groupBy("assignee").agg(F.sum("count").cast("bigint").alias("count"))
+    return (
+        _names_table(by_year, names)
+        .join(sums, "assignee", "left")
+        .select("idx", "assignee", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+        .orderBy("idx")
+        .drop("idx")
+    )
+
+
 def competitor_report(
-    totals: DataFrame, by_year: DataFrame, names: Sequence[str], labels: Sequence[str] | None = None
+    totals: DataFrame | None, by_year: DataFrame, names: Sequence[str], labels: Sequence[str] | None = None
 ) -> DataFrame:
     """Numbered report lines comparing companies in one field.
 
@@ -237,8 +253,11 @@ def competitor_report(
     lines (year ascending, a NULL year printed as ``unknown``), or a single
     empty line when the company has no rows.  Line numbers are computed from
     per-company line counts, so no step needs a global row order.
+    ``totals=None`` derives the totals from ``by_year``.
     """
-    table = _names_table(totals, names, labels)
+    if totals is None:
+        totals = competitor_totals(by_year, names)
+    table = _names_table(by_year, names, labels)
     n = len(dict.fromkeys(names))
     years = by_year.groupBy("assignee").agg(F.count(F.lit(1)).alias("n_years"))
     blocks = table.join(years, "assignee", "left").withColumn(

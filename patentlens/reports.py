@@ -89,9 +89,7 @@ def competitor_cpc_counts(spark, data_dir, names: Sequence[str] = COMPETITORS):
 def competitor_report(spark, data_dir, names: Sequence[str] = COMPETITORS, group: str = FIELD_GROUP, labels=None):
     """Numbered text lines comparing competitors in one CPC group."""
     a, c, p = _t(spark, data_dir, "assignee", "cpc", "patent")
-    totals = pf.competitor_counts(a, c, p, names, group)
-    by_year = pf.competitor_counts_by_year(a, c, p, names, group)
-    return pf.competitor_report(totals, by_year, names, labels)
+    return pf.competitor_report(None, pf.competitor_counts_by_year(a, c, p, names, group), names, labels)
 
 
 def assignee_cpc_year_counts(spark, data_dir, name: str = COMPANY):

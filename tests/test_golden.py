@@ -251,3 +251,13 @@ def test_results_do_not_depend_on_partitioning(spark, t):
     spread = t["detail"].repartition(5)
     after = set(tx.pair_counts_any(spread, t["lines"], "L").collect())
     assert before == after
+
+
+def test_report_totals_from_years_equal_counts(t):
+    names = ["Acme Limited", "Borel", "Acme Limited"]
+    a, c, p = t["assignee"], t["cpc"], t["patent"]
+    by_year = pf.competitor_counts_by_year(a, c, p, names, "G1")
+    assert pf.competitor_totals(by_year, names).collect() == pf.competitor_counts(a, c, p, names, "G1").collect()
+    derived = pf.competitor_report(None, by_year, names).collect()
+    given = pf.competitor_report(pf.competitor_counts(a, c, p, names, "G1"), by_year, names).collect()
+    assert derived == given
