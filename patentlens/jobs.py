@@ -49,6 +49,19 @@ def _csv(spark: SparkSession, path: str, table: str, schemas: Schemas = None, re
     return read_csv_export(spark, path, required=need, schema=schema)
 
 
+def _staged(spark: SparkSession, df: DataFrame, out: str, name: str) -> DataFrame:
+    """Parse an export once into Parquet under the job's folder and read that instead.
+
+    Multi-line CSV cannot be split, so each file is parsed by one task; a
+    job that uses an input for several outputs parses it once here, and
+    every output then reads a splittable, column-pruned copy.  The written
+    copy also cuts the lineage back to the CSV parse.
+    """
+    path = f"{out}/_staged/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _json_result(spark: SparkSession, df: DataFrame, path: str, *order) -> DataFrame:
     """Write ``df`` as JSON Lines and return it read back (same schema, re-sorted)."""
     write_json_lines(df, path)
@@ -173,7 +186,8 @@ def gov_interest_text_mining_job(
     simply left out of the combined text, so it never stops the job.
     """
     out = _out(spark, output_dir, "gov-interest-text-mining")
-    gov, org = _csv(spark, gov_csv, "gov_interest"), _csv(spark, org_csv, "gov_interest_org")
+    gov = _staged(spark, _csv(spark, gov_csv, "gov_interest"), out, "gov_interest")
+    org = _staged(spark, _csv(spark, org_csv, "gov_interest_org"), out, "gov_interest_org")
     lines = read_keyword_files(spark, keyword_files)
     write_csv(gi.class_counts(gov, org), f"{out}/class_counts")
     write_json_lines(gi.class_flag(gov, org, code), f"{out}/class_flag")
@@ -191,7 +205,8 @@ def rpc_keyword_pair_job(
 ) -> DataFrame:
     """Both-word pair counts of one list within one class; also the class row and matched pair numbers."""
     out = _out(spark, output_dir, "rpc-keyword-pair")
-    gov, org = _csv(spark, gov_csv, "gov_interest"), _csv(spark, org_csv, "gov_interest_org")
+    gov = _staged(spark, _csv(spark, gov_csv, "gov_interest"), out, "gov_interest")
+    org = _csv(spark, org_csv, "gov_interest_org")
     counts = tx.pair_counts_all(gov, org, read_keyword_files(spark, keyword_files), list_name, code=code)
     result = _json_result(spark, counts, f"{out}/pair_counts", F.desc("count"), "wordA", "wordB")
     class_rows = gi.class_subset(gov, org, code).agg(F.count(F.lit(1)))
@@ -223,7 +238,7 @@ def id_list_keyword_pair_job(
     pair number and the patent ids that go with the counts.
     """
     out = _out(spark, output_dir, "id-list-keyword-pair")
-    detail = _csv(spark, detail_csv, "detail_text")
+    detail = _staged(spark, _csv(spark, detail_csv, "detail_text"), out, "detail_text")
     ids = read_folder_by_header(spark, id_folder, "patent_id")
     lines = read_keyword_files(spark, keyword_files)
     counts = tx.pair_counts_any(detail, lines, list_name, ids=ids)

@@ -166,10 +166,9 @@ def keyword_pair_counts(
         raise ValueError("mode must be 'both' or 'either'")
     others = [c for c in texts.columns if c not in (*text_cols, "patent_id")]
     keyed = texts.select("patent_id", *text_key(*text_cols), *text_cols, *others)
+    keyed = spread_small_input(keyed, TEXT_KEY)
     if only_ids is not None:
-        keyed = spread_small_input(keyed, TEXT_KEY).join(only_ids, "patent_id", "left_semi")
-    else:
-        keyed = spread_small_input(keyed, TEXT_KEY)
+        keyed = keyed.join(only_ids, "patent_id", "left_semi")
     hits = word_hits(keyed, TEXT_KEY, pair_words(pairs), text_cols, literal)
     meetings = (meetings_both if mode == "both" else meetings_either)(hits, pairs, TEXT_KEY)
     weighted = weigh(keyed.drop(*text_cols))
