@@ -10,10 +10,13 @@ existing data: writing into a folder that already holds data fails.
 Each job returns its main result as a DataFrame read back from what it wrote
 (or, for the text report, the report lines).
 
-The weighted keyword search also runs from the command line::
+Every job also runs from the command line, for example::
 
     python -m patentlens.jobs weighted-search DETAIL_CSV OUTPUT_DIR \\
         --word-a cache --weight-a 2.0 --word-b coherency --weight-b 1.0
+    python -m patentlens.jobs rpc-class-count GOV_CSV ORG_CSV OUTPUT_DIR
+
+``python -m patentlens.jobs --help`` lists the jobs.
 """
 
 from __future__ import annotations
@@ -294,22 +297,56 @@ def patent_profile_json_job(
     return _json_result(spark, cls.patent_profiles(patent, assignee, cpc, ipc), f"{out}/profiles")
 
 
+# Command-line jobs: name -> (function, input arguments, options with defaults).
+_CLI_JOBS = {
+    "assignee-cpc-profile": (assignee_cpc_profile_job, ["assignee_csv", "cpc_csv"], {"name": "Norvale Limited"}),
+    "all-assignees-cpc-profile": (all_assignees_cpc_profile_job, ["assignee_csv", "cpc_csv"], {}),
+    "assignee-patents-before": (assignee_patents_before_job, ["assignee_csv", "patent_csv"],
+                                {"name": "Norvale Limited", "cutoff": 2005}),
+    "assignee-patents-before-sql": (assignee_patents_before_sql_job, ["assignee_csv", "patent_csv"],
+                                    {"name": "Norvale Limited", "cutoff": 2005}),
+    "ipc-top-cpc": (ipc_top_cpc_job, ["assignee_csv", "cpc_csv", "ipc_csv"], {"name": "Norvale Limited", "k": 5}),
+    "year-top-cpc": (year_top_cpc_job, ["patent_csv", "cpc_csv"], {"lo": 2002, "hi": 2005, "k": 5}),
+    "competitor-report": (competitor_field_report_job, ["assignee_csv", "cpc_csv", "patent_csv"],
+                          {"names": "Norvale Limited,Veyralux,Halvergate Semiconductor LLC",
+                           "group": "G06F12/0815"}),
+    "rpc-class-count": (rpc_class_count_job, ["gov_csv", "org_csv"], {}),
+    "text-mining": (gov_interest_text_mining_job, ["gov_csv", "org_csv", "keyword_files"],
+                    {"code": "R01A02", "pair_list": "R01A01", "terms": "cache,coherency"}),
+    "rpc-keyword-pair": (rpc_keyword_pair_job, ["gov_csv", "org_csv", "keyword_files"],
+                         {"code": "R01A02", "list_name": "R01A02"}),
+    "description-keyword-pair": (description_keyword_pair_job, ["detail_csv", "keyword_files"],
+                                 {"list_name": "R01A02"}),
+    "id-list-keyword-pair": (id_list_keyword_pair_job, ["detail_csv", "id_folder", "keyword_files"],
+                             {"list_name": "R01A02"}),
+    "weighted-search": (weighted_keyword_search_job, ["detail_csv"],
+                        {"word_a": "cache", "weight_a": 2.0, "word_b": "coherency", "weight_b": 1.0}),
+    "table-to-json": (table_to_json_job, ["csv_path"], {}),
+}
+
+# Options given as comma-separated lists on the command line.
+_LIST_OPTIONS = {"names", "terms"}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job: ``python -m patentlens.jobs JOB INPUT... OUTPUT_DIR [--option value]``."""
     parser = argparse.ArgumentParser(prog="python -m patentlens.jobs", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="job", required=True)
-    ws = sub.add_parser("weighted-search", help="rank patents by weighted keyword matches")
-    ws.add_argument("detail_csv")
-    ws.add_argument("output_dir")
-    ws.add_argument("--word-a", default="cache")
-    ws.add_argument("--weight-a", type=float, default=2.0)
-    ws.add_argument("--word-b", default="coherency")
-    ws.add_argument("--weight-b", type=float, default=1.0)
-    ws.add_argument("--show", type=int, default=20, help="rows to print")
+    for name, (func, inputs, options) in _CLI_JOBS.items():
+        p = sub.add_parser(name, help=(func.__doc__ or "").split("\n")[0])
+        for arg in inputs:
+            p.add_argument(arg)
+        p.add_argument("output_dir")
+        for opt, default in options.items():
+            p.add_argument("--" + opt.replace("_", "-"), dest=opt, type=type(default), default=default)
+        p.add_argument("--show", type=int, default=20, help="result rows to print")
     args = parser.parse_args(argv)
-    spark = local_session() if SparkSession.getActiveSession() is None else SparkSession.getActiveSession()
-    result = weighted_keyword_search_job(
-        spark, args.detail_csv, args.output_dir, args.word_a, args.weight_a, args.word_b, args.weight_b
-    )
+    func, inputs, options = _CLI_JOBS[args.job]
+    spark = SparkSession.getActiveSession() or local_session()
+    kwargs = {opt: getattr(args, opt) for opt in options}
+    for opt in _LIST_OPTIONS & kwargs.keys():
+        kwargs[opt] = [v for v in kwargs[opt].split(",") if v]
+    result = func(spark, *[getattr(args, a) for a in inputs], args.output_dir, **kwargs)
     result.show(args.show, truncate=False)
 
 

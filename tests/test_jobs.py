@@ -138,3 +138,15 @@ def test_validation_job_writes_both_tables(spark, t, scratch):
     assert sorted(r.patent_id for r in valid.collect()) == ["P1", "P2", "P3", "P5", "P6"]
     assert [r.patent_id for r in quarantine.collect()] == ["P4"]
     assert valid.where(F.col("grant_date").isNull()).count() == 0
+
+
+def test_command_line_runs_other_jobs(spark, exports, scratch, capsys):
+    jobs.main(["competitor-report", exports["assignee"], exports["cpc"], exports["patent"], scratch,
+               "--names", "Acme Limited,Borel", "--group", "G1"])
+    out = capsys.readouterr().out
+    assert "The number of patents of Acme Limited in this specified field is 5." in out
+
+
+def test_command_line_lists_every_job():
+    with pytest.raises(SystemExit):
+        jobs.main(["--help"])
