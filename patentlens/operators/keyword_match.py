@@ -5,9 +5,10 @@ the direct plan (every text row against every keyword line, with two or four
 tests each) costs rows x lines x text length.  The plan here costs rows x
 distinct words instead, and only once:
 
-1. ``word_hits``: each distinct keyword is tested once against each text
-   row, where the row is read (no shuffle of text); the word table is small
-   and broadcast in size-checked parts.  Repeated identical rows share a key
+1. ``word_hits``: each distinct keyword is looked for once in each text
+   row, where the row is read (no shuffle of text): by substring search
+   against the broadcast keyword table, or, for long lists of literal words,
+   by one multi-pattern automaton pass per text.  Repeated identical rows share a key
    (patent id + text hashes), so hits are de-duplicated on small
    ``(key, word)`` rows.
 2. Pairs meet rows through equi-joins on the hits: ``wordA`` hits joined to
@@ -22,12 +23,15 @@ in a word stands for any one character and '%' for any run.
 
 from __future__ import annotations
 
+import importlib.util
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from patentlens.functions.text import word_in_any
+from patentlens.functions.text import like_pattern
 from patentlens.operators.joins import bounded_broadcast_parts
 from patentlens.session import new_work_dir
 
@@ -59,16 +63,147 @@ def spread_small_input(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     return df.repartition(n, F.xxhash64(*key_cols))
 
 
+def keyword_table(words: DataFrame, literal: bool = False) -> DataFrame:
+    """Distinct non-NULL words with what matching each one needs, computed once per word.
+
+    ``wild`` marks words whose '_' or '%' act as wildcards; ``pattern`` is
+    their LIKE pattern; ``anchor`` is their longest literal part, which any
+    matching text must contain, so the pattern is only evaluated on texts
+    that hold the anchor.  Other words are matched by plain substring search.
+    """
+    w = F.col("word")
+    wild = F.lit(False) if literal else (w.contains("_") | w.contains("%"))
+    longest_part = F.aggregate(
+        F.split(w, "[_%]", -1), F.lit(""), lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc)
+    )
+    return (
+        words.select("word").where(w.isNotNull()).distinct()
+        .select("word", wild.alias("wild"), like_pattern(w).alias("pattern"),
+                F.when(wild, longest_part).otherwise(F.lit("")).alias("anchor"))
+    )
+
+
+def _holds(text, kw: DataFrame):
+    """The text holds the keyword row of ``kw`` (see :func:`keyword_table`); never NULL."""
+    test = F.when(kw["wild"], text.contains(kw["anchor"]) & F.like(text, kw["pattern"])).otherwise(
+        text.contains(kw["word"])
+    )
+    return F.coalesce(test, F.lit(False))
+
+
+# Keyword lists at least this long are matched with one automaton pass per text.
+AUTOMATON_MIN_WORDS = 32
+
+
+def _automaton_available() -> bool:
+    return importlib.util.find_spec("ahocorasick") is not None
+
+
+def like_regex(word: str) -> str:
+    """Regular expression found in a text exactly when ``text LIKE '%word%'`` holds.
+
+    '_' stands for any one character and '%' for any run (line breaks
+    included, as in Spark's LIKE); every other character is literal.
+    """
+    return "".join("." if ch == "_" else ".*" if ch == "%" else re.escape(ch) for ch in word)
+
+
+def _automaton_matcher(entries: list[tuple[str, bool, str, str]], key_cols: Sequence[str], text_cols: Sequence[str]):
+    """Per-partition function: ``(key..., word)`` for each keyword found in a row.
+
+    ``entries`` are ``(word, wild, anchor, regex)`` rows: the keyword table
+    with each wildcard word's :func:`like_regex`.  The function refers to
+    nothing but these values, so workers need no copy of this package.  An
+    Aho-Corasick automaton over the literal words and the wildcard words'
+    anchors finds every occurrence of all of them in one pass over each
+    text, instead of one substring search per word.  A wildcard word is then
+    checked with its pattern only in texts holding its anchor (or in every
+    text when it has no literal part).  The automaton is built once per
+    partition from the shipped list.
+    """
+
+    def run(batches):
+        import re as regex
+
+        import ahocorasick
+        import pandas as pd
+
+        literal, by_anchor, unanchored = set(), {}, []
+        for word, wild, anchor, pattern in entries:
+            if not wild:
+                literal.add(word)
+            elif anchor:
+                by_anchor.setdefault(anchor, []).append((word, regex.compile(pattern, regex.DOTALL)))
+            else:
+                unanchored.append((word, regex.compile(pattern, regex.DOTALL)))
+        automaton = ahocorasick.Automaton()
+        for key in literal | by_anchor.keys():
+            automaton.add_word(key, key)
+        if len(automaton):
+            automaton.make_automaton()
+        for pdf in batches:
+            texts = [pdf[c].tolist() for c in text_cols]
+            rows, found_words = [], []
+            for i in range(len(pdf)):
+                found = set()
+                for column in texts:
+                    text = column[i]
+                    if text is None:
+                        continue
+                    seen = {k for _, k in automaton.iter(text)} if len(automaton) else set()
+                    found |= seen & literal
+                    for k in seen:
+                        found.update(w for w, rx in by_anchor.get(k, ()) if w not in found and rx.search(text))
+                    found.update(w for w, rx in unanchored if w not in found and rx.search(text))
+                rows.extend([i] * len(found))
+                found_words.extend(found)
+            out = pdf[list(key_cols)].iloc[rows].reset_index(drop=True)
+            out["word"] = pd.Series(found_words, dtype=object)
+            yield out
+
+    return run
+
+
+def _automaton_hits(texts: DataFrame, key_cols, table: DataFrame, text_cols) -> DataFrame:
+    """Hits of non-empty keywords found by automaton, in size-checked parts of the keyword table."""
+    schema = StructType([texts.schema[c] for c in key_cols] + [StructField("word", StringType())])
+    out = None
+    for part in bounded_broadcast_parts(table.select("word", "wild", "anchor"), key="word"):
+        entries = [(r.word, r.wild, r.anchor, like_regex(r.word) if r.wild else "") for r in part.collect()]
+        h = texts.mapInPandas(_automaton_matcher(entries, list(key_cols), list(text_cols)), schema)
+        out = h if out is None else out.unionByName(h)
+    return out
+
+
+def _scan_hits(texts: DataFrame, key_cols, table: DataFrame, text_cols) -> DataFrame:
+    """Hits of keyword rows tested against every text (broadcast nested loop join)."""
+    out = None
+    for part in bounded_broadcast_parts(table, key="word"):
+        cond = _holds(texts[text_cols[0]], part)
+        for c in text_cols[1:]:
+            cond = cond | _holds(texts[c], part)
+        h = texts.join(part, cond, "inner").select(*key_cols, "word")
+        out = h if out is None else out.unionByName(h)
+    return out
+
+
 def word_hits(
     rows: DataFrame,
     key_cols: Sequence[str],
     words: DataFrame,
     text_cols: Sequence[str],
     literal: bool = False,
+    automaton_min_words: int = AUTOMATON_MIN_WORDS,
 ) -> DataFrame:
     """Distinct ``(key..., word)`` for every word found in any text column of a row.
 
     Texts are matched in the partitions they arrive in: no text is shuffled.
+    Short word lists are tested with substring searches against the
+    broadcast keyword table.  Long lists are found with one automaton pass
+    per text, so the cost grows with the text rather than with text x words
+    (see :func:`_automaton_matcher`); the empty word is in every non-NULL
+    text and needs no matching.
+
     Repeated identical rows (same key) are matched where they lie and their
     hits de-duplicated afterwards on small ``(key, word)`` rows, so even a
     key repeated very often never gathers in one task.  The hits are written
@@ -78,11 +213,17 @@ def word_hits(
     """
     spark = rows.sparkSession
     texts = rows.select(*key_cols, *text_cols)
-    hits = None
-    for part in bounded_broadcast_parts(words.select("word"), key="word"):
-        cond = word_in_any([texts[c] for c in text_cols], part["word"], literal)
-        h = texts.join(part, cond, "inner").select(*key_cols, "word")
-        hits = h if hits is None else hits.unionByName(h)
+    table = keyword_table(words, literal)
+    nonempty = table.where(F.col("word") != "")
+    if _automaton_available() and nonempty.count() >= automaton_min_words:
+        present = F.lit(False)
+        for c in text_cols:
+            present = present | F.col(c).isNotNull()
+        has_empty = table.where(F.col("word") == "").exists()
+        empty_hits = texts.where(present & has_empty).select(*key_cols, F.lit("").alias("word"))
+        hits = _automaton_hits(texts, key_cols, nonempty, text_cols).unionByName(empty_hits)
+    else:
+        hits = _scan_hits(texts, key_cols, table, text_cols)
     path = new_work_dir(spark, "word-hits")
     hits.distinct().write.parquet(path)
     return spark.read.parquet(path)
