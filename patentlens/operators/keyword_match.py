@@ -92,7 +92,7 @@ def _holds(text, kw: DataFrame):
 
 
 # Keyword lists at least this long are matched with one automaton pass per text.
-AUTOMATON_MIN_WORDS = 32
+AUTOMATON_MIN_WORDS = 200
 
 
 def _automaton_available() -> bool:
