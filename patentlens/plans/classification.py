@@ -153,3 +153,52 @@ def patent_profiles(patent: DataFrame, assignee: DataFrame, cpc: DataFrame, ipc:
         "patent_dates",
         *[F.coalesce(c, empty).alias(c) for c in ("assignees", "cpc_groups", "ipc_numbers")],
     )
+
+
+def cpc_group_growth(patent: DataFrame, cpc: DataFrame) -> DataFrame:
+    """Joined rows per CPC group and grant year, with the previous year's count and the change.
+
+    Rows are whole-row-distinct patent rows joined with CPC rows on the
+    patent id (repeats multiply); rows without a readable year or with a
+    NULL group are left out.  ``previous`` is the count of the calendar year
+    before (0 when the group had no rows then) and ``change`` the difference,
+    so rising and falling technology fields stand out.  The previous year is
+    found with an equi-join on (group, year - 1) over the small count table.
+    """
+    n_p = row_counts(
+        patent.distinct().select("patent_id", grant_year("patent_date").alias("year")).where(F.col("year").isNotNull()),
+        ["patent_id", "year"], "n_p",
+    )
+    counts = (
+        n_p.join(_cpc_counts(cpc.where(F.col("cpc_group").isNotNull()), None), "patent_id")
+        .groupBy("cpc_group", "year")
+        .agg(F.sum(F.col("n_p") * F.col("n_c")).cast("bigint").alias("count"))
+    )
+    before = counts.select("cpc_group", (F.col("year") + 1).alias("year"), F.col("count").alias("previous"))
+    return (
+        counts.join(before, ["cpc_group", "year"], "left")
+        .select("cpc_group", "year", "count", F.coalesce("previous", F.lit(0)).cast("bigint").alias("previous"))
+        .withColumn("change", F.col("count") - F.col("previous"))
+        .orderBy("cpc_group", "year")
+    )
+
+
+def assignee_top_cpc_share(assignee: DataFrame, cpc: DataFrame, k: int = 5) -> DataFrame:
+    """Each organisation's ``k`` largest CPC groups and their share of its joined rows.
+
+    Joined rows are assignee x CPC pairs on the patent id (repeats multiply),
+    NULL organisations and groups left out.  ``total`` is the organisation's
+    joined rows; each listed group carries its count and ``share`` =
+    count / total, ordered by count descending then group.  The ranking
+    limits each organisation to ``k`` rows before they are collected.
+    """
+    n_a = row_counts(assignee.where(F.col(ORG).isNotNull()).select("patent_id", ORG), ["patent_id", ORG], "n_a")
+    n_c = _cpc_counts(cpc.where(F.col("cpc_group").isNotNull()), None)
+    counts = n_a.join(n_c, "patent_id").groupBy(ORG, "cpc_group").agg(
+        F.sum(F.col("n_a") * F.col("n_c")).cast("bigint").alias("count")
+    )
+    totals = counts.groupBy(ORG).agg(F.sum("count").cast("bigint").alias("total"))
+    shares = counts.join(totals, ORG).withColumn("share", F.col("count") / F.col("total"))
+    top = top_k_per_group(shares, [ORG], [F.desc("count"), F.asc("cpc_group")], k,
+                          ["cpc_group", "count", "share"], "top_groups")
+    return top.join(totals, ORG).select(ORG, "total", "top_groups")

@@ -468,3 +468,17 @@ def streaming_keyword_alerts(spark, data_dir, word_a: str = SEARCH[0], word_b: s
     alerts = keyword_alerts_stream(_landing(spark, data_dir, "detail_text"), word_a, word_b)
     start_alerts(alerts, f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/alerts")
+
+
+# Trends and focus -------------------------------------------------------------
+
+def cpc_group_growth(spark, data_dir):
+    """Joined rows per CPC group and grant year with the change from the year before."""
+    p, c = _t(spark, data_dir, "patent", "cpc")
+    return cls.cpc_group_growth(p, c)
+
+
+def assignee_top_cpc_share(spark, data_dir, k: int = 5):
+    """Each organisation's largest CPC groups and their share of its joined rows."""
+    a, c = _t(spark, data_dir, "assignee", "cpc")
+    return cls.assignee_top_cpc_share(a, c, k)

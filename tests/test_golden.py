@@ -261,3 +261,23 @@ def test_report_totals_from_years_equal_counts(t):
     derived = pf.competitor_report(None, by_year, names).collect()
     given = pf.competitor_report(pf.competitor_counts(a, c, p, names, "G1"), by_year, names).collect()
     assert derived == given
+
+
+def test_cpc_group_growth(t):
+    got = {(r.cpc_group, r.year): (r["count"], r.previous, r.change)
+           for r in cls.cpc_group_growth(t["patent"], t["cpc"]).collect()}
+    # P1's repeated row is removed first; P4's unreadable date leaves it out.
+    assert got[("G1", 2002)] == (1, 0, 1)
+    assert got[("G1", 2005)] == (1, 1, 0)
+    assert got[("G1", 2006)] == (1, 1, 0)
+    assert got[("G2", 2002)] == (1, 1, 0)
+    assert got[("G2", 2005)] == (1, 0, 1)
+    assert len(got) == 11
+
+
+def test_assignee_top_cpc_share(t):
+    rows = {r[0]: r for r in cls.assignee_top_cpc_share(t["assignee"], t["cpc"], 2).collect()}
+    acme = rows["Acme Limited"]
+    assert acme.total == 9
+    assert [(g.cpc_group, g["count"], round(g.share, 4)) for g in acme.top_groups] == [("G1", 4, 0.4444), ("G2", 2, 0.2222)]
+    assert set(rows) == {"Acme Limited", "Acme Limited UK", "Borel Corporation", "ACME LIMITED"}

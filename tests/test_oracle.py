@@ -15,6 +15,7 @@ REPORT_FOR_SQL = {
     "assignee_name_variants": "assignee_name_variants",
     "assignee_patents_before": "assignee_patents_before",
     "assignee_patents_by_year": "assignee_patents_by_year",
+    "assignee_top_cpc_share": "assignee_top_cpc_share",
     "assignee_year_counts": "assignee_year_counts",
     "class_counts": "class_counts",
     "class_flag": "class_flag",
@@ -29,6 +30,7 @@ REPORT_FOR_SQL = {
     "competitor_counts_contains": "competitor_counts_contains",
     "competitor_cpc_counts": "competitor_cpc_counts",
     "cpc_group_cooccurrence": "cpc_group_cooccurrence",
+    "cpc_group_growth": "cpc_group_growth",
     "csv_roundtrip": "csv_roundtrip",
     "detail_word_counts": "detail_word_counts",
     "detail_word_patent_frequency": "detail_word_patent_frequency",
