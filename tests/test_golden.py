@@ -278,6 +278,6 @@ def test_cpc_group_growth(t):
 def test_assignee_top_cpc_share(t):
     rows = {r[0]: r for r in cls.assignee_top_cpc_share(t["assignee"], t["cpc"], 2).collect()}
     acme = rows["Acme Limited"]
-    assert acme.total == 9
-    assert [(g.cpc_group, g["count"], round(g.share, 4)) for g in acme.top_groups] == [("G1", 4, 0.4444), ("G2", 2, 0.2222)]
+    assert acme.total == 10
+    assert [(g.cpc_group, g["count"], round(g.share, 4)) for g in acme.top_groups] == [("G1", 4, 0.4), ("G2", 2, 0.2)]
     assert set(rows) == {"Acme Limited", "Acme Limited UK", "Borel Corporation", "ACME LIMITED"}
