@@ -251,43 +251,44 @@ def competitor_report(
     First one sentence per company with its total; then per company an
     empty line, a ``{label} Patents by Year:`` heading and ``{year}: {count}``
     lines (year ascending, a NULL year printed as ``unknown``), or a single
-    empty line when the company has no rows.  Line numbers are computed from
-    per-company line counts, so no step needs a global row order.
-    ``totals=None`` derives the totals from ``by_year``.
+    empty line when the company has no rows.  Each company's year lines are
+    gathered into one short array (one entry per grant year), and line
+    numbers follow from a running sum of block sizes over the names, so no
+    step needs a global row order.  ``totals=None`` derives the totals from
+    ``by_year``.
     """
-    if totals is None:
-        totals = competitor_totals(by_year, names)
     table = _names_table(by_year, names, labels)
     n = len(dict.fromkeys(names))
-    years = by_year.groupBy("assignee").agg(F.count(F.lit(1)).alias("n_years"))
-    blocks = table.join(years, "assignee", "left").withColumn(
-        "size", 2 + F.greatest(F.coalesce("n_years", F.lit(0)), F.lit(1))
-    )
-    # Company blocks follow one another; the table has one row per company name.
-    before = F.coalesce(F.sum("size").over(Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    blocks = blocks.withColumn("start", F.lit(n + 1) + before)
-
-    sentence = totals.join(table, "assignee").select(
-        (F.col("idx") + 1).alias("line_no"),
-        F.format_string("The number of patents of %s in this specified field is %d.", "label", "count").alias("line"),
+    years = by_year.groupBy("assignee").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("year").isNotNull().alias("dated"), "year", "count"))).alias("years")
     )
-    heads = blocks.select(F.col("start").alias("line_no"), F.lit("").alias("line")).unionByName(
-        blocks.select((F.col("start") + 1).alias("line_no"), F.concat("label", F.lit(" Patents by Year:")).alias("line"))
-    )
-    empty = blocks.where(F.coalesce("n_years", F.lit(0)) == 0).select(
-        (F.col("start") + 2).alias("line_no"), F.lit("").alias("line")
+    if totals is None:
+        summed = F.aggregate(F.coalesce("years", F.array()), F.lit(0).cast("bigint"), lambda acc, y: acc + y["count"])
+        totals = table.join(years, "assignee", "left").select("assignee", summed.alias("count"))
+    year_lines = F.transform(
+        "years",
+        lambda y: F.format_string("%s: %d", F.coalesce(y["year"].cast("string"), F.lit("unknown")), y["count"]),
     )
-    rank = F.row_number().over(Window.partitionBy("assignee").orderBy(F.asc_nulls_first("year")))
-    year_lines = (
-        by_year.withColumn("r", rank)
-        .join(blocks.select("assignee", "start"), "assignee")
+    companies = (
+        table.join(totals, "assignee")
+        .join(years, "assignee", "left")
         .select(
-            (F.col("start") + 1 + F.col("r")).alias("line_no"),
-            F.format_string("%s: %d", F.coalesce(F.col("year").cast("string"), F.lit("unknown")), "count").alias("line"),
+            "idx",
+            F.format_string("The number of patents of %s in this specified field is %d.", "label", "count").alias("sentence"),
+            F.concat(
+                F.array(F.lit(""), F.concat("label", F.lit(" Patents by Year:"))),
+                F.when(F.size(F.coalesce("years", F.array())) > 0, year_lines).otherwise(F.array(F.lit(""))),
+            ).alias("block"),
         )
     )
-    lines = sentence.unionByName(heads).unionByName(empty).unionByName(year_lines)
-    return lines.select(F.col("line_no").cast("int"), "line").orderBy("line_no")
+    # One row per company name: the running sum orders a handful of rows.
+    before = F.sum(F.size("block")).over(Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, -1))
+    companies = companies.withColumn("start", F.lit(n + 1) + F.coalesce(before, F.lit(0)))
+    sentences = companies.select((F.col("idx") + 1).alias("line_no"), F.col("sentence").alias("line"))
+    blocks = companies.select("start", F.posexplode("block").alias("pos", "line")).select(
+        (F.col("start") + F.col("pos")).alias("line_no"), "line"
+    )
+    return sentences.unionByName(blocks).select(F.col("line_no").cast("int"), "line").orderBy("line_no")
 
 
 def assignee_cpc_year_counts(assignee: DataFrame, cpc: DataFrame, patent: DataFrame, name: str) -> DataFrame:
