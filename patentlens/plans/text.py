@@ -374,3 +374,49 @@ def weighted_search_by_assignee(
         )
         .orderBy(F.desc("weightedCount"), ORG)
     )
+
+
+# ------------------------------------------------------------ by agency / year
+
+
+def agency_top_words(gov: DataFrame, org: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent non-stop, non-empty tokens of each funding agency's records.
+
+    A record counts once per agency row naming that agency for its patent
+    (joined rows, repeats multiply).  Tokens are counted per record first
+    and the small per-(patent, token) counts are joined with per-(patent,
+    agency) multiplicities, so text is never copied per agency.
+    """
+    from patentlens.operators.ranking import top_k_per_group
+
+    tokens = gov.select("patent_id", F.explode(space_tokens(joined_text(*TEXT_FIELDS))).alias("value"))
+    tokens = tokens.where((F.col("value") != "") & ~F.col("value").isin(list(STOP_WORDS)))
+    per_patent = tokens.groupBy("patent_id", "value").agg(F.count(F.lit(1)).alias("n_t"))
+    agencies = row_counts(org.select("patent_id", "fedagency_name"), ["patent_id", "fedagency_name"], "n_o")
+    counts = per_patent.join(agencies, "patent_id").groupBy("fedagency_name", "value").agg(
+        F.sum(F.col("n_t") * F.col("n_o")).cast("bigint").alias("count")
+    )
+    return top_k_per_group(counts, ["fedagency_name"], [F.desc("count"), F.asc("value")], k, ["value", "count"], "top_words")
+
+
+def detail_pair_counts_by_year(
+    detail: DataFrame, patent: DataFrame, lines: DataFrame, list_name: str = "R01A02"
+) -> DataFrame:
+    """Either-word keyword-pair counts over full descriptions per grant year.
+
+    Each description row counts once per whole-row-distinct patent row of
+    its patent dated that year (NULL year a group of its own), so a theme's
+    spread over time can be followed in the full texts.
+    """
+    pairs = pair_table(_list_lines(lines, list_name))
+    years = patent_year_counts(patent)
+
+    def weigh(keys: DataFrame) -> DataFrame:
+        return keys.join(years, "patent_id").select(*keys.columns, "year", F.col("n_p").alias("weight"))
+
+    counts = keyword_pair_counts(
+        detail.select("patent_id", "description_text"), ["description_text"], pairs, weigh, "either", extra_cols=["year"]
+    )
+    return counts.select("year", "wordA", "wordB", "count").orderBy(
+        F.asc_nulls_first("year"), F.desc("count"), F.asc_nulls_first("wordA"), F.asc_nulls_first("wordB")
+    )

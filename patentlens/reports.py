@@ -482,3 +482,15 @@ def assignee_top_cpc_share(spark, data_dir, k: int = 5):
     """Each organisation's largest CPC groups and their share of its joined rows."""
     a, c = _t(spark, data_dir, "assignee", "cpc")
     return cls.assignee_top_cpc_share(a, c, k)
+
+
+def agency_top_words(spark, data_dir, k: int = 10):
+    """The most frequent non-stop words in each funding agency's government-interest text."""
+    g, o = _t(spark, data_dir, "gov_interest", "gov_interest_org")
+    return tx.agency_top_words(g, o, k)
+
+
+def detail_keyword_pair_by_year(spark, data_dir, list_name: str = CLASS_PAIR_LIST):
+    """Either-word keyword-pair counts over full descriptions per grant year."""
+    d, p, k = _t(spark, data_dir, "detail_text", "patent", "keyword_lines")
+    return tx.detail_pair_counts_by_year(d, p, k, list_name)

@@ -281,3 +281,20 @@ def test_assignee_top_cpc_share(t):
     assert acme.total == 10
     assert [(g.cpc_group, g["count"], round(g.share, 4)) for g in acme.top_groups] == [("G1", 4, 0.4), ("G2", 2, 0.2)]
     assert set(rows) == {"Acme Limited", "Acme Limited UK", "Borel Corporation", "ACME LIMITED"}
+
+
+def test_agency_top_words(t):
+    got = {r.fedagency_name: [(w.value, w["count"]) for w in r.top_words]
+           for r in tx.agency_top_words(t["gov"], t["org"], 3).collect()}
+    # Agency y funds only P1; stop words and the empty token are left out.
+    assert got["y"] == [("bus", 1), ("cache", 1), ("coherency", 1)]
+    assert got["x"] == [("bus", 3), ("cache", 2), ("coherency", 2)]
+
+
+def test_detail_pair_counts_by_year(t):
+    got = {(r.year, r.wordA, r.wordB): r["count"]
+           for r in tx.detail_pair_counts_by_year(t["detail"], t["patent"], t["lines"], "L").collect()}
+    # P1's two description rows meet in 2002 once per distinct patent row; P4's NULL text meets nothing.
+    assert got[(2002, "b_s", "cache")] == 2
+    assert got[(2004, "cache", "coherency")] == 1
+    assert (None, "cache", "coherency") not in got

@@ -8,6 +8,7 @@ from tests import oracle
 # Reference SQL file -> report that computes it.
 REPORT_FOR_SQL = {
     "agency_class_counts": "agency_class_counts",
+    "agency_top_words": "agency_top_words",
     "all_assignees_cpc_counts": "all_assignees_cpc_counts",
     "assignee_cpc_counts": "assignee_cpc_counts",
     "assignee_cpc_year_counts": "assignee_cpc_year_counts",
@@ -32,6 +33,7 @@ REPORT_FOR_SQL = {
     "cpc_group_cooccurrence": "cpc_group_cooccurrence",
     "cpc_group_growth": "cpc_group_growth",
     "csv_roundtrip": "csv_roundtrip",
+    "detail_keyword_pair_by_year": "detail_keyword_pair_by_year",
     "detail_word_counts": "detail_word_counts",
     "detail_word_patent_frequency": "detail_word_patent_frequency",
     "ipc_top_cpc": "ipc_top_cpc",
