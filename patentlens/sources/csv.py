@@ -57,10 +57,15 @@ def read_csv_export(
     return require_columns(df, required, path)
 
 
+def _sql_string(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def declare_csv_view(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Declare a session view over a CSV export in SQL and return it."""
-    opts = ", ".join(f"{k} '{v}'" for k, v in {**READ_OPTIONS, "path": path}.items() if k != "escape")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` USING csv OPTIONS ({opts}, escape '\"')")
+    opts = ", ".join(f"{k} {_sql_string(v)}" for k, v in {**READ_OPTIONS, "path": path}.items())
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` USING csv OPTIONS ({opts})")
     return spark.table(name)
 
 

@@ -105,3 +105,20 @@ def test_json_lines_round_trip_nested(spark, scratch):
     )
     path = write_json_lines(df, os.path.join(scratch, "j"))
     assert read_json_lines(spark, path, df.schema).collect() == df.collect()
+
+
+def test_sql_view_path_with_quote(spark, scratch):
+    folder = os.path.join(scratch, "it's here")
+    os.makedirs(folder)
+    path = write(os.path.join(folder, "a.csv"), 'patent_id,name\nP1,"x"\n')
+    declare_csv_view(spark, "csv_view_quote_test", path)
+    assert spark.sql("SELECT name FROM csv_view_quote_test").first().name == "x"
+
+
+def test_keyword_files_in_list_folders(spark, scratch):
+    for name, text in (("R01A01", "a,b\nc,d\n"), ("R02B02", "e\n")):
+        os.makedirs(os.path.join(scratch, f"list_name={name}"))
+        write(os.path.join(scratch, f"list_name={name}", "part-0.txt"), text)
+    lines = read_keyword_files(spark, scratch)
+    got = sorted((r.list_name, r.line_no, r.value) for r in lines.collect())
+    assert got == [("R01A01", 1, "a,b"), ("R01A01", 2, "c,d"), ("R02B02", 1, "e")]
