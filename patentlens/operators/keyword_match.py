@@ -2,15 +2,15 @@
 
 Matching a keyword against text is a substring test, so it has no join key:
 the direct plan (every text row against every keyword line, with two or four
-tests each) costs rows x lines x text length.  The plan here costs rows x
-distinct words instead, and only once:
-
-1. ``word_hits``: each distinct keyword is looked for once in each text
-   row, where the row is read (no shuffle of text): by substring search
-   against the broadcast keyword table, or, for long lists of literal words,
-   by one multi-pattern automaton pass per text.  Repeated identical rows share a key
-   (patent id + text hashes), so hits are de-duplicated on small
-   ``(key, word)`` rows.
+tests each) costs rows x lines x text length.  The plan here looks for each
+distinct word once per text, and only once overall:
+
+1. ``word_hits``: each text row is searched where it is read (no shuffle of
+   text).  Short keyword lists are tested with substring searches against the
+   broadcast keyword table; long lists with one multi-pattern automaton pass
+   per text, wildcard words being checked by pattern only where their longest
+   literal part occurs.  Repeated identical rows share a key (patent id +
+   text hashes), so hits are de-duplicated on small ``(key, word)`` rows.
 2. Pairs meet rows through equi-joins on the hits: ``wordA`` hits joined to
    ``wordB`` hits on the row key (both words) or a union of the two (either
    word).  A hot word only lengthens the broadcast side of a hash join.
