@@ -202,3 +202,26 @@ def assignee_top_cpc_share(assignee: DataFrame, cpc: DataFrame, k: int = 5) -> D
     top = top_k_per_group(shares, [ORG], [F.desc("count"), F.asc("cpc_group")], k,
                           ["cpc_group", "count", "share"], "top_groups")
     return top.join(totals, ORG).select(ORG, "total", "top_groups")
+
+
+def ipc_cpc_concordance(cpc: DataFrame, ipc: DataFrame) -> DataFrame:
+    """For each IPC code, the share of its patents that carry each CPC subclass.
+
+    A patent belongs to an IPC code (section, class, subclass and main group
+    run together; rows with a NULL part are left out) and to a CPC subclass
+    when it has such rows; repeats add nothing.  ``patents`` counts the IPC
+    code's distinct patents, ``joint`` those also in the subclass, and
+    ``share`` = joint / patents.  Both sides are made distinct per patent
+    before the join, so the join yields each (code, subclass, patent) once.
+    """
+    codes = ipc.select("patent_id", ipc_number().alias("IPC_number")).where(F.col("IPC_number").isNotNull()).distinct()
+    subclasses = cpc.select("patent_id", "cpc_subclass").where(F.col("cpc_subclass").isNotNull()).distinct()
+    sizes = codes.groupBy("IPC_number").agg(F.count(F.lit(1)).alias("patents"))
+    joint = codes.join(subclasses, "patent_id").groupBy("IPC_number", "cpc_subclass").agg(
+        F.count(F.lit(1)).alias("joint")
+    )
+    return (
+        joint.join(sizes, "IPC_number")
+        .select("IPC_number", "cpc_subclass", "patents", "joint", (F.col("joint") / F.col("patents")).alias("share"))
+        .orderBy("IPC_number", F.desc("joint"), "cpc_subclass")
+    )

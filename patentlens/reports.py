@@ -494,3 +494,9 @@ def detail_keyword_pair_by_year(spark, data_dir, list_name: str = CLASS_PAIR_LIS
     """Either-word keyword-pair counts over full descriptions per grant year."""
     d, p, k = _t(spark, data_dir, "detail_text", "patent", "keyword_lines")
     return tx.detail_pair_counts_by_year(d, p, k, list_name)
+
+
+def ipc_cpc_concordance(spark, data_dir):
+    """For each IPC code, the share of its patents carrying each CPC subclass."""
+    c, i = _t(spark, data_dir, "cpc", "ipc")
+    return cls.ipc_cpc_concordance(c, i)

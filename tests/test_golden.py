@@ -298,3 +298,12 @@ def test_detail_pair_counts_by_year(t):
     assert got[(2002, "b_s", "cache")] == 2
     assert got[(2004, "cache", "coherency")] == 1
     assert (None, "cache", "coherency") not in got
+
+
+def test_ipc_cpc_concordance(spark, t):
+    cpc = spark.createDataFrame([("P1", "G06F"), ("P1", "G06F"), ("P2", "H04L"), ("P3", "G06F"), ("P9", "G06F")],
+                                "patent_id string, cpc_subclass string")
+    got = {(r.IPC_number, r.cpc_subclass): (r.patents, r.joint, r.share)
+           for r in cls.ipc_cpc_concordance(cpc, t["ipc"]).collect()}
+    # P4's IPC code has a NULL part and is left out; P1's repeated row adds nothing.
+    assert got == {("G06F9", "G06F"): (2, 1, 0.5), ("G06F9", "H04L"): (2, 1, 0.5), ("H04L1", "G06F"): (1, 1, 1.0)}

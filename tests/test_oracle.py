@@ -36,6 +36,7 @@ REPORT_FOR_SQL = {
     "detail_keyword_pair_by_year": "detail_keyword_pair_by_year",
     "detail_word_counts": "detail_word_counts",
     "detail_word_patent_frequency": "detail_word_patent_frequency",
+    "ipc_cpc_concordance": "ipc_cpc_concordance",
     "ipc_top_cpc": "ipc_top_cpc",
     "ipc_top_cpc_all": "ipc_top_cpc_all",
     "keyword_alerts": "streaming_keyword_alerts",
