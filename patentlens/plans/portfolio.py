@@ -349,3 +349,32 @@ def top_assignees_per_cpc_group(assignee: DataFrame, cpc: DataFrame, k: int = 5)
                      ["patent_id", "cpc_group"], "n_c")
     counts = n_a.join(n_c, "patent_id").groupBy("cpc_group", ORG).agg(_sum_product("n_a", "n_c").alias("count"))
     return top_k_per_group(counts, ["cpc_group"], [F.desc("count"), F.asc(ORG)], k, [ORG, "count"], "top_assignees")
+
+
+# Owner kinds by assignee type code: 2 and 3 are companies, 4 and 5 individuals.
+COMPANY_TYPES = (2, 3)
+INDIVIDUAL_TYPES = (4, 5)
+
+
+def assignee_type_cpc_profile(assignee: DataFrame, cpc: DataFrame) -> DataFrame:
+    """Joined assignee x CPC rows per CPC group and owner kind.
+
+    ``owner_kind`` is ``company`` or ``individual`` by the owner row's type
+    code, ``other`` for any other or missing code.  Owner rows are counted
+    per (patent, kind) before the join, so repeats multiply as counts.  NULL
+    CPC groups are a group of their own.
+    """
+    t = F.col("assignee_type")
+    kind = (
+        F.when(t.isin(list(COMPANY_TYPES)), F.lit("company"))
+        .when(t.isin(list(INDIVIDUAL_TYPES)), F.lit("individual"))
+        .otherwise(F.lit("other"))
+    )
+    n_a = row_counts(assignee.select("patent_id", kind.alias("owner_kind")), ["patent_id", "owner_kind"], "n_a")
+    return (
+        cpc.select("patent_id", "cpc_group")
+        .join(n_a, "patent_id")
+        .groupBy("cpc_group", "owner_kind")
+        .agg(F.sum("n_a").cast("bigint").alias("count"))
+        .orderBy(F.asc_nulls_first("cpc_group"), "owner_kind")
+    )

@@ -500,3 +500,9 @@ def ipc_cpc_concordance(spark, data_dir):
     """For each IPC code, the share of its patents carrying each CPC subclass."""
     c, i = _t(spark, data_dir, "cpc", "ipc")
     return cls.ipc_cpc_concordance(c, i)
+
+
+def assignee_type_cpc_profile(spark, data_dir):
+    """Joined assignee x CPC rows per CPC group, split into company, individual and other owners."""
+    a, c = _t(spark, data_dir, "assignee", "cpc")
+    return pf.assignee_type_cpc_profile(a, c)

@@ -307,3 +307,12 @@ def test_ipc_cpc_concordance(spark, t):
            for r in cls.ipc_cpc_concordance(cpc, t["ipc"]).collect()}
     # P4's IPC code has a NULL part and is left out; P1's repeated row adds nothing.
     assert got == {("G06F9", "G06F"): (2, 1, 0.5), ("G06F9", "H04L"): (2, 1, 0.5), ("H04L1", "G06F"): (1, 1, 1.0)}
+
+
+def test_assignee_type_cpc_profile(spark):
+    assignee = spark.createDataFrame(
+        [("P1", 2), ("P1", 4), ("P2", None), ("P2", 3), ("P3", 5)], "patent_id string, assignee_type int"
+    )
+    cpc = spark.createDataFrame([("P1", "G1"), ("P2", "G1"), ("P3", None), ("P4", "G2")], "patent_id string, cpc_group string")
+    got = {(r.cpc_group, r.owner_kind): r["count"] for r in pf.assignee_type_cpc_profile(assignee, cpc).collect()}
+    assert got == {("G1", "company"): 2, ("G1", "individual"): 1, ("G1", "other"): 1, (None, "individual"): 1}

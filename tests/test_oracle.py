@@ -17,6 +17,7 @@ REPORT_FOR_SQL = {
     "assignee_patents_before": "assignee_patents_before",
     "assignee_patents_by_year": "assignee_patents_by_year",
     "assignee_top_cpc_share": "assignee_top_cpc_share",
+    "assignee_type_cpc_profile": "assignee_type_cpc_profile",
     "assignee_year_counts": "assignee_year_counts",
     "class_counts": "class_counts",
     "class_flag": "class_flag",
