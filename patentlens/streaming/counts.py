@@ -58,10 +58,16 @@ def start_updates(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregation, appending changed rows with their batch id to ``table_path``."""
+    """Run a streaming aggregation, appending changed rows to ``table_path`` by batch id.
+
+    Rows are stored in one ``batch_id=N`` folder per micro-batch, so readers
+    can skip batches already folded into a snapshot (:func:`snapshot_counts`).
+    """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+            "batch_id"
+        ).parquet(table_path)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
     if processing_time:
@@ -71,12 +77,47 @@ def start_updates(
     return writer.start()
 
 
-def current_counts(spark: SparkSession, table_path: str, keys: Sequence[str], value: str = "count") -> DataFrame:
-    """The latest value of every key in an updates table."""
-    updates = spark.read.parquet(table_path)
+def _updates_after(spark: SparkSession, table_path: str, keys, value: str, snapshot: str | None) -> DataFrame:
+    """Update rows, or a snapshot plus only the batches written after it."""
+    updates = spark.read.parquet(table_path).select(*keys, value, F.col("batch_id").cast("long"))
+    if snapshot is None:
+        return updates
+    snap = spark.read.parquet(snapshot).select(*keys, value, F.col("batch_id").cast("long"))
+    upto = snap.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return updates
+    return snap.unionByName(updates.where(F.col("batch_id") > upto))
+
+
+def current_counts(
+    spark: SparkSession, table_path: str, keys: Sequence[str], value: str = "count", snapshot: str | None = None
+) -> DataFrame:
+    """The latest value of every key in an updates table.
+
+    With ``snapshot`` (written by :func:`snapshot_counts`), only batches
+    after the snapshot are read: the ``batch_id`` filter prunes the older
+    batch folders, so the read cost stays with the recent updates.
+    """
+    updates = _updates_after(spark, table_path, keys, value, snapshot)
     return updates.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
 
 
+def snapshot_counts(
+    spark: SparkSession, table_path: str, keys: Sequence[str], output_path: str, value: str = "count",
+    previous: str | None = None,
+) -> str:
+    """Write the current value of every key, with the batch it came from, as a new snapshot.
+
+    Readers pass the snapshot to :func:`current_counts` and read only later
+    batches; ``previous`` builds on an earlier snapshot.  Nothing is deleted:
+    old batch folders and snapshots stay until the operator removes them.
+    """
+    updates = _updates_after(spark, table_path, keys, value, previous)
+    latest = updates.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value), F.max("batch_id").alias("batch_id"))
+    latest.write.parquet(output_path)
+    return output_path
+
+
 def class_counts_stream(records: DataFrame, org: DataFrame) -> DataFrame:
     """Running joined rows per research class code of streamed government-interest records.
 

@@ -122,3 +122,21 @@ def test_alerts_written_once_across_restart(spark, sf, scratch):
     expected = detail.where(F.col("description_text").contains("cache") & F.col("description_text").contains("coherency"))
     assert got == rows(expected.select("patent_id", "description_length"))
     assert got
+
+
+def test_snapshot_keeps_current_counts(spark, sf, scratch):
+    detail = spark.read.parquet(f"{sf}/detail_text.parquet")
+    paths = split_into_files(spark, detail, os.path.join(scratch, "parts"), 4)
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("landing", "table", "ckpt"))
+    snap = None
+    for upto in (1, 2, 3, 4):
+        land(paths, landing, upto)
+        records = st.read_landing(spark, landing, detail.schema)
+        st.start_updates(st.word_counts_stream(records), table, ckpt).awaitTermination()
+        if upto == 2:
+            snap = st.snapshot_counts(spark, table, ["value"], os.path.join(scratch, "snap1"))
+        if upto == 3:
+            snap = st.snapshot_counts(spark, table, ["value"], os.path.join(scratch, "snap2"), previous=snap)
+    with_snapshot = rows(st.current_counts(spark, table, ["value"], snapshot=snap))
+    assert with_snapshot == rows(st.current_counts(spark, table, ["value"]))
+    assert with_snapshot == rows(tx.detail_word_counts(detail))
