@@ -21,3 +21,32 @@ def validate_patents(patent: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = distinct.where(F.col("grant_date").isNotNull())
     quarantine = distinct.where(F.col("grant_date").isNull()).drop("grant_date")
     return valid, quarantine
+
+
+def claims_by_year(patent: DataFrame) -> DataFrame:
+    """Claim-count statistics per grant year and patent type over distinct grant records.
+
+    Exact repeats are removed first; records whose date cannot be read are
+    left out; NULL types are a group of their own.  ``records`` counts the
+    records, ``with_claims`` those with a claim count; ``min_claims``,
+    ``mean_claims``, ``max_claims`` and ``total_claims`` describe those
+    counts, to follow patent scope over time.  All are exact, mergeable
+    aggregates computed with map-side partial aggregation.
+    """
+    from patentlens.functions.dates import grant_year
+
+    rows = patent.distinct().select(
+        grant_year("patent_date").alias("year"), "patent_type", F.col("num_claims").cast("long").alias("claims")
+    ).where(F.col("year").isNotNull())
+    return (
+        rows.groupBy("year", "patent_type")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count("claims").alias("with_claims"),
+            F.min("claims").alias("min_claims"),
+            F.avg("claims").alias("mean_claims"),
+            F.max("claims").alias("max_claims"),
+            F.sum("claims").alias("total_claims"),
+        )
+        .orderBy("year", F.asc_nulls_first("patent_type"))
+    )

@@ -506,3 +506,11 @@ def assignee_type_cpc_profile(spark, data_dir):
     """Joined assignee x CPC rows per CPC group, split into company, individual and other owners."""
     a, c = _t(spark, data_dir, "assignee", "cpc")
     return pf.assignee_type_cpc_profile(a, c)
+
+
+def claims_by_year(spark, data_dir):
+    """Claim-count statistics per grant year and patent type over distinct grant records."""
+    from patentlens.plans.quality import claims_by_year as stats
+
+    (p,) = _t(spark, data_dir, "patent")
+    return stats(p)

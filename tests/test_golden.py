@@ -316,3 +316,16 @@ def test_assignee_type_cpc_profile(spark):
     cpc = spark.createDataFrame([("P1", "G1"), ("P2", "G1"), ("P3", None), ("P4", "G2")], "patent_id string, cpc_group string")
     got = {(r.cpc_group, r.owner_kind): r["count"] for r in pf.assignee_type_cpc_profile(assignee, cpc).collect()}
     assert got == {("G1", "company"): 2, ("G1", "individual"): 1, ("G1", "other"): 1, (None, "individual"): 1}
+
+
+def test_claims_by_year(spark):
+    from patentlens.plans.quality import claims_by_year
+
+    patent = spark.createDataFrame(
+        [("P1", "2002-01-01", "utility", 10), ("P1", "2002-01-01", "utility", 10), ("P2", "2002-05-05", "utility", None),
+         ("P3", "2002-06-06", "utility", 20), ("P4", "bad", "utility", 5), ("P5", "2003-01-01", None, 7)],
+        "patent_id string, patent_date string, patent_type string, num_claims int",
+    )
+    got = {(r.year, r.patent_type): tuple(r)[2:] for r in claims_by_year(patent).collect()}
+    # The repeated record counts once; the unreadable date is left out.
+    assert got == {(2002, "utility"): (3, 2, 10, 15.0, 20, 30), (2003, None): (1, 1, 7, 7.0, 7, 7)}

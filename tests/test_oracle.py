@@ -19,6 +19,7 @@ REPORT_FOR_SQL = {
     "assignee_top_cpc_share": "assignee_top_cpc_share",
     "assignee_type_cpc_profile": "assignee_type_cpc_profile",
     "assignee_year_counts": "assignee_year_counts",
+    "claims_by_year": "claims_by_year",
     "class_counts": "class_counts",
     "class_flag": "class_flag",
     "class_flag_only": "class_flag_only",
