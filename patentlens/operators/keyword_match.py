@@ -230,11 +230,17 @@ def word_hits(
 
 
 def meetings_both(hits: DataFrame, pairs: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    """Pair x row-key combinations where both words hit the row."""
-    ha = hits.withColumnRenamed("word", "wordA")
-    hb = hits.withColumnRenamed("word", "wordB")
+    """Pair x row-key combinations where both words hit the row.
+
+    Each row's hit words are gathered into one set (bounded by the keyword
+    table, with map-side partial aggregation); the set is exploded against
+    the pair table on ``wordA`` and a pair is kept when its ``wordB`` is in
+    the same set.  Only the small hit rows are shuffled.
+    """
+    word_sets = hits.groupBy(*key_cols).agg(F.collect_set("word").alias("_words"))
+    candidates = word_sets.select(*key_cols, "_words", F.explode("_words").alias("wordA"))
     both = pairs.where(F.col("wordB").isNotNull())
-    return both.join(ha, "wordA").join(hb, [*key_cols, "wordB"])
+    return candidates.join(both, "wordA").where(F.array_contains("_words", F.col("wordB"))).drop("_words")
 
 
 def meetings_either(hits: DataFrame, pairs: DataFrame, key_cols: Sequence[str]) -> DataFrame:
