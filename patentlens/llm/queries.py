@@ -7,11 +7,20 @@ are summarised by digests here; the operators return them in full.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentlens.llm import exact_dedup, simhash_dedup, toxicity
+from patentlens.llm import byte_bpe, exact_dedup, simhash_dedup, token_files, toxicity, warc
 from patentlens.llm.common import read
+from patentlens.session import new_work_dir
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, or where TOKENIZER_DIR points."""
+    return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +42,31 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash_dedup.near_duplicates(read(spark, data_dir, "documents"))
     hexed = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", hexed.alias("fingerprint"), "component_id")
+
+
+def byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the bytes they decode to."""
+    ranks = byte_bpe.read_ranks(tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
+    found = byte_bpe.decode(byte_bpe.encode(read(spark, data_dir, "documents"), ranks), ranks)
+    return found.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def token_files_roundtrip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token-id files, read them back and locate each document."""
+    tokenizer = Path(tokenizer_path("word_bpe_49k.json", tokenizer_dir)).read_text(encoding="utf-8")
+    folder = new_work_dir(spark, "token-files")
+    token_files.write_token_files(read(spark, data_dir, "documents"), folder, tokenizer)
+    found = token_files.read_token_files(spark, folder).select("path", "doc_id", "place", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return token_files.with_starts(found).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as compressed WARC archives and read the records back."""
+    folder = new_work_dir(spark, "archives")
+    warc.write_archives(read(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
