@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentlens.llm import byte_bpe, exact_dedup, simhash_dedup, token_files, toxicity, warc
+from patentlens.llm import byte_bpe, decontamination, exact_dedup, line_dedup, simhash_dedup, token_files, toxicity, warc
 from patentlens.llm.common import read
 from patentlens.session import new_work_dir
 
@@ -70,3 +70,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "archives")
     warc.write_archives(read(spark, data_dir, "pages"), folder)
     return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item found in each document."""
+    return decontamination.contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line that repeats an earlier one, exactly or nearly."""
+    return line_dedup.repeated_lines(read(spark, data_dir, "documents"))
