@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentlens.llm import byte_bpe, decontamination, exact_dedup, line_dedup, simhash_dedup, token_files, toxicity, warc
+from patentlens.llm import byte_bpe, decontamination, exact_dedup, importance_sampling, line_dedup, repeated_passages, simhash_dedup, token_files, toxicity, warc
 from patentlens.llm.common import read
 from patentlens.session import new_work_dir
 
@@ -80,3 +80,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line that repeats an earlier one, exactly or nearly."""
     return line_dedup.repeated_lines(read(spark, data_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents sampled for their resemblance to those labelled as good."""
+    good = read(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    return importance_sampling.resample(read(spark, data_dir, "documents"), good)
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without passages of 100 bytes that occur earlier."""
+    found = repeated_passages.remove_repeated(read(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        (F.octet_length("text") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.coalesce(F.octet_length("spans") / 8, F.lit(0)).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
