@@ -80,3 +80,25 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: Callable[[pa.RecordBatc
         held = [batch.slice(tail)]
     if held:
         yield pa.Table.from_batches(held)
+
+
+class WordMemory:
+    """Values computed once per word; when room runs out, words not met lately are forgotten."""
+
+    def __init__(self, compute: Callable[[list], list], room: int = 1_000_000):
+        self.compute, self.half = compute, room // 2
+        self.recent: dict = {}
+        self.older: dict = {}
+
+    def values(self, words: list) -> list:
+        """The value of each word, in order; no value may be None."""
+        found = list(map(self.recent.get, words))
+        if None not in found:
+            return found
+        missing = {w: self.older.get(w) for w, value in zip(words, found) if value is None}
+        new = [w for w, value in missing.items() if value is None]
+        missing.update(zip(new, self.compute(new)))
+        if len(self.recent) + len(missing) > self.half:
+            self.recent, self.older = {}, self.recent
+        self.recent.update(missing)
+        return [missing[w] if value is None else value for w, value in zip(words, found)]

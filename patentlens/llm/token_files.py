@@ -18,8 +18,11 @@ All numbers are little-endian.  Every part is followed by one newline byte.
 from __future__ import annotations
 
 import os
+import re
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +30,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentlens.llm.binary_files import read_whole_files, write_parts
-from patentlens.llm.common import saved, slices, text_bytes
+from patentlens.llm.common import WordMemory, saved, slices, text_bytes
 
 BLOCK = 8192
 COVERED = 0.98
 MAGIC = b"PFORIDS1"
 END_ID = 2
-REMEMBERED_WORDS = 1_000_000
+PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,]?)")
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -132,17 +135,36 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.words: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [t.split() for t in texts]
-        known = self.words
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = list({w for words in split for w in words if w not in known})
-        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return [np.frombuffer(b"".join([known[w] for w in words]), "<u4") for words in split]
+        self.words = WordMemory(self._encode_words)
+        self.plain = PLAIN_WORD.fullmatch if self._keeps_plain_words() else lambda word: None
+
+    def _keeps_plain_words(self) -> bool:
+        """Whether ASCII letters are only lower-cased, and parted from a full stop or comma."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None or normalizer.normalize_str(ascii_letters) != ascii_letters.lower():
+            return False
+        word = ascii_letters.lower()
+        return all([piece for piece, _ in splitter.pre_tokenize_str(word + end)] == [word, end] for end in ".,")
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Plain words go straight to the merges; the others need the whole tokenizer."""
+        out: list[bytes | None] = []
+        merges, others = self.tokenizer.model.tokenize, []
+        for word in words:
+            plain = self.plain(word)
+            if plain is None:
+                others.append(word.decode("utf-8", "replace"))
+                out.append(None)
+                continue
+            letters, end = plain.groups()
+            ids = array("I", [t.id for t in merges(letters.lower().decode())])
+            out.append(ids.tobytes() + self.words.values([end])[0] if end else ids.tobytes())
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [array("I", next(encoded).ids).tobytes() if ids is None else ids for ids in out]
+
+    def encode(self, text: bytes) -> np.ndarray:
+        """The ids of a whole UTF-8 text."""
+        return np.frombuffer(b"".join(self.words.values(text.split())), "<u4")
 
 
 _encoders: dict[str, Encoder] = {}
@@ -171,9 +193,8 @@ def write_token_files(
 
         def documents() -> Iterator[tuple[int, np.ndarray]]:
             for batch in slices(batches):
-                tokens = made.encode(text_bytes(batch.column(1)))
-                for doc_id, ids in zip(batch.column(0).to_pylist(), tokens):
-                    yield doc_id, np.append(ids, np.uint32(end_id))
+                for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
+                    yield doc_id, np.append(made.encode(text), np.uint32(end_id))
 
         for part in file_parts(documents()):
             yield pa.record_batch([pa.array([part], pa.binary())], ["part"])
