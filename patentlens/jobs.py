@@ -5,7 +5,9 @@ lines, doubled quotes; strings unless a schema is given), runs one analysis
 from :mod:`patentlens.plans`, and writes the result from the executors -- JSON
 Lines, CSV or text -- into ``output_dir``.  When no ``output_dir`` is given, a
 new folder under the session's checkpoint root is used.  Jobs never delete
-existing data: writing into a folder that already holds data fails.
+existing data: most fail when their output is there already; those that are
+run regularly into one folder put each further run into a folder of its own
+below it, ``run-2``, ``run-3`` and so on.
 
 Each job returns its main result as a DataFrame read back from what it wrote
 (or, for the text report, the report lines).
@@ -33,7 +35,7 @@ from patentlens.plans import gov_interest as gi
 from patentlens.plans import portfolio as pf
 from patentlens.plans import quality
 from patentlens.plans import text as tx
-from patentlens.session import local_session, new_work_dir
+from patentlens.session import free_folder, local_session, new_work_dir, saved
 from patentlens.sources.csv import declare_csv_view, read_csv_export, read_folder_by_header, write_csv
 from patentlens.sources.json import json_records, read_json_lines, write_json_lines
 from patentlens.sources.keywords import read_keyword_files
@@ -161,6 +163,7 @@ def competitor_field_report_job(
     out = _out(spark, output_dir, "competitor-report")
     a, c, p = (_csv(spark, assignee_csv, "assignee"), _csv(spark, cpc_csv, "cpc"), _csv(spark, patent_csv, "patent"))
     report = pf.competitor_report(None, pf.competitor_counts_by_year(a, c, p, names, group), names, labels)
+    report = saved(report)
     # The report has a handful of lines per company: one ordered file.
     report.orderBy("line_no").select("line").coalesce(1).write.text(f"{out}/report")
     return report
@@ -170,7 +173,7 @@ def rpc_class_count_job(
     spark: SparkSession, gov_csv: str, org_csv: str, output_dir: str | None = None
 ) -> DataFrame:
     """Joined government-interest rows per class code, saved as CSV with a header."""
-    out = _out(spark, output_dir, "rpc-class-count")
+    out = free_folder(spark, _out(spark, output_dir, "rpc-class-count"))
     counts = gi.class_counts(_csv(spark, gov_csv, "gov_interest"), _csv(spark, org_csv, "gov_interest_org"))
     path = write_csv(counts, f"{out}/class_counts")
     back = read_csv_export(spark, path, schema=counts.schema)
@@ -188,7 +191,7 @@ def gov_interest_text_mining_job(
     without stop words and within class ``code`` (JSON).  NULL text is
     simply left out of the combined text, so it never stops the job.
     """
-    out = _out(spark, output_dir, "gov-interest-text-mining")
+    out = free_folder(spark, _out(spark, output_dir, "gov-interest-text-mining"))
     gov = _staged(spark, _csv(spark, gov_csv, "gov_interest"), out, "gov_interest")
     org = _staged(spark, _csv(spark, org_csv, "gov_interest_org"), out, "gov_interest_org")
     lines = read_keyword_files(spark, keyword_files)
@@ -197,9 +200,10 @@ def gov_interest_text_mining_job(
     write_json_lines(gi.class_flag(gov, org, code, only_flagged=True), f"{out}/class_flag_only")
     write_json_lines(tx.pair_counts_all(gov, org, lines, pair_list), f"{out}/pair_counts")
     write_json_lines(gi.term_cooccurrence_count(gov, org, terms), f"{out}/term_count")
-    write_json_lines(tx.gov_word_counts(gov, org, stop_words=tx.STOP_WORDS), f"{out}/word_counts_no_stopwords")
     write_json_lines(tx.gov_word_counts(gov, org, code=code), f"{out}/class_word_counts")
-    return _json_result(spark, tx.gov_word_counts(gov, org), f"{out}/word_counts", F.desc("count"), "value")
+    counts = _json_result(spark, tx.gov_word_counts(gov, org), f"{out}/word_counts", F.desc("count"), "value")
+    write_json_lines(counts.where(~F.col("value").isin(list(tx.STOP_WORDS))), f"{out}/word_counts_no_stopwords")
+    return counts
 
 
 def rpc_keyword_pair_job(
@@ -247,7 +251,7 @@ def id_list_keyword_pair_job(
     counts = tx.pair_counts_any(detail, lines, list_name, ids=ids)
     result = _json_result(spark, counts, f"{out}/pair_counts", F.desc("count"), "wordA", "wordB")
     write_json_lines(result.agg(F.count(F.lit(1)).alias("matched_pairs")), f"{out}/summary")
-    write_json_lines(tx.pair_patent_ids(detail, ids, lines, list_name), f"{out}/patent_ids")
+    write_json_lines(tx.described_ids(detail, ids).where(result.exists()), f"{out}/patent_ids")
     return result
 
 
@@ -262,11 +266,15 @@ def weighted_keyword_search_job(
 
 
 def table_to_json_job(
-    spark: SparkSession, csv_path: str, output_dir: str | None = None, schema: StructType | None = None
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, schema: StructType | str | None = None
 ) -> DataFrame:
-    """A whole CSV export as JSON Lines text, one object per row, NULL fields left out."""
+    """A whole CSV export as JSON Lines text, one object per row, NULL fields left out.
+
+    ``schema`` (a schema or its DDL text, ``"patent_id string, num_claims int"``)
+    gives numbers their JSON type; without it every value is a string.
+    """
     out = _out(spark, output_dir, "table-to-json")
-    records = json_records(read_csv_export(spark, csv_path, schema=schema))
+    records = json_records(read_csv_export(spark, csv_path, schema=schema or None))
     records.write.text(f"{out}/records")
     return spark.read.text(f"{out}/records")
 
@@ -275,7 +283,7 @@ def csv_roundtrip_job(spark: SparkSession, df: DataFrame, output_dir: str | None
     """Write ``df`` as a CSV folder and read it back: values come back as written."""
     from patentlens.sources.csv import csv_roundtrip
 
-    out = _out(spark, output_dir, "csv-roundtrip")
+    out = free_folder(spark, _out(spark, output_dir, "csv-roundtrip"))
     return csv_roundtrip(spark, df, f"{out}/table")
 
 
@@ -321,7 +329,7 @@ _CLI_JOBS = {
                              {"list_name": "R01A02"}),
     "weighted-search": (weighted_keyword_search_job, ["detail_csv"],
                         {"word_a": "cache", "weight_a": 2.0, "word_b": "coherency", "weight_b": 1.0}),
-    "table-to-json": (table_to_json_job, ["csv_path"], {}),
+    "table-to-json": (table_to_json_job, ["csv_path"], {"schema": ""}),
 }
 
 # Options given as comma-separated lists on the command line.

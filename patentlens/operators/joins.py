@@ -32,8 +32,22 @@ def bounded_broadcast_parts(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, k
     return [F.broadcast(tagged.where(F.col("_part") == i).drop("_part")) for i in range(parts)]
 
 
-def row_counts(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Rows per key, as a multiplicity column for later weighted joins."""
+def by_patent(df: DataFrame) -> DataFrame:
+    """Rows dealt out by patent, so that grouping and the join that follows shuffle once.
+
+    Grouping by (patent, code) alone would deal rows out by both and the join
+    would have to do it again by patent.
+    """
+    return df.repartition("patent_id")
+
+
+def row_counts(df: DataFrame, keys: list[str], name: str, dealt: bool = False) -> DataFrame:
+    """Rows per key, as a multiplicity column for later weighted joins on ``patent_id``.
+
+    ``dealt`` says that the rows come from :func:`by_patent` already.
+    """
+    if "patent_id" in keys and len(keys) > 1 and not dealt:
+        df = by_patent(df)
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 

@@ -6,15 +6,16 @@ tests each) costs rows x lines x text length.  The plan here looks for each
 distinct word once per text, and only once overall:
 
 1. ``word_hits``: each text row is searched where it is read (no shuffle of
-   text).  Short keyword lists are tested with substring searches against the
-   broadcast keyword table; long lists with one multi-pattern automaton pass
-   per text, wildcard words being checked by pattern only where their longest
-   literal part occurs.  Repeated identical rows share a key (patent id +
-   text hashes), so hits are de-duplicated on small ``(key, word)`` rows.
-2. Pairs meet rows through equi-joins on the hits: ``wordA`` hits joined to
-   ``wordB`` hits on the row key (both words) or a union of the two (either
-   word).  A hot word only lengthens the broadcast side of a hash join.
-3. Counts are sums of ``n_lines * weight``: how often the pair is listed
+   text).  Reports on one keyword list test substrings against the broadcast
+   keyword table; reports on all lists at once, with hundreds of words, make one
+   multi-pattern automaton pass per text.  Which of the two a report uses is
+   fixed by the report, never by the size of its input.
+2. Hits are counted per row key (patent id + text hashes) and word.  A row holds
+   a word once, so the count is the number of identical rows, and the text
+   is read only once.
+3. Pairs meet rows through the hits: a row's words are gathered into one set for
+   pairs that need both words, or each hit joined to the pairs of its word.
+4. Counts are sums of ``n_lines * weight``: how often the pair is listed
    times how many joined input rows the key stands for.
 
 Matching is case-sensitive substring search; unless ``literal`` is set, '_'
@@ -33,7 +34,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from patentlens.functions.text import like_pattern
 from patentlens.operators.joins import bounded_broadcast_parts
-from patentlens.session import new_work_dir
 
 
 def pair_words(pairs: DataFrame) -> DataFrame:
@@ -46,23 +46,6 @@ def pair_words(pairs: DataFrame) -> DataFrame:
     )
 
 
-def spread_small_input(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    """Hash-spread ``df`` over the shuffle partitions when it has fewer partitions than cores.
-
-    Keyword matching costs text length x words per row, far more than
-    reading the row.  Large inputs already arrive in many byte-balanced scan
-    splits and are matched where they are read; a small table may arrive as
-    one split and would otherwise be matched by one task.  Call this on a
-    plain scan (projections and filters only): counting its partitions then
-    plans the scan without running anything.
-    """
-    spark = df.sparkSession
-    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return df
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, F.xxhash64(*key_cols))
-
-
 def keyword_table(words: DataFrame, literal: bool = False) -> DataFrame:
     """Distinct non-NULL words with what matching each one needs, computed once per word.
 
@@ -91,14 +74,6 @@ def _holds(text, kw: DataFrame):
     return F.coalesce(test, F.lit(False))
 
 
-# Keyword lists at least this long are matched with one automaton pass per text.
-AUTOMATON_MIN_WORDS = 200
-
-
-def _automaton_available() -> bool:
-    return importlib.util.find_spec("ahocorasick") is not None
-
-
 def like_regex(word: str) -> str:
     """Regular expression found in a text exactly when ``text LIKE '%word%'`` holds.
 
@@ -122,6 +97,9 @@ def _automaton_matcher(entries: list[tuple[str, bool, str, str]], key_cols: Sequ
     partition from the shipped list.
     """
 
+    if importlib.util.find_spec("ahocorasick") is None:
+        raise ImportError("reports on all keyword lists need the package pyahocorasick, here and on every executor")
+
     def run(batches):
         import re as regex
 
@@ -193,74 +171,55 @@ def word_hits(
     words: DataFrame,
     text_cols: Sequence[str],
     literal: bool = False,
-    automaton_min_words: int = AUTOMATON_MIN_WORDS,
+    many_words: bool = False,
 ) -> DataFrame:
-    """Distinct ``(key..., word)`` for every word found in any text column of a row.
-
-    Texts are matched in the partitions they arrive in: no text is shuffled.
-    Short word lists are tested with substring searches against the
-    broadcast keyword table.  Long lists are found with one automaton pass
-    per text, so the cost grows with the text rather than with text x words
-    (see :func:`_automaton_matcher`); the empty word is in every non-NULL
-    text and needs no matching.
-
-    Repeated identical rows (same key) are matched where they lie and their
-    hits de-duplicated afterwards on small ``(key, word)`` rows, so even a
-    key repeated very often never gathers in one task.  The hits are written
-    once as a table under the checkpoint folder: both pair joins read it,
-    the expensive matching runs once, and lineage is cut after it, so a lost
-    executor never forces the matching to rerun.
+    """``(key..., word, n_rows)`` for every word found in any text column of a row.
+
+    ``n_rows`` counts the rows with that key that hold the word.  Texts are
+    matched in the partitions they arrive in: no text is shuffled, and a key
+    repeated very often is counted before its hits are.
+
+    With ``many_words`` all words are found in one automaton pass per text, so
+    the cost grows with the text rather than with text x words (see
+    :func:`_automaton_matcher`); the empty word is in every non-NULL text and
+    needs no matching.  Otherwise words are tested one by one.
     """
-    spark = rows.sparkSession
     texts = rows.select(*key_cols, *text_cols)
     table = keyword_table(words, literal)
-    nonempty = table.where(F.col("word") != "")
-    if _automaton_available() and nonempty.count() >= automaton_min_words:
+    if many_words:
         present = F.lit(False)
         for c in text_cols:
             present = present | F.col(c).isNotNull()
         has_empty = table.where(F.col("word") == "").exists()
         empty_hits = texts.where(present & has_empty).select(*key_cols, F.lit("").alias("word"))
-        hits = _automaton_hits(texts, key_cols, nonempty, text_cols).unionByName(empty_hits)
+        hits = _automaton_hits(texts, key_cols, table.where(F.col("word") != ""), text_cols).unionByName(empty_hits)
     else:
         hits = _scan_hits(texts, key_cols, table, text_cols)
-    path = new_work_dir(spark, "word-hits")
-    hits.distinct().write.parquet(path)
-    return spark.read.parquet(path)
+    return hits.groupBy(*key_cols, "word").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def meetings_both(hits: DataFrame, pairs: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    """Pair x row-key combinations where both words hit the row.
+    """Pair x row-key combinations where both words hit the row, with ``n_rows``.
 
     Each row's hit words are gathered into one set (bounded by the keyword
     table, with map-side partial aggregation); the set is exploded against
     the pair table on ``wordA`` and a pair is kept when its ``wordB`` is in
     the same set.  Only the small hit rows are shuffled.
     """
-    word_sets = hits.groupBy(*key_cols).agg(F.collect_set("word").alias("_words"))
-    candidates = word_sets.select(*key_cols, "_words", F.explode("_words").alias("wordA"))
+    word_sets = hits.groupBy(*key_cols).agg(F.collect_set("word").alias("_words"), F.max("n_rows").alias("n_rows"))
+    candidates = word_sets.select(*key_cols, "n_rows", "_words", F.explode("_words").alias("wordA"))
     both = pairs.where(F.col("wordB").isNotNull())
     return candidates.join(both, "wordA").where(F.array_contains("_words", F.col("wordB"))).drop("_words")
 
 
 def meetings_either(hits: DataFrame, pairs: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    """Pair x row-key combinations where at least one word hits the row."""
-    ha = hits.withColumnRenamed("word", "wordA")
-    hb = hits.withColumnRenamed("word", "wordB")
-    cols = [*pairs.columns, *key_cols]
-    by_a = pairs.join(ha, "wordA").select(*cols)
-    by_b = pairs.where(F.col("wordB").isNotNull()).join(hb, "wordB").select(*cols)
-    return by_a.unionByName(by_b).distinct()
-
-
-def count_meetings(
-    meetings: DataFrame,
-    weights: DataFrame,
-    join_cols: Sequence[str],
-    group_cols: Sequence[str],
-) -> DataFrame:
-    """Sum ``n_lines * weight`` per group: the number of meeting (line, row) pairs."""
-    joined = meetings.join(weights, list(join_cols))
-    return joined.groupBy(*group_cols).agg(
-        F.sum(F.col("n_lines") * F.col("weight")).cast("bigint").alias("count")
-    )
+    """Pair x row-key combinations where at least one word hits the row, with ``n_rows``."""
+    words = F.explode(F.array_distinct(F.array("wordA", "wordB"))).alias("word")
+    of_word = pairs.select(*pairs.columns, words).where("word IS NOT NULL")
+    return hits.join(of_word, "word").groupBy(*pairs.columns, *key_cols).agg(F.max("n_rows").alias("n_rows"))
+
+
+def count_meetings(meetings: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Sum ``n_lines * n_rows * weight`` per group: the number of meeting (line, row) pairs."""
+    rows = F.col("n_lines") * F.col("n_rows") * F.col("weight")
+    return meetings.groupBy(*group_cols).agg(F.sum(rows).cast("bigint").alias("count"))

@@ -8,12 +8,12 @@ of rows, and repeated rows cost one multiplication instead of a copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentlens.functions.codes import ipc_number
 from patentlens.functions.dates import grant_year
-from patentlens.operators.joins import row_counts
+from patentlens.operators.joins import by_patent, row_counts
 from patentlens.operators.ranking import top_k_per_group
 from patentlens.plans.portfolio import ORG, _org_contains
 
@@ -58,11 +58,11 @@ def _distinct_patent_years(patent: DataFrame, lo: int, hi: int, patents: DataFra
     Exact repeats are removed over every column first; corrected records
     (same id, other values differ) both stay.
     """
-    rows = patent.distinct()
+    rows = by_patent(patent).distinct()
     if patents is not None:
         rows = rows.join(patents, "patent_id", "left_semi")
     dated = rows.select("patent_id", grant_year("patent_date").alias("year")).where(F.col("year").between(lo, hi))
-    return row_counts(dated, ["patent_id", "year"], "n_p")
+    return row_counts(dated, ["patent_id", "year"], "n_p", dealt=True)
 
 
 def year_top_cpc(
@@ -102,7 +102,7 @@ def cpc_group_cooccurrence(cpc: DataFrame) -> DataFrame:
     ``group_a < group_b``.  A patent with n groups yields n(n-1)/2 pairs --
     that is the result's own size, not an intermediate blow-up.
     """
-    sets = cpc.where(F.col("cpc_group").isNotNull()).select("patent_id", "cpc_group").distinct()
+    sets = by_patent(cpc.where(F.col("cpc_group").isNotNull()).select("patent_id", "cpc_group")).distinct()
     a = sets.select("patent_id", F.col("cpc_group").alias("group_a"))
     b = sets.select("patent_id", F.col("cpc_group").alias("group_b"))
     return (
@@ -166,8 +166,8 @@ def cpc_group_growth(patent: DataFrame, cpc: DataFrame) -> DataFrame:
     found with an equi-join on (group, year - 1) over the small count table.
     """
     n_p = row_counts(
-        patent.distinct().select("patent_id", grant_year("patent_date").alias("year")).where(F.col("year").isNotNull()),
-        ["patent_id", "year"], "n_p",
+        by_patent(patent).distinct().select("patent_id", grant_year("patent_date").alias("year")).where(F.col("year").isNotNull()),
+        ["patent_id", "year"], "n_p", dealt=True,
     )
     counts = (
         n_p.join(_cpc_counts(cpc.where(F.col("cpc_group").isNotNull()), None), "patent_id")
@@ -183,6 +183,24 @@ def cpc_group_growth(patent: DataFrame, cpc: DataFrame) -> DataFrame:
     )
 
 
+def cpc_group_first_year(patent: DataFrame, cpc: DataFrame) -> DataFrame:
+    """Joined rows per CPC group and grant year, with the group's first year.
+
+    Rows are whole-row-distinct patent rows joined with CPC rows (repeats
+    multiply); rows without a readable year are left out and a NULL group is a
+    group.  Shows when a technology field emerged and how it grew since.
+    """
+    years = by_patent(patent).distinct().select("patent_id", grant_year("patent_date").alias("year"))
+    n_p = row_counts(years.where(F.col("year").isNotNull()), ["patent_id", "year"], "n_p", dealt=True)
+    counts = (
+        n_p.join(_cpc_counts(cpc, None), "patent_id")
+        .groupBy("cpc_group", "year")
+        .agg(F.sum(F.col("n_p") * F.col("n_c")).cast("bigint").alias("count"))
+    )
+    first = F.min("year").over(Window.partitionBy("cpc_group"))
+    return counts.select("cpc_group", first.alias("first_year"), "year", "count")
+
+
 def assignee_top_cpc_share(assignee: DataFrame, cpc: DataFrame, k: int = 5) -> DataFrame:
     """Each organisation's ``k`` largest CPC groups and their share of its joined rows.
 
@@ -214,8 +232,8 @@ def ipc_cpc_concordance(cpc: DataFrame, ipc: DataFrame) -> DataFrame:
     ``share`` = joint / patents.  Both sides are made distinct per patent
     before the join, so the join yields each (code, subclass, patent) once.
     """
-    codes = ipc.select("patent_id", ipc_number().alias("IPC_number")).where(F.col("IPC_number").isNotNull()).distinct()
-    subclasses = cpc.select("patent_id", "cpc_subclass").where(F.col("cpc_subclass").isNotNull()).distinct()
+    codes = by_patent(ipc.select("patent_id", ipc_number().alias("IPC_number")).where(F.col("IPC_number").isNotNull())).distinct()
+    subclasses = by_patent(cpc.select("patent_id", "cpc_subclass").where(F.col("cpc_subclass").isNotNull())).distinct()
     sizes = codes.groupBy("IPC_number").agg(F.count(F.lit(1)).alias("patents"))
     joint = codes.join(subclasses, "patent_id").groupBy("IPC_number", "cpc_subclass").agg(
         F.count(F.lit(1)).alias("joint")

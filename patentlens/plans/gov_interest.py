@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from patentlens.functions.dates import grant_year
 from patentlens.functions.text import all_terms_in_fields
-from patentlens.operators.joins import gov_interest_rows, row_counts
+from patentlens.operators.joins import by_patent, gov_interest_rows, row_counts
 from patentlens.plans.portfolio import ORG
 
 TEXT_FIELDS = ("abstract", "description")
@@ -67,8 +67,8 @@ def agency_class_counts(gov: DataFrame, org: DataFrame) -> DataFrame:
 
 def patent_year_counts(patent: DataFrame) -> DataFrame:
     """``patent_id, year, n_p`` over whole-row-distinct patent rows (NULL year kept)."""
-    years = patent.distinct().select("patent_id", grant_year("patent_date").alias("year"))
-    return row_counts(years, ["patent_id", "year"], "n_p")
+    years = by_patent(patent).distinct().select("patent_id", grant_year("patent_date").alias("year"))
+    return row_counts(years, ["patent_id", "year"], "n_p", dealt=True)
 
 
 def class_counts_by_year(gov: DataFrame, org: DataFrame, patent: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def class_counts_by_year(gov: DataFrame, org: DataFrame, patent: DataFrame) -> D
 
 def assignee_gov_interest_counts(assignee: DataFrame, gov: DataFrame) -> DataFrame:
     """Per organisation, its distinct patents that have a government-interest record."""
-    owners = assignee.where(F.col(ORG).isNotNull()).select("patent_id", ORG).distinct()
+    owners = by_patent(assignee.where(F.col(ORG).isNotNull()).select("patent_id", ORG)).distinct()
     funded = owners.join(gov.select("patent_id"), "patent_id", "left_semi")
     return (
         funded.groupBy(ORG)

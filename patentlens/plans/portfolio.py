@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentlens.functions.dates import grant_year
-from patentlens.operators.joins import row_counts
+from patentlens.operators.joins import by_patent, row_counts
 
 ORG = "disambig_assignee_organization"
 
@@ -314,8 +314,8 @@ def assignee_year_counts(assignee: DataFrame, patent: DataFrame) -> DataFrame:
     each (organisation, year, patent) once and a plain count is the distinct
     count.  A patent with two dates counts in both years.
     """
-    owners = assignee.where(F.col(ORG).isNotNull()).select("patent_id", ORG).distinct()
-    years = patent.select("patent_id", grant_year("patent_date").alias("year")).distinct()
+    owners = by_patent(assignee.where(F.col(ORG).isNotNull()).select("patent_id", ORG)).distinct()
+    years = by_patent(patent.select("patent_id", grant_year("patent_date").alias("year"))).distinct()
     return (
         owners.join(years, "patent_id")
         .groupBy(ORG, "year")
@@ -340,6 +340,32 @@ def assignee_name_variants(assignee: DataFrame, name: str) -> DataFrame:
     )
 
 
+def competitor_field_share_by_year(
+    assignee: DataFrame, cpc: DataFrame, patent: DataFrame, names: Sequence[str], group: str
+) -> DataFrame:
+    """Each named competitor's share of one CPC group's joined rows per grant year.
+
+    ``total`` counts the year's owner x CPC x patent rows in the group, whoever
+    the owner; ``count`` those whose owner is exactly the name, 0 if none.  A
+    missing year is a year of its own.  In the order of ``names``, then year.
+    """
+    n_c = row_counts(cpc.where(F.col("cpc_group") == group).select("patent_id"), ["patent_id"], "n_c")
+    n_a = row_counts(_only(assignee.select("patent_id", ORG), n_c), ["patent_id", ORG], "n_a")
+    years = _only(patent.select("patent_id", grant_year("patent_date").alias("year")), n_c)
+    rows = n_c.join(n_a, "patent_id").join(row_counts(years, ["patent_id", "year"], "n_p"), "patent_id")
+    counts = rows.groupBy("year", ORG).agg(F.sum(F.col("n_a") * F.col("n_c") * F.col("n_p")).cast("bigint").alias("count"))
+    listed = F.posexplode(F.array(*map(F.lit, dict.fromkeys(names)))).alias("_place", "assignee")
+    totals = counts.groupBy("year").agg(F.sum("count").alias("total")).select("year", "total", listed)
+    own = counts.withColumnRenamed("year", "_year")
+    same = totals["year"].eqNullSafe(own["_year"]) & (totals["assignee"] == own[ORG])
+    return (
+        totals.join(own, same, "left")
+        .withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint"))
+        .orderBy("_place", F.asc_nulls_first("year"))
+        .select("assignee", "year", "count", "total", (F.col("count") / F.col("total")).alias("share"))
+    )
+
+
 def top_assignees_per_cpc_group(assignee: DataFrame, cpc: DataFrame, k: int = 5) -> DataFrame:
     """For each CPC group, the ``k`` organisations with the most joined rows."""
     from patentlens.operators.ranking import top_k_per_group

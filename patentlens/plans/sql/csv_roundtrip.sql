@@ -1,4 +1,3 @@
--- Government-interest records as they read back from CSV: unchanged, except that an empty string reads back as NULL.
-SELECT nullif(patent_id, '') AS patent_id, nullif(rpc_num, '') AS rpc_num, nullif(title, '') AS title,
-       nullif(abstract, '') AS abstract, nullif(description, '') AS description
+-- Government-interest records, unchanged by writing them as CSV and reading them back.
+SELECT patent_id, rpc_num, title, abstract, description
 FROM gov_interest

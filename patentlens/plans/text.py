@@ -23,11 +23,11 @@ from patentlens.operators.keyword_match import (
     meetings_both,
     meetings_either,
     pair_words,
-    spread_small_input,
     word_hits,
 )
 from patentlens.plans.gov_interest import TEXT_FIELDS, patent_year_counts
 from patentlens.plans.portfolio import ORG
+from patentlens.session import saved
 from patentlens.sources.keywords import pair_table
 
 # ---------------------------------------------------------------- word counts
@@ -76,14 +76,16 @@ def keyword_classes(lines: DataFrame) -> DataFrame:
 def rows_by_class(rows: DataFrame, classes: DataFrame, class_col: str = "class") -> DataFrame:
     """Each row once per class code its ``rpc_num`` contains (case-sensitive).
 
-    Class codes come from keyword list names: a small table, broadcast in
-    size-checked parts, against which every row is tested by substring.
+    The few distinct ``rpc_num`` values are tested against the class codes; rows
+    then find their classes by an equi-join on ``rpc_num``.
     """
-    out = None
-    for part in bounded_broadcast_parts(classes.select(F.col("class").alias(class_col)), key=class_col):
-        j = rows.join(part, F.coalesce(rows["rpc_num"].contains(part[class_col]), F.lit(False)))
-        out = j if out is None else out.unionByName(j)
-    return out
+    codes = rows.select("rpc_num").where(F.col("rpc_num").isNotNull()).distinct()
+    classes = classes.select(F.col("class").alias(class_col))
+    found = None
+    for part in bounded_broadcast_parts(classes, key=class_col):
+        matched = codes.join(part, codes["rpc_num"].contains(part[class_col]))
+        found = matched if found is None else found.unionByName(matched)
+    return rows.join(found, "rpc_num")
 
 
 def class_word_counts_all_classes(gov: DataFrame, org: DataFrame, lines: DataFrame) -> DataFrame:
@@ -145,38 +147,33 @@ def keyword_pair_counts(
     weigh: Callable[[DataFrame], DataFrame],
     mode: str = "both",
     literal: bool = False,
-    extra_cols: Sequence[str] = (),
+    by: Sequence[str] = (),
     only_ids: DataFrame | None = None,
+    many_words: bool = False,
 ) -> DataFrame:
     """Meeting (line, row) pairs per keyword pair.
 
     ``texts`` has ``patent_id``, the text columns and any columns ``weigh``
-    needs.  ``weigh`` receives the key rows (``patent_id``, text hashes and
-    those columns, no text) and returns them with ``weight`` -- how many
-    input rows each stands for -- and any grouping columns ``extra_cols``
-    (a grant year, a class).  Weights are joined on keys only, so text is
-    never copied per agency, watch-list entry or year.
-
-    ``pairs`` has ``wordA, wordB, n_lines`` and optionally ``list_name``; an
-    extra column also present in ``pairs`` must agree.  ``mode='both'``:
-    each word must match one of the text columns; ``'either'``: at least one.
-    ``only_ids`` (distinct patent ids) restricts matching to those patents.
+    needs.  ``weigh`` receives the meetings (a pair, ``patent_id``, text hashes
+    and those columns, no text) and returns those that count with a ``weight`` --
+    how many joined rows each text row stands for -- and any grouping columns
+    ``by``.  Text is never copied per agency, watch-list entry or year.
+
+    ``pairs`` has ``wordA, wordB, n_lines`` and optionally ``list_name``.
+    ``mode='both'``: each word must match one of the text columns; ``'either'``:
+    at least one.  ``only_ids`` (distinct patent ids) restricts matching to
+    those patents.  ``many_words``: see :func:`word_hits`.
     """
     if mode not in ("both", "either"):
         raise ValueError("mode must be 'both' or 'either'")
     others = [c for c in texts.columns if c not in (*text_cols, "patent_id")]
+    keys = [*TEXT_KEY, *others]
     keyed = texts.select("patent_id", *text_key(*text_cols), *text_cols, *others)
-    keyed = spread_small_input(keyed, TEXT_KEY)
     if only_ids is not None:
         keyed = keyed.join(only_ids, "patent_id", "left_semi")
-    hits = word_hits(keyed, TEXT_KEY, pair_words(pairs), text_cols, literal)
-    meetings = (meetings_both if mode == "both" else meetings_either)(hits, pairs, TEXT_KEY)
-    weighted = weigh(keyed.drop(*text_cols))
-    weights = weighted.groupBy(*TEXT_KEY, *extra_cols).agg(F.sum("weight").alias("weight"))
-    shared = [c for c in extra_cols if c in pairs.columns]
-    group = [c for c in extra_cols if c not in pairs.columns]
-    pair_keys = [c for c in pairs.columns if c != "n_lines" and c not in shared]
-    return count_meetings(meetings, weights, [*TEXT_KEY, *shared], [*group, *shared, *pair_keys])
+    hits = word_hits(keyed, keys, pair_words(pairs), text_cols, literal, many_words)
+    meetings = (meetings_both if mode == "both" else meetings_either)(hits, pairs, keys)
+    return count_meetings(weigh(meetings), [*by, *(c for c in pairs.columns if c != "n_lines")])
 
 
 def _list_lines(lines: DataFrame, list_name: str | None) -> DataFrame:
@@ -189,9 +186,9 @@ def _gov_texts(gov: DataFrame, code: str | None = None, *extra: str) -> DataFram
 
 
 def _by_agency(org: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Weigh government-interest key rows by their patent's agency rows (none: dropped)."""
+    """Weigh government-interest rows by their patent's agency rows (none: dropped)."""
     n_org = row_counts(org.select("patent_id"), ["patent_id"], "weight")
-    return lambda keys: keys.join(n_org, "patent_id")
+    return lambda meetings: meetings.join(n_org, "patent_id")
 
 
 def pair_counts_all(
@@ -216,22 +213,20 @@ def pair_counts_all(
 def pair_counts_all_lists(gov: DataFrame, org: DataFrame, lines: DataFrame, literal: bool = False) -> DataFrame:
     """Both-word pair counts for every keyword list at once, keyed by list."""
     pairs = pair_table(lines, by_list=True)
-    counts = keyword_pair_counts(_gov_texts(gov), TEXT_FIELDS, pairs, _by_agency(org), "both", literal)
+    counts = keyword_pair_counts(_gov_texts(gov), TEXT_FIELDS, pairs, _by_agency(org), "both", literal, many_words=True)
     return counts.select("list_name", "wordA", "wordB", "count").orderBy("list_name", F.desc("count"), "wordA", "wordB")
 
 
 def class_pair_counts_all_classes(gov: DataFrame, org: DataFrame, lines: DataFrame) -> DataFrame:
     """For every keyword list, both-word pair counts within the rows of its own class."""
     pairs = pair_table(lines, by_list=True)
-    classes = keyword_classes(lines)
     by_agency = _by_agency(org)
 
-    def weigh(keys: DataFrame) -> DataFrame:
-        return rows_by_class(by_agency(keys), classes, class_col="list_name")
+    def weigh(meetings: DataFrame) -> DataFrame:
+        return by_agency(meetings.where(F.col("rpc_num").contains(F.col("list_name"))))
 
-    counts = keyword_pair_counts(
-        _gov_texts(gov, None, "rpc_num"), TEXT_FIELDS, pairs, weigh, "both", extra_cols=["list_name"]
-    )
+    texts = _gov_texts(gov, None, "rpc_num")
+    counts = keyword_pair_counts(texts, TEXT_FIELDS, pairs, weigh, "both", many_words=True)
     return counts.select("list_name", "wordA", "wordB", "count").orderBy("list_name", F.desc("count"), "wordA", "wordB")
 
 
@@ -243,10 +238,10 @@ def pair_counts_by_year(
     years = patent_year_counts(patent)
     by_agency = _by_agency(org)
 
-    def weigh(keys: DataFrame) -> DataFrame:
-        return by_agency(keys).join(years, "patent_id").withColumn("weight", F.col("weight") * F.col("n_p"))
+    def weigh(meetings: DataFrame) -> DataFrame:
+        return by_agency(meetings).join(years, "patent_id").withColumn("weight", F.col("weight") * F.col("n_p"))
 
-    counts = keyword_pair_counts(_gov_texts(gov), TEXT_FIELDS, pairs, weigh, "both", extra_cols=["year"])
+    counts = keyword_pair_counts(_gov_texts(gov), TEXT_FIELDS, pairs, weigh, "both", by=["year"])
     return counts.select("year", "wordA", "wordB", "count").orderBy(
         F.asc_nulls_first("year"), F.desc("count"), "wordA", "wordB"
     )
@@ -261,9 +256,9 @@ def _detail_texts(
     """
     texts = detail.select("patent_id", "description_text")
     if ids is None:
-        return texts, lambda keys: keys.withColumn("weight", F.lit(1)), None
+        return texts, lambda meetings: meetings.withColumn("weight", F.lit(1)), None
     listed = row_counts(ids.select("patent_id"), ["patent_id"], "weight")
-    return texts, lambda keys: keys.join(listed, "patent_id"), listed.select("patent_id")
+    return texts, lambda meetings: meetings.join(listed, "patent_id"), listed.select("patent_id")
 
 
 def pair_counts_any(
@@ -302,13 +297,42 @@ def pair_patent_ids(
     """
     pairs = pair_table(_list_lines(lines, list_name))
     texts, _, listed = _detail_texts(detail, ids)
-    keyed = spread_small_input(texts.select("patent_id", *text_key("description_text"), "description_text"), TEXT_KEY)
+    keyed = texts.select("patent_id", *text_key("description_text"), "description_text")
     hits = word_hits(keyed.join(listed, "patent_id", "left_semi"), TEXT_KEY, pair_words(pairs), ["description_text"])
     meetings = meetings_either(hits, pairs, TEXT_KEY)
     if matched_only:
         return meetings.select("patent_id").distinct()
-    listed = detail.select("patent_id").join(ids.select("patent_id"), "patent_id", "left_semi").distinct()
-    return listed.where(meetings.exists())
+    return described_ids(detail, ids).where(meetings.exists())
+
+
+def described_ids(detail: DataFrame, ids: DataFrame) -> DataFrame:
+    """Distinct watch-listed patent ids that have a description row."""
+    return detail.select("patent_id").join(ids.select("patent_id"), "patent_id", "left_semi").distinct()
+
+
+def keyword_pair_lift(gov: DataFrame, org: DataFrame, lines: DataFrame, list_name: str = "R01A01") -> DataFrame:
+    """Both-word rows per keyword pair against those expected if the words were independent.
+
+    Rows are government-interest x agency rows.  ``expected`` is ``rows_a *
+    rows_b / N`` for N rows in all and ``lift`` is ``rows_both / expected``, so
+    pairs of two common words do not lead for that reason alone.  Repeated lines
+    change nothing; lines without a comma and pairs that never meet are left out.
+    """
+    pairs = pair_table(_list_lines(lines, list_name)).where("wordB IS NOT NULL").withColumn("n_lines", F.lit(1))
+    texts = gov.select("patent_id", *text_key(*TEXT_FIELDS), *TEXT_FIELDS)
+    hits = saved(_by_agency(org)(word_hits(texts, TEXT_KEY, pair_words(pairs), TEXT_FIELDS)))
+    of_word = hits.groupBy("word").agg(F.sum(F.col("n_rows") * F.col("weight")).alias("rows"))
+    met = _by_agency(org)(meetings_both(hits, pairs, TEXT_KEY))
+    both = count_meetings(met, ["wordA", "wordB"]).withColumnRenamed("count", "rows_both")
+    total = gov_interest_rows(gov.select("patent_id"), org).agg(F.sum("weight").alias("rows")).scalar()
+    expected = F.col("rows_a") * F.col("rows_b") / total
+    return (
+        both.join(of_word.toDF("wordA", "rows_a"), "wordA")
+        .join(of_word.toDF("wordB", "rows_b"), "wordB")
+        .select("wordA", "wordB", "rows_a", "rows_b", "rows_both", expected.alias("expected"))
+        .withColumn("lift", F.col("rows_both") / F.col("expected"))
+        .orderBy(F.desc("lift"), "wordA", "wordB")
+    )
 
 
 # --------------------------------------------------------- weighted search
@@ -415,7 +439,7 @@ def detail_pair_counts_by_year(
         return keys.join(years, "patent_id").select(*keys.columns, "year", F.col("n_p").alias("weight"))
 
     counts = keyword_pair_counts(
-        detail.select("patent_id", "description_text"), ["description_text"], pairs, weigh, "either", extra_cols=["year"]
+        detail.select("patent_id", "description_text"), ["description_text"], pairs, weigh, "either", by=["year"]
     )
     return counts.select("year", "wordA", "wordB", "count").orderBy(
         F.asc_nulls_first("year"), F.desc("count"), F.asc_nulls_first("wordA"), F.asc_nulls_first("wordB")

@@ -514,3 +514,21 @@ def claims_by_year(spark, data_dir):
 
     (p,) = _t(spark, data_dir, "patent")
     return stats(p)
+
+
+def cpc_group_first_year(spark, data_dir):
+    """When each CPC group was first granted, and its joined rows in every year since."""
+    p, c = _t(spark, data_dir, "patent", "cpc")
+    return cls.cpc_group_first_year(p, c)
+
+
+def competitor_field_share_by_year(spark, data_dir, names=COMPETITORS, group: str = FIELD_GROUP):
+    """Named competitors' shares of one CPC group per grant year."""
+    a, c, p = _t(spark, data_dir, "assignee", "cpc", "patent")
+    return pf.competitor_field_share_by_year(a, c, p, names, group)
+
+
+def keyword_pair_lift(spark, data_dir, list_name: str = PAIR_LIST):
+    """Keyword pairs that meet more often than chance, strongest first."""
+    g, o, k = _t(spark, data_dir, "gov_interest", "gov_interest_org", "keyword_lines")
+    return tx.keyword_pair_lift(g, o, k, list_name)

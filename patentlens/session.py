@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "patentlens", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -47,6 +47,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder all executors share.
+
+    Later steps read it from there, also after executors are lost.  Spark
+    removes the files when the DataFrame is no longer used and
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def free_folder(spark: SparkSession, folder: str) -> str:
+    """``folder``, or the first of ``folder/run-2``, ``folder/run-3``... without files.
+
+    Lets a job run again into one folder without deleting earlier results.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = jvm_path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, run = folder, 1
+    while fs.exists(jvm_path(found)) and len(fs.listStatus(jvm_path(found))):
+        run += 1
+        found = f"{folder}/run-{run}"
+    return found
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, uniquely named folder path under the checkpoint root.
 

@@ -5,8 +5,8 @@ and quotes escaped by doubling.  Every column is read as a string unless a
 schema is given, so ids and codes keep their leading zeros.
 
 Writing uses the same quoting as reading and keeps leading and trailing
-spaces, so a written folder reads back identical (an empty string may come
-back as NULL).  Writers never delete existing data unless the caller asks
+spaces, so a written folder reads back identical: a quoted empty cell is an
+empty string, an empty cell without quotes is NULL.  Writers never delete existing data unless the caller asks
 for ``mode="overwrite"``.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 import csv as _csv
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,9 @@ from patentlens.sources.tables import require_columns
 
 # Options that read a CSV export: header, multi-line quoted cells, "" escapes.
 # Rows are parsed permissively: a missing field reads as NULL, an extra one is dropped.
-READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"'}
+# ``nullValue`` is a character that no export holds: with Spark's own choice, the
+# empty string, quoted empty cells would read as NULL too.
+READ_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"', "nullValue": "\u0001"}
 
 # Options that write CSV which the reader above gives back unchanged.
 WRITE_OPTIONS = {
@@ -39,7 +41,7 @@ def read_csv_export(
     spark: SparkSession,
     path: str,
     required: Iterable[str] = (),
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     enforce_header: bool = True,
 ) -> DataFrame:
     """Read a CSV export (a file or a folder of files with one layout).
@@ -57,6 +59,14 @@ def read_csv_export(
     return require_columns(df, required, path)
 
 
+def file_name() -> Column:
+    """The name of the file a row was read from, as it stands in its folder.
+
+    Spark reports names percent-encoded, with plus signs as they are.
+    """
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def _sql_string(value: str) -> str:
     """A Spark SQL string literal holding ``value`` exactly."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -91,8 +101,7 @@ def read_folder_by_header(spark: SparkSession, folder: str, column: str = "paten
     Files in such a folder often come from different exports whose columns
     are ordered differently.  Files are grouped by header line and each group
     is read in one scan, so every row is parsed by its own file's header;
-    only ``column`` is kept, next to ``list_name`` (the file's base name
-    without extension).  A file whose header lacks ``column`` makes the read
+    only ``column`` is kept, next to ``list_name``, the file's whole name.  A file whose header lacks ``column`` makes the read
     fail rather than take another column by position.
 
     Only the header line of each file passes through the Spark driver; the
@@ -116,8 +125,7 @@ def read_folder_by_header(spark: SparkSession, folder: str, column: str = "paten
     parts = []
     for group_files in groups.values():
         df = spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").csv(group_files)
-        name = F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "")
-        parts.append(df.select(F.col(column), name.alias("list_name")))
+        parts.append(df.select(F.col(column), file_name().alias("list_name")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentlens.sources.csv import file_name
+
 
 def clean_line(value: Column | str) -> Column:
     """Line with one leading U+FEFF and one trailing CR removed."""
@@ -48,7 +50,7 @@ def read_keyword_files(spark: SparkSession, path: str) -> DataFrame:
     partitioned by name.
     """
     raw = spark.read.text(path, wholetext=True)
-    base = F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "")
+    base = F.regexp_replace(file_name(), r"\.[^.]*$", "")
     name = F.col("list_name").cast("string") if "list_name" in raw.columns else base
     files = raw.select(name.alias("list_name"), F.regexp_replace("value", r"\n\z", "").alias("text"))
     return files.select(

@@ -12,6 +12,9 @@ A batch replayed after a failure appends the very same values again, so the
 table is idempotent without ever deleting data.  Alerts use Spark's file
 sink, whose commit log makes every alert appear exactly once.
 
+The fixed table a stream is joined with is reduced to one row per patent and
+saved before the stream starts, so no micro-batch computes it again.
+
 The counts are keyed by class code, token or CPC group and have no event
 time, so state holds one row per key for the life of the query.  For large
 key spaces (a token vocabulary) use the RocksDB state store
@@ -29,9 +32,10 @@ from pyspark.sql.types import StructType
 
 from patentlens.functions.dates import grant_year
 from patentlens.functions.text import space_tokens, word_in_text
-from patentlens.operators.joins import row_counts
+from patentlens.operators.joins import by_patent, row_counts
 from patentlens.operators.ranking import top_k_per_group
 from patentlens.plans.portfolio import _org_contains
+from patentlens.session import saved
 
 
 def read_landing(
@@ -64,6 +68,10 @@ def start_updates(
     can skip batches already folded into a snapshot (:func:`snapshot_counts`).
     """
 
+    # A file without rows, so that the table can be read when no record has counted yet.
+    empty = counts.sparkSession.createDataFrame([], counts.schema)
+    empty.coalesce(1).write.mode("ignore").parquet(f"{table_path}/batch_id=-1")
+
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
             "batch_id"
@@ -124,7 +132,7 @@ def class_counts_stream(records: DataFrame, org: DataFrame) -> DataFrame:
     The agency table is static; each record counts once per agency row of
     its patent (the agency multiplicity is joined, not the agency rows).
     """
-    weights = row_counts(org.select("patent_id"), ["patent_id"], "weight")
+    weights = saved(row_counts(org.select("patent_id"), ["patent_id"], "weight"))
     return (
         records.select("patent_id", "rpc_num")
         .join(weights, "patent_id")
@@ -144,7 +152,7 @@ def word_counts_stream(records: DataFrame, text: str = "description_text") -> Da
 
 def assignee_cpc_counts_stream(records: DataFrame, assignee: DataFrame, name: str) -> DataFrame:
     """Running joined rows per CPC group of streamed classification rows, for one company."""
-    n_a = row_counts(assignee.where(_org_contains(name)).select("patent_id"), ["patent_id"], "n_a")
+    n_a = saved(row_counts(assignee.where(_org_contains(name)).select("patent_id"), ["patent_id"], "n_a"))
     return (
         records.select("patent_id", "cpc_group")
         .join(n_a, "patent_id")
@@ -159,8 +167,8 @@ def year_cpc_counts_stream(records: DataFrame, patent: DataFrame, lo: int, hi: i
     Full per-group counts live in the state; the top groups per year are
     derived from them by :func:`year_top_cpc_from_counts`.
     """
-    years = patent.distinct().select("patent_id", grant_year("patent_date").alias("year"))
-    n_p = row_counts(years.where(F.col("year").between(lo, hi)), ["patent_id", "year"], "n_p")
+    years = by_patent(patent).distinct().select("patent_id", grant_year("patent_date").alias("year"))
+    n_p = saved(row_counts(years.where(F.col("year").between(lo, hi)), ["patent_id", "year"], "n_p", dealt=True))
     return (
         records.select("patent_id", "cpc_group")
         .join(n_p, "patent_id")

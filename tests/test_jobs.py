@@ -91,6 +91,24 @@ def test_class_count_job_csv_reads_back(spark, t, exports, scratch):
     assert same(got, gi.class_counts(t["gov"], t["org"]))
 
 
+def test_regular_jobs_run_again_into_one_folder(spark, t, exports, scratch):
+    for _ in range(3):
+        got = jobs.rpc_class_count_job(spark, exports["gov"], exports["org"], scratch)
+        assert same(got, gi.class_counts(t["gov"], t["org"]))
+    assert sorted(os.listdir(scratch)) == ["class_counts", "run-2", "run-3"]
+    for _ in range(2):
+        assert same(jobs.csv_roundtrip_job(spark, t["gov"], os.path.join(scratch, "csv")), t["gov"])
+
+
+def test_table_to_json_command_line_types_numbers(spark, scratch, capsys):
+    with open(os.path.join(scratch, "a.csv"), "w") as f:
+        f.write('patent_id,num_claims,title\n1,12,""\n2,,x\n')
+    jobs.main(["table-to-json", os.path.join(scratch, "a.csv"), os.path.join(scratch, "out"),
+               "--schema", "patent_id string, num_claims int, title string"])
+    values = [json.loads(r.value) for r in spark.read.text(os.path.join(scratch, "out", "records")).collect()]
+    assert values == [{"patent_id": "1", "num_claims": 12, "title": ""}, {"patent_id": "2", "title": "x"}]
+
+
 def test_text_mining_job_writes_every_result(spark, t, exports, scratch):
     words = jobs.gov_interest_text_mining_job(spark, exports["gov"], exports["org"], exports["keywords"], scratch,
                                               code="R01A02", pair_list="L")

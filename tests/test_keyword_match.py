@@ -1,6 +1,8 @@
 """Keyword matching: both matching paths agree with each other and with LIKE."""
 
 import re
+import tempfile
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from patentlens.functions.text import like_pattern
 from patentlens.operators.keyword_match import keyword_table, like_regex, word_hits
+from patentlens.plans.text import pair_counts_all, pair_counts_all_lists, pair_counts_any
 
 ALPHABET = st.sampled_from(list("ab_%\\ \né"))
 
@@ -41,19 +44,36 @@ def test_automaton_and_scan_paths_agree(spark, literal):
     rows = spark.createDataFrame(TEXTS, "patent_id string, abstract string, description string")
     words = spark.createDataFrame([(w,) for w in WORDS], "word string")
     cols = ["abstract", "description"]
-    by_automaton = {tuple(r) for r in word_hits(rows, ["patent_id"], words, cols, literal, automaton_min_words=0).collect()}
-    by_scan = {tuple(r) for r in word_hits(rows, ["patent_id"], words, cols, literal, automaton_min_words=10**9).collect()}
+    by_automaton = {tuple(r) for r in word_hits(rows, ["patent_id"], words, cols, literal, many_words=True).collect()}
+    by_scan = {tuple(r) for r in word_hits(rows, ["patent_id"], words, cols, literal).collect()}
     assert by_automaton == by_scan
-    expected = set()
+    expected = Counter()
     for pid, *fields in TEXTS:
+        texts = [f for f in fields if f is not None]
         for w in WORDS:
-            for f in fields:
-                if f is None:
-                    continue
-                hit = (w in f) if literal else re.search(like_regex(w), f, re.DOTALL) is not None
-                if hit:
-                    expected.add((pid, w))
-    assert by_scan == expected
+            if any(w in f if literal else re.search(like_regex(w), f, re.DOTALL) for f in texts):
+                expected[pid, w] += 1
+    assert by_scan == {(pid, w, n) for (pid, w), n in expected.items()}
+
+
+@pytest.mark.parametrize("size", [2, 400])
+def test_a_report_matches_short_and_long_lists_alike(spark, size):
+    gov = spark.createDataFrame([("P1", "R1", "w1 and w2", None)], "patent_id string, rpc_num string, abstract string, description string")
+    org = spark.createDataFrame([("P1",)], "patent_id string")
+    lines = spark.createDataFrame([("L", i, f"w{i},w{i + 1}") for i in range(size)], "list_name string, line_no int, value string")
+    one, all_lists = pair_counts_all(gov, org, lines, "L"), pair_counts_all_lists(gov, org, lines)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (one, all_lists)]
+    assert ["MapInPandas" in p for p in plans] == [False, True]
+    assert [(r.wordA, r.wordB, r["count"]) for r in one.where("wordA = 'w1'").collect()] == [("w1", "w2", 1)]
+
+
+def test_pair_counts_read_the_text_once(spark):
+    detail = spark.createDataFrame([("P1", "a b")], "patent_id string, description_text string")
+    lines = spark.createDataFrame([("L", 1, "a,b")], "list_name string, line_no int, value string")
+    path = tempfile.mkdtemp(prefix="patentlens-test-") + "/detail"
+    detail.write.parquet(path)
+    plan = pair_counts_any(spark.read.parquet(path), lines, "L")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("description_text#") and plan.count("Relation [patent_id") == 1
 
 
 def test_keyword_table_anchor(spark):

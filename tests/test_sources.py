@@ -48,9 +48,9 @@ def test_csv_folder_with_disagreeing_headers_fails(spark, scratch):
 
 def test_folder_by_header_reads_each_file_by_its_own_header(spark, scratch):
     write(os.path.join(scratch, "first.csv"), "patent_id,x\n1,a\n 2,b\n1,a\n")
-    write(os.path.join(scratch, "second.csv"), "y,patent_id\nb,3\n")
+    write(os.path.join(scratch, "second list+1.csv"), "y,patent_id\nb,3\n")
     got = sorted((r.patent_id, r.list_name) for r in read_folder_by_header(spark, scratch).collect())
-    assert got == [(" 2", "first"), ("1", "first"), ("1", "first"), ("3", "second")]
+    assert got == [(" 2", "first.csv"), ("1", "first.csv"), ("1", "first.csv"), ("3", "second list+1.csv")]
 
 
 def test_folder_by_header_refuses_file_without_column(spark, scratch):
@@ -63,7 +63,7 @@ def test_folder_by_header_refuses_file_without_column(spark, scratch):
 def test_csv_roundtrip_keeps_values(spark, scratch):
     # Values with quotes, separators, line breaks, edge spaces and non-ASCII text.
     values = [("1", 'say "hi", ok'), ("2", "line\nbreak\r\nmore"), ("3", "  spaced  "), ("4", "\t tab"),
-              ("5", "caf\u00e9 \u6f22\u5b57 \u200b"), ("6", None), ("7", "#hash"), ("8", ",")]
+              ("0", ""), ("5", "caf\u00e9 \u6f22\u5b57 \u200b"), ("6", None), ("7", "#hash"), ("8", ",")]
     df = spark.createDataFrame(values, "id string, t string")
     back = csv_roundtrip(spark, df, os.path.join(scratch, "out"))
     assert sorted(back.collect()) == sorted(df.collect())
