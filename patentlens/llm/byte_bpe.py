@@ -27,11 +27,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentlens.llm.common import slices, text_bytes
+from patentlens.llm.common import WordMemory, slices, text_bytes
 
 # Contractions, words, numbers and symbols with one leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 1_000_000
 # A space next to other white space: only then can a pre-token cross " ".
 SPACE_RUN = re.compile(r"\s | \s|^ | $")
 
@@ -86,8 +85,7 @@ class Encoder:
             self.tokens[rank] = token
         self.queue = RankQueue(size)
         self.split = regex.compile(pattern).findall
-        self.words: dict[str, bytes] = {}
-        self.older_words: dict[str, bytes] = {}
+        self.words = WordMemory(self._encode_words)
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one pre-token."""
@@ -126,25 +124,15 @@ class Encoder:
             i = after[i]
         return out
 
-    def _ids(self, text: str) -> bytes:
-        pieces = self.split(text)
-        if len(pieces) > 1:
-            return b"".join([self.known(piece) for piece in pieces])
-        return array("i", self.merge(text.encode())).tobytes()
-
-    def known(self, text: str) -> bytes:
-        """The ids of a word, remembered unless it is long.
-
-        When half the room is used up, words not seen since are forgotten.
-        """
-        ids = self.words.get(text)
-        if ids is None:
-            ids = self.older_words.get(text) or self._ids(text)
-            if len(text) < 64:
-                self.words[text] = ids
-                if len(self.words) >= REMEMBERED_WORDS // 2:
-                    self.words, self.older_words = {}, self.words
-        return ids
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        out = []
+        for word in words:
+            pieces = self.split(word)
+            if len(pieces) > 1:
+                out.append(b"".join(self.words.values(pieces)))
+            else:
+                out.append(array("i", self.merge(word.encode())).tobytes())
+        return out
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as native 32-bit integers."""
@@ -155,10 +143,7 @@ class Encoder:
         else:  # every pre-token lies within one word and the space before it
             first, *rest = text.split(" ")
             words = [first, *(" " + w for w in rest)]
-        found = list(map(self.words.get, words))
-        if None in found:
-            found = [self.known(w) if ids is None else ids for w, ids in zip(words, found)]
-        return b"".join(found)
+        return b"".join(self.words.values(words))
 
 
 @lru_cache(maxsize=2)

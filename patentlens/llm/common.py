@@ -95,10 +95,18 @@ class WordMemory:
         found = list(map(self.recent.get, words))
         if None not in found:
             return found
-        missing = {w: self.older.get(w) for w, value in zip(words, found) if value is None}
+        places, at = [], -1
+        for _ in range(found.count(None)):
+            at = found.index(None, at + 1)
+            places.append(at)
+        missing = {words[i]: None for i in places}
+        if self.older:
+            missing = {w: self.older.get(w) for w in missing}
         new = [w for w, value in missing.items() if value is None]
         missing.update(zip(new, self.compute(new)))
         if len(self.recent) + len(missing) > self.half:
             self.recent, self.older = {}, self.recent
         self.recent.update(missing)
-        return [missing[w] if value is None else value for w, value in zip(words, found)]
+        for i in places:
+            found[i] = missing[words[i]]
+        return found

@@ -44,11 +44,11 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 def shingles(word_list: Column, size: int) -> Column:
     """The hash of every ``size`` words in order; empty if there are fewer words."""
 
-    def hashed(w: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - size + 1, F.lit(1)))
-        return F.when(F.size(w) >= size, F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, size))))
+    def hashed(h: Column) -> Column:
+        starts = F.slice(h, 1, F.greatest(F.size(h) - size + 1, F.lit(0)))
+        return F.transform(starts, lambda first, i: F.xxhash64(first, *[F.get(h, i + k) for k in range(1, size)]))
 
-    return F.coalesce(bound(word_list, hashed), F.array().cast("array<bigint>"))
+    return bound(F.transform(word_list, lambda w: F.xxhash64(w)), hashed)
 
 
 def fingerprint(hashes: Column) -> Column:

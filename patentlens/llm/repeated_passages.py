@@ -13,18 +13,21 @@ sorting all suffixes, which is done in blocks, one bucket of suffixes at a time:
 
 Only ties matter, not the order between different strings, so buckets are sorted
 by 64-bit fingerprints of the bytes.  Suffixes travel between tasks as packed
-arrays of fingerprint, document and position, never with their text.  Each task
-settles the repeats among its own documents before it sends what is left, so a
-passage that a third of all documents share costs one entry per task.
+arrays of fingerprint, document and position, never with their text.  Documents
+equal to an earlier one are settled beforehand.  Each task settles the repeats
+among its own documents before it sends what is left, so a passage that a third
+of all documents share costs one entry per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentlens.llm.common import full_text, saved, shuffle_partitions, slices, text_bytes, whole_groups
@@ -32,6 +35,9 @@ from patentlens.llm.common import full_text, saved, shuffle_partitions, slices,
 LENGTH = 100
 # Every distance modulo 57 is the difference of two of these places.
 COVER, PERIOD = (0, 1, 3, 13, 32, 36, 43, 52), 57
+# Bytes of each fingerprint that are sent to find candidates, and to find repeats.
+# A chance match among candidates only costs time.
+CANDIDATE_KEY, EXACT_KEY = 5, 8
 # Bytes of text whose suffixes are sent at a time, and hashed at a time.
 SENT_BYTES = 1 << 23
 HASHED_BYTES = 1 << 20
@@ -83,25 +89,36 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.stack((starts[new], reach[last]), axis=1).astype("<u4")
 
 
-def _dealt(entries: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """Entries by bucket, packed column after column."""
-    order = np.argsort(buckets, kind="stable")
+def _columns(entries: np.ndarray, key_bytes: int) -> bytes:
+    """Entries packed byte column by byte column, which compress well in order of place."""
+    parts = []
+    for name, width in (("key", key_bytes), ("doc", 8), ("at", 4)):
+        column = np.ascontiguousarray(entries[name])
+        parts.append(column.view(np.uint8).reshape(len(entries), -1)[:, :width].T.tobytes())
+    return b"".join(parts)
+
+
+def _dealt(entries: np.ndarray, buckets: np.ndarray, key_bytes: int) -> pa.RecordBatch:
+    """Entries by bucket, packed."""
+    order = np.lexsort((entries["at"], entries["doc"], buckets))
     entries, buckets = entries[order], buckets[order]
     cuts = np.flatnonzero(np.concatenate(([True], buckets[1:] != buckets[:-1])))
-    parts = [b"".join(e[name].tobytes() for name in ENTRY.names) for e in np.split(entries, cuts[1:])]
+    parts = [_columns(e, key_bytes) for e in np.split(entries, cuts[1:])]
     return pa.record_batch([pa.array(buckets[cuts].astype(np.int32)), pa.array(parts, pa.binary())], ["bucket", "entries"])
 
 
-def _unpacked(table: pa.Table) -> np.ndarray:
-    parts = []
-    for data in table.column("entries").to_pylist():
-        n = len(data) // ENTRY.itemsize
-        part = np.empty(n, ENTRY)
-        part["key"] = np.frombuffer(data, "<u8", n)
-        part["doc"] = np.frombuffer(data, "<i8", n, 8 * n)
-        part["at"] = np.frombuffer(data, "<u4", n, 16 * n)
-        parts.append(part)
-    return np.concatenate(parts)
+def _unpacked(parts: list[bytes], key_bytes: int) -> np.ndarray:
+    out = []
+    for data in parts:
+        columns = np.frombuffer(data, np.uint8).reshape(key_bytes + 12, -1).T
+        part, at = np.zeros(len(columns), ENTRY), 0
+        for name, width in (("key", key_bytes), ("doc", 8), ("at", 4)):
+            whole = np.zeros((len(columns), part[name].itemsize), np.uint8)
+            whole[:, :width] = columns[:, at : at + width]
+            part[name] = whole.view(part[name].dtype).ravel()
+            at += width
+        out.append(part)
+    return np.concatenate(out)
 
 
 def _ties(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +127,7 @@ def _ties(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries, np.concatenate(([False], entries["key"][1:] == entries["key"][:-1]))
 
 
-def _sent(docs: DataFrame, suffixes: Callable[[bytes, object], tuple[np.ndarray, np.ndarray]], buckets: int, documents: int) -> DataFrame:
+def _sent(docs: DataFrame, suffixes: Callable[[bytes, object], tuple[np.ndarray, np.ndarray]], buckets: int, key_bytes: int) -> DataFrame:
     """Each document's chosen suffixes, dealt into buckets by key.
 
     ``docs`` has ``doc_id, text, spans``.  Of equal suffixes in one task the
@@ -130,10 +147,10 @@ def _sent(docs: DataFrame, suffixes: Callable[[bytes, object], tuple[np.ndarray,
             entries["key"] &= ~np.uint64(1)
             entries["key"][:-1][later[1:] & ~later[:-1]] |= np.uint64(1)
             first, rest = entries[~later], entries[later]
-            yield _dealt(first, (first["key"] >> np.uint64(1)) % np.uint64(buckets))
+            yield _dealt(first, (first["key"] >> np.uint64(40)) % np.uint64(buckets), key_bytes)
             if len(rest):
                 rest["key"] = 1
-                yield _dealt(rest, buckets + rest["doc"] % documents)
+                yield _dealt(rest, buckets + rest["doc"] % buckets, key_bytes)
 
         for batch in slices(batches, 64):
             for doc_id, text, spans in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), batch.column(2).to_pylist()):
@@ -160,36 +177,39 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _repeated(
-    docs: DataFrame, suffixes: Callable[[bytes, object], tuple[np.ndarray, np.ndarray]], before: int, after: int, with_first: bool
+    docs: DataFrame,
+    suffixes: Callable[[bytes, object], tuple[np.ndarray, np.ndarray]],
+    before: int,
+    after: int,
+    with_first: bool,
+    key_bytes: int,
+    buckets: int,
 ) -> DataFrame:
     """``doc_id, spans``: the bytes from ``before`` before to ``after`` after each repeated suffix.
 
     ``with_first`` also takes the earliest of equal suffixes.
     """
-    spark = docs.sparkSession
-    buckets = max(shuffle_partitions(spark), 4 * docs.rdd.getNumPartitions())
-    sent = saved(_sent(docs, suffixes, buckets, buckets))
-
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_bucket(batches):
-            entries = _unpacked(table)
-            known = (entries["key"] & np.uint64(1)).astype(bool)
-            order = np.lexsort((entries["at"], entries["doc"], entries["key"] >> np.uint64(1), table_bucket(table)))
-            entries, known, own = entries[order], known[order], table_bucket(table)[order]
-            same = np.concatenate(([False], (entries["key"][1:] >> np.uint64(1) == entries["key"][:-1] >> np.uint64(1)) & (own[1:] == own[:-1])))
-            wanted = same | (np.append(same[1:], False) | known if with_first else False)
-            found = entries[wanted]
-            if len(found):
-                found["key"] = 1
-                yield _dealt(found, buckets + found["doc"] % buckets)
-
-    def table_bucket(table: pa.Table) -> np.ndarray:
-        sizes = np.array([len(e) for e in table.column("entries").to_pylist()]) // ENTRY.itemsize
-        return np.repeat(table.column("bucket").to_numpy(), sizes)
+            for bucket, parts in groupby(zip(table.column("bucket").to_pylist(), table.column("entries").to_pylist()), itemgetter(0)):
+                packed = [data for _, data in parts]
+                if bucket >= buckets:
+                    yield pa.record_batch([pa.array([bucket] * len(packed), pa.int32()), pa.array(packed, pa.binary())], ["bucket", "entries"])
+                    continue
+                entries = _unpacked(packed, key_bytes)
+                known = (entries["key"] & np.uint64(1)).astype(bool)
+                entries["key"] &= ~np.uint64(1)
+                order = np.lexsort((entries["at"], entries["doc"], entries["key"]))
+                entries, known = entries[order], known[order]
+                same = np.concatenate(([False], entries["key"][1:] == entries["key"][:-1]))
+                found = entries[same | np.append(same[1:], False) | known] if with_first else entries[same]
+                if len(found):
+                    found["key"] = 1
+                    yield _dealt(found, buckets + found["doc"] % buckets, key_bytes)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_bucket(batches):
-            found = _unpacked(table)
+            found = _unpacked(table.column("entries").to_pylist(), key_bytes)
             found = found[np.lexsort((found["at"], found["doc"]))]
             cuts = np.flatnonzero(np.concatenate(([True], found["doc"][1:] != found["doc"][:-1])))
             spans = []
@@ -197,14 +217,31 @@ def _repeated(
                 spans.append(merged(np.maximum(part - before, 0), part + after).tobytes())
             yield pa.record_batch([pa.array(found["doc"][cuts]), pa.array(spans, pa.binary())], ["doc_id", "spans"])
 
-    settled = sent.where(F.col("bucket") >= buckets)
-    sorted_ties = _buckets_of(sent.where(F.col("bucket") < buckets)).mapInArrow(sort, "bucket int, entries binary")
-    return saved(_buckets_of(settled.unionByName(sorted_ties)).mapInArrow(gather, "doc_id long, spans binary"))
+    ties = _buckets_of(_sent(docs, suffixes, buckets, key_bytes)).mapInArrow(sort, "bucket int, entries binary")
+    return saved(_buckets_of(ties).mapInArrow(gather, "doc_id long, spans binary"))
+
+
+def _small(df: DataFrame, size: Column) -> DataFrame:
+    """``df`` with a broadcast hint if ``size`` bytes a row make it small enough for every executor."""
+    return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES else df
+
+
+def _copies(docs: DataFrame, length: int) -> DataFrame:
+    """``doc_id, spans``: documents equal to an earlier one, and all their bytes as a span.
+
+    Texts shorter than ``length`` have no string to remove and are left out.
+    """
+    long = docs.where(F.octet_length("text") >= length)
+    digests = saved(long.select("doc_id", F.octet_length("text").alias("size"), F.sha2("text", 256).alias("digest")))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
 
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            spans = [np.array([0, n], "<u4").tobytes() for n in b.column(1).to_pylist()]
+            yield pa.record_batch([b.column(0), pa.array(spans, pa.binary())], ["doc_id", "spans"])
 
-def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    size = spans.agg(F.sum(F.octet_length("spans") + 24)).first()[0] or 0
-    return docs.join(F.broadcast(spans) if size <= MAX_BROADCAST_BYTES else spans, "doc_id", how)
+    later = digests.join(first, "digest").where("doc_id > first").select("doc_id", "size")
+    return saved(later.mapInArrow(whole, "doc_id long, spans binary"))
 
 
 def repeated_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", length: int = LENGTH) -> DataFrame:
@@ -234,9 +271,13 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
             places.append(np.arange(start, start + len(found)))
         return np.concatenate(keys), np.concatenate(places)
 
-    possible = _repeated(docs.withColumn("spans", F.lit(None).cast("binary")), covered, PERIOD - 1, 1, True)
-    removed = _repeated(_with_spans(docs, possible, "inner"), candidates, 0, length, False)
-    return _with_spans(docs, removed, "left")
+    size = F.octet_length("spans") + 24
+    buckets = max(shuffle_partitions(docs.sparkSession), 4 * docs.rdd.getNumPartitions())
+    copies = _copies(docs, length)
+    others = docs.join(_small(copies.select("doc_id"), F.lit(16)), "doc_id", "left_anti").withColumn("spans", F.lit(None).cast("binary"))
+    possible = _repeated(others, covered, PERIOD - 1, 1, True, CANDIDATE_KEY, buckets)
+    removed = _repeated(docs.join(_small(possible, size), "doc_id"), candidates, 0, length, False, EXACT_KEY, buckets)
+    return docs.join(_small(removed.unionByName(copies), size), "doc_id", "left")
 
 
 def kept_bytes(text: bytes, spans: bytes | None) -> bytes:

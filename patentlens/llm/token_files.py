@@ -22,7 +22,6 @@ import re
 import struct
 from array import array
 from collections.abc import Iterable, Iterator
-from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,8 @@ BLOCK = 8192
 COVERED = 0.98
 MAGIC = b"PFORIDS1"
 END_ID = 2
-PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,]?)")
+# Latin letters with and without marks.
+LATIN = range(0x41, 0x180)
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -136,30 +136,44 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.words = WordMemory(self._encode_words)
-        self.plain = PLAIN_WORD.fullmatch if self._keeps_plain_words() else lambda word: None
+        self.letters = self._letters()
+        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([.,]?)").fullmatch if self.letters else lambda word: None
+        self.ends = {end: self._merge(end) for end in ("", ".", ",")}
 
-    def _keeps_plain_words(self) -> bool:
-        """Whether ASCII letters are only lower-cased, and parted from a full stop or comma."""
+    def _letters(self) -> dict[int, str]:
+        """What the tokenizer makes of each Latin letter before it merges.
+
+        Empty unless it treats words of these letters, and a full stop or comma
+        after them, as nothing but their characters in a row.
+        """
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        if normalizer is None or splitter is None or normalizer.normalize_str(ascii_letters) != ascii_letters.lower():
-            return False
-        word = ascii_letters.lower()
-        return all([piece for piece, _ in splitter.pre_tokenize_str(word + end)] == [word, end] for end in ".,")
+        if normalizer is None or splitter is None:
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        found = {i: pieces(chr(i)) for i in LATIN if chr(i).isalpha()}
+        letters = {i: made[0] for i, made in found.items() if len(made) == 1}
+        word = "".join(map(chr, letters))
+        return letters if all(pieces(word + end) == ["".join(letters.values()), end] for end in ".,") else {}
+
+    def _merge(self, piece: str) -> bytes:
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(piece)]).tobytes()
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Plain words go straight to the merges; the others need the whole tokenizer."""
+        """Words of Latin letters go straight to the merges; the others need the whole tokenizer."""
         out: list[bytes | None] = []
-        merges, others = self.tokenizer.model.tokenize, []
+        others: list[str] = []
         for word in words:
-            plain = self.plain(word)
+            text = word.decode("utf-8", "replace")
+            plain = self.plain(text)
             if plain is None:
-                others.append(word.decode("utf-8", "replace"))
+                others.append(text)
                 out.append(None)
-                continue
-            letters, end = plain.groups()
-            ids = array("I", [t.id for t in merges(letters.lower().decode())])
-            out.append(ids.tobytes() + self.words.values([end])[0] if end else ids.tobytes())
-        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+            else:
+                out.append(self._merge(plain[1].translate(self.letters)) + self.ends[plain[2]])
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False) if others else ())
         return [array("I", next(encoded).ids).tobytes() if ids is None else ids for ids in out]
 
     def encode(self, text: bytes) -> np.ndarray:

@@ -51,9 +51,10 @@ def payload_digest(sha1: bytes) -> str:
 
 def train_dictionary(pages: DataFrame, html_col: str = "html", id_col: str = "page_id") -> bytes:
     """A compression dictionary from a bounded sample; empty if there is no text."""
-    text = full_text(html_col)
-    sample = pages.where(F.length(text).between(1, DICTIONARY_PAGE_CHARS)).select(F.xxhash64(id_col, html_col).alias("o"), text.alias("t"))
-    samples = [row.t.encode() for row in sample.orderBy("o").limit(DICTIONARY_PAGES).collect()]
+    order = F.xxhash64(id_col, html_col)
+    short = pages.where(F.length(full_text(html_col)).between(1, DICTIONARY_PAGE_CHARS))
+    chosen = short.select(order.alias("o")).orderBy("o").limit(DICTIONARY_PAGES).agg(F.max("o")).first()[0]
+    samples = [row[0].encode() for row in short.where(order <= chosen).select(html_col).limit(2 * DICTIONARY_PAGES).collect()] if chosen is not None else []
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too little text to learn from: use it as it is
