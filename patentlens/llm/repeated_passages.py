@@ -38,8 +38,8 @@ COVER, PERIOD = (0, 1, 3, 13, 32, 36, 43, 52), 57
 # Bytes of each fingerprint that are sent to find candidates, and to find repeats.
 # A chance match among candidates only costs time.
 CANDIDATE_KEY, EXACT_KEY = 5, 8
-# Bytes of text whose suffixes are sent at a time, and hashed at a time.
-SENT_BYTES = 1 << 23
+# Suffixes sent at a time, and bytes of text hashed at a time.
+SENT_SUFFIXES = 1 << 21
 HASHED_BYTES = 1 << 20
 # Spans of this size in total are broadcast at most; larger ones are joined by a shuffle.
 MAX_BROADCAST_BYTES = 32 << 20
@@ -99,8 +99,8 @@ def _columns(entries: np.ndarray, key_bytes: int) -> bytes:
 
 
 def _dealt(entries: np.ndarray, buckets: np.ndarray, key_bytes: int) -> pa.RecordBatch:
-    """Entries by bucket, packed."""
-    order = np.lexsort((entries["at"], entries["doc"], buckets))
+    """Entries by bucket, packed in the order given."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(int(buckets.max()))), kind="stable")
     entries, buckets = entries[order], buckets[order]
     cuts = np.flatnonzero(np.concatenate(([True], buckets[1:] != buckets[:-1])))
     parts = [_columns(e, key_bytes) for e in np.split(entries, cuts[1:])]
@@ -122,9 +122,17 @@ def _unpacked(parts: list[bytes], key_bytes: int) -> np.ndarray:
 
 
 def _ties(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Entries sorted by key, then place, and whether each equals the one before it."""
-    entries = entries[np.lexsort((entries["at"], entries["doc"], entries["key"]))]
-    return entries, np.concatenate(([False], entries["key"][1:] == entries["key"][:-1]))
+    """Whether each entry shares its key with another, and with one at an earlier place."""
+    keys = np.ascontiguousarray(entries["key"])
+    order = np.argsort(keys)
+    ordered = keys[order]
+    same = ordered[1:] == ordered[:-1]
+    tied = order[np.append(same, False) | np.concatenate(([False], same))]
+    tied = tied[np.lexsort((entries["at"][tied], entries["doc"][tied], keys[tied]))]
+    shared, later = np.zeros((2, len(entries)), bool)
+    shared[tied] = True
+    later[tied[1:][keys[tied[1:]] == keys[tied[:-1]]]] = True
+    return shared, later
 
 
 def _sent(docs: DataFrame, suffixes: Callable[[bytes, object], tuple[np.ndarray, np.ndarray]], buckets: int, key_bytes: int) -> DataFrame:
@@ -141,11 +149,12 @@ def _sent(docs: DataFrame, suffixes: Callable[[bytes, object], tuple[np.ndarray,
         size = 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            entries, later = _ties(np.concatenate(held))
+            entries = np.concatenate(held)
+            held.clear()
             if not len(entries):
                 return
-            entries["key"] &= ~np.uint64(1)
-            entries["key"][:-1][later[1:] & ~later[:-1]] |= np.uint64(1)
+            shared, later = _ties(entries)
+            entries["key"] = entries["key"] & ~np.uint64(1) | shared
             first, rest = entries[~later], entries[later]
             yield _dealt(first, (first["key"] >> np.uint64(40)) % np.uint64(buckets), key_bytes)
             if len(rest):
@@ -158,10 +167,10 @@ def _sent(docs: DataFrame, suffixes: Callable[[bytes, object], tuple[np.ndarray,
                 found = np.empty(len(keys), ENTRY)
                 found["key"], found["doc"], found["at"] = keys, doc_id, at
                 held.append(found)
-                size += len(text)
-                if size >= SENT_BYTES:
+                size += len(found)
+                if size >= SENT_SUFFIXES:
                     yield from flush()
-                    held, size = [], 0
+                    size = 0
         if held:
             yield from flush()
 
@@ -199,10 +208,8 @@ def _repeated(
                 entries = _unpacked(packed, key_bytes)
                 known = (entries["key"] & np.uint64(1)).astype(bool)
                 entries["key"] &= ~np.uint64(1)
-                order = np.lexsort((entries["at"], entries["doc"], entries["key"]))
-                entries, known = entries[order], known[order]
-                same = np.concatenate(([False], entries["key"][1:] == entries["key"][:-1]))
-                found = entries[same | np.append(same[1:], False) | known] if with_first else entries[same]
+                shared, later = _ties(entries)
+                found = entries[shared | known if with_first else later]
                 if len(found):
                     found["key"] = 1
                     yield _dealt(found, buckets + found["doc"] % buckets, key_bytes)
