@@ -41,6 +41,7 @@ CANDIDATE_KEY, EXACT_KEY = 5, 8
 # Suffixes sent at a time, and bytes of text hashed at a time.
 SENT_SUFFIXES = 1 << 21
 HASHED_BYTES = 1 << 20
+BUCKETS_PER_TASK = 4
 # Spans of this size in total are broadcast at most; larger ones are joined by a shuffle.
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -177,8 +178,9 @@ def _sent(docs: DataFrame, suffixes: Callable[[bytes, object], tuple[np.ndarray,
     return docs.select("doc_id", "text", "spans").mapInArrow(send, "bucket int, entries binary")
 
 
-def _buckets_of(data: DataFrame) -> DataFrame:
-    return data.repartition("bucket").sortWithinPartitions("bucket")
+def _buckets_of(data: DataFrame, buckets: int) -> DataFrame:
+    """Each bucket in one task, a few buckets to a task, so that tasks are of even size."""
+    return data.repartition(-(-buckets // BUCKETS_PER_TASK), "bucket").sortWithinPartitions("bucket")
 
 
 def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -224,8 +226,8 @@ def _repeated(
                 spans.append(merged(np.maximum(part - before, 0), part + after).tobytes())
             yield pa.record_batch([pa.array(found["doc"][cuts]), pa.array(spans, pa.binary())], ["doc_id", "spans"])
 
-    ties = _buckets_of(_sent(docs, suffixes, buckets, key_bytes)).mapInArrow(sort, "bucket int, entries binary")
-    return saved(_buckets_of(ties).mapInArrow(gather, "doc_id long, spans binary"))
+    ties = _buckets_of(_sent(docs, suffixes, buckets, key_bytes), buckets).mapInArrow(sort, "bucket int, entries binary")
+    return saved(_buckets_of(ties, buckets).mapInArrow(gather, "doc_id long, spans binary"))
 
 
 def _small(df: DataFrame, size: Column) -> DataFrame:
@@ -279,7 +281,8 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
         return np.concatenate(keys), np.concatenate(places)
 
     size = F.octet_length("spans") + 24
-    buckets = max(shuffle_partitions(docs.sparkSession), 4 * docs.rdd.getNumPartitions())
+    # Four tasks for each split of the scan, since its suffixes take more room than its text.
+    buckets = BUCKETS_PER_TASK * max(shuffle_partitions(docs.sparkSession), 4 * docs.rdd.getNumPartitions())
     copies = _copies(docs, length)
     others = docs.join(_small(copies.select("doc_id"), F.lit(16)), "doc_id", "left_anti").withColumn("spans", F.lit(None).cast("binary"))
     possible = _repeated(others, covered, PERIOD - 1, 1, True, CANDIDATE_KEY, buckets)
