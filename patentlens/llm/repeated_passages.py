@@ -41,7 +41,6 @@ CANDIDATE_KEY, EXACT_KEY = 5, 8
 # Suffixes sent at a time, and bytes of text hashed at a time.
 SENT_SUFFIXES = 1 << 21
 HASHED_BYTES = 1 << 20
-BUCKETS_PER_TASK = 4
 # Spans of this size in total are broadcast at most; larger ones are joined by a shuffle.
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -179,8 +178,8 @@ def _sent(docs: DataFrame, suffixes: Callable[[bytes, object], tuple[np.ndarray,
 
 
 def _buckets_of(data: DataFrame, buckets: int) -> DataFrame:
-    """Each bucket in one task, a few buckets to a task, so that tasks are of even size."""
-    return data.repartition(-(-buckets // BUCKETS_PER_TASK), "bucket").sortWithinPartitions("bucket")
+    """One task for each suffix bucket, or for each bucket of documents."""
+    return data.repartitionById(buckets, F.col("bucket") % buckets).sortWithinPartitions("bucket")
 
 
 def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -281,8 +280,8 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
         return np.concatenate(keys), np.concatenate(places)
 
     size = F.octet_length("spans") + 24
-    # Four tasks for each split of the scan, since its suffixes take more room than its text.
-    buckets = BUCKETS_PER_TASK * max(shuffle_partitions(docs.sparkSession), 4 * docs.rdd.getNumPartitions())
+    # Four buckets for each split of the scan, since its suffixes take more room than its text.
+    buckets = max(shuffle_partitions(docs.sparkSession), 4 * docs.rdd.getNumPartitions())
     copies = _copies(docs, length)
     others = docs.join(_small(copies.select("doc_id"), F.lit(16)), "doc_id", "left_anti").withColumn("spans", F.lit(None).cast("binary"))
     possible = _repeated(others, covered, PERIOD - 1, 1, True, CANDIDATE_KEY, buckets)
