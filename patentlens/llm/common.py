@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from patentlens.session import checkpoint_root
 
@@ -28,6 +29,23 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_row_keys(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> tuple[DataFrame, bool]:
+    """``docs`` with a long ``_row`` that tells all rows apart, and whether it is the id.
+
+    Rows are numbered in order of id, those without one last.  Whole numbers that
+    are unique and never NULL serve as they are; else the rows are saved with
+    their numbers, as these would change when computed again.
+    """
+    key = F.col(id_col)
+    if isinstance(docs.schema[id_col].dataType, IntegralType):
+        if docs.groupBy(key.alias("id")).count().where("id IS NULL OR count > 1").isEmpty():
+            return docs.withColumn("_row", key.cast("long")), True
+    number = F.monotonically_increasing_id()
+    # Text and first number spread rows that share an id over the tasks.
+    ordered = docs.withColumn("_row", number).orderBy(key.asc_nulls_last(), F.xxhash64(text_col), "_row")
+    return saved(ordered.withColumn("_row", number)), False
+
+
 def full_text(column: str = "text") -> Column:
     """The whole text; NULL counts as empty."""
     return F.coalesce(F.col(column), F.lit(""))
