@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentlens.llm.common import full_text, saved, shuffle_partitions, slices, text_bytes, whole_groups
+from patentlens.llm.common import full_text, saved, shuffle_partitions, slices, text_bytes, whole_groups, with_row_keys
 
 LENGTH = 100
 # Every distance modulo 57 is the difference of two of these places.
@@ -260,12 +260,14 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     lies in a string of ``length`` bytes that also starts earlier, in a
     document of smaller id or further to the front of the same one.  Strings are
     judged on the given texts and do not cross documents.  ``text`` is never NULL.
-    Ids must be unique and not NULL.
+    Every row is a document of its own, also if it repeats an id or has none;
+    those without an id come last.
     """
     sample = length - PERIOD + 1
     if not PERIOD <= length <= LENGTH:
         raise ValueError(f"the length must be from {PERIOD} to {LENGTH}")
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), full_text(text_col).alias("text"))
+    rows, _ = with_row_keys(docs, text_col, id_col)
+    docs = rows.select(F.col("_row").alias("doc_id"), F.col(id_col).alias("id"), full_text(text_col).alias("text"))
 
     def covered(text: bytes, _: object) -> tuple[np.ndarray, np.ndarray]:
         at = cover_places(len(text), sample)
@@ -286,7 +288,7 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     others = docs.join(_small(copies.select("doc_id"), F.lit(16)), "doc_id", "left_anti").withColumn("spans", F.lit(None).cast("binary"))
     possible = _repeated(others, covered, PERIOD - 1, 1, True, CANDIDATE_KEY, buckets)
     removed = _repeated(docs.join(_small(possible, size), "doc_id"), candidates, 0, length, False, EXACT_KEY, buckets)
-    return docs.join(_small(removed.unionByName(copies), size), "doc_id", "left")
+    return docs.join(_small(removed.unionByName(copies), size), "doc_id", "left").select(F.col("id").alias("doc_id"), "text", "spans")
 
 
 def kept_bytes(text: bytes, spans: bytes | None) -> bytes:

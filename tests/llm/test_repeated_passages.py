@@ -50,3 +50,10 @@ def test_no_documents_and_lengths(spark):
     assert rp.remove_repeated(documents(spark, [])).count() == 0
     with pytest.raises(ValueError):
         rp.repeated_spans(documents(spark, []), length=20)
+
+
+def test_rows_that_share_an_id_or_have_none_are_told_apart(spark):
+    a, b = prose(1, 40), prose(2, 40)
+    docs = spark.createDataFrame([(1, a), (1, a), (None, b), (None, b), (None, "new " + a)], "doc_id long, text string")
+    kept = sorted((r.doc_id or 9, bytes(r.kept).decode()) for r in rp.remove_repeated(docs).collect())
+    assert kept == sorted([(1, ""), (1, a), (9, ""), (9, b), (9, "new ")])
