@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentlens.llm.common import full_text, saved, shuffle_partitions
+from patentlens.llm.common import full_text, saved, shuffle_partitions, with_row_keys
 
 # One row per live digest; a row without digest holds the bucket's filter.
 INDEX_SCHEMA = "bucket int, digest binary, keep_id long, group_size long, filter binary"
@@ -185,6 +185,7 @@ def exact_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc
 
 
 def drop_exact_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    kept = exact_duplicates(docs, text_col, id_col).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """One row of each text, with all its columns: that of the smallest id, or one without an id if none has any."""
+    rows, _ = with_row_keys(docs, text_col, id_col)
+    kept = exact_duplicates(rows, text_col, "_row").where("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")

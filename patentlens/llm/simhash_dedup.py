@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentlens.llm.common import runs, saved, slices, text_bytes, whole_groups
+from patentlens.llm.common import runs, saved, slices, text_bytes, whole_groups, with_row_keys
 from patentlens.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -158,8 +158,9 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The document with the smallest id of each near-duplicate set, with all its columns.
 
-    Documents without an id stay.
+    Of rows that share the smallest id one stays; a row without an id stays only
+    if no other in its set has one.
     """
-    sets = near_duplicates(docs, text_col, id_col)
-    dropped = sets.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["_dropped_id"], "left_anti")
+    rows, _ = with_row_keys(docs, text_col, id_col)
+    dropped = near_duplicates(rows, text_col, "_row").where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").drop("_row")

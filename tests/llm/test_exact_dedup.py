@@ -29,6 +29,12 @@ def test_filter_keeps_rows_without_an_id_and_all_columns(spark):
     assert sorted(r.text for r in kept.collect()) == ["a", "b", "z"]
 
 
+def test_one_row_of_each_text_stays_whatever_the_ids(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (None, "c"), (None, "c"), (None, "d"), (2, "d")]
+    kept = ed.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [("a", 1), ("b", 1), ("c", None), ("d", 2)]
+
+
 def test_index_retires_and_inserts_over_several_runs(spark):
     def digests(ids):
         return spark.createDataFrame([(i, bytearray(sha256(str(i % 50).encode()).digest())) for i in ids], "doc_id long, digest binary")
