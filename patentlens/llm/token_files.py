@@ -12,7 +12,8 @@ seek to any document:
     index    i8 document ids, u4 document lengths, u8 block offsets
     trailer  <u8 documents, u8 blocks, 8 bytes magic>
 
-All numbers are little-endian.  Every part is followed by one newline byte.
+If a document has no id, its id is written as 0, the index ends with one byte per
+document that is 1 where the id is missing, and the magic is another.  All numbers are little-endian.  Every part is followed by one newline byte.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from patentlens.llm.common import WordMemory, saved, slices, text_bytes
 BLOCK = 8192
 COVERED = 0.98
 MAGIC = b"PFORIDS1"
+MAGIC_MISSING = b"PFORIDN1"
 END_ID = 2
 # Latin letters with and without marks.
 LATIN = range(0x41, 0x180)
@@ -70,9 +72,9 @@ def unpack_block(data: memoryview, at: int) -> np.ndarray:
     return ids + np.uint32(low)
 
 
-def file_parts(documents: Iterable[tuple[int, np.ndarray]]) -> Iterator[bytes]:
+def file_parts(documents: Iterable[tuple[int | None, np.ndarray]]) -> Iterator[bytes]:
     """The parts of one file, to be written in order with a newline after each."""
-    ids: list[int] = []
+    ids: list[int | None] = []
     lengths: list[int] = []
     offsets: list[int] = []
     held: list[np.ndarray] = []
@@ -95,23 +97,29 @@ def file_parts(documents: Iterable[tuple[int, np.ndarray]]) -> Iterator[bytes]:
         offsets.append(at)
         yield pack_block(np.concatenate(held))
     if ids:
-        yield np.array(ids, "<i8").tobytes() + np.array(lengths, "<u4").tobytes() + np.array(offsets, "<u8").tobytes()
-        yield struct.pack("<2Q", len(ids), len(offsets)) + MAGIC
+        missing = bytes(i is None for i in ids) if None in ids else b""
+        known = np.array([i or 0 for i in ids], "<i8")
+        yield known.tobytes() + np.array(lengths, "<u4").tobytes() + np.array(offsets, "<u8").tobytes() + missing
+        yield struct.pack("<2Q", len(ids), len(offsets)) + (MAGIC_MISSING if missing else MAGIC)
 
 
-def file_documents(content: bytes) -> Iterator[tuple[int, np.ndarray]]:
-    """Each document's id and tokens; an error if the file is not whole."""
+def file_documents(content: bytes) -> Iterator[tuple[int | None, np.ndarray]]:
+    """Each document's id, None if missing, and tokens; an error if the file is not whole."""
     data = memoryview(content)
     end = len(data) - 25
-    if end < 0 or data[end + 16 : end + 24] != MAGIC:
+    magic = bytes(data[end + 16 : end + 24]) if end >= 0 else b""
+    if magic not in (MAGIC, MAGIC_MISSING):
         raise ValueError("not a whole token file")
     documents, blocks = struct.unpack_from("<2Q", data, end)
-    at = end - 1 - 12 * documents - 8 * blocks
-    ids = np.frombuffer(data, "<i8", documents, at)
+    flags = documents if magic == MAGIC_MISSING else 0
+    at = end - 1 - flags - 12 * documents - 8 * blocks
+    ids = np.frombuffer(data, "<i8", documents, at).tolist()
+    if flags:
+        ids = [None if missing else i for i, missing in zip(ids, data[end - 1 - flags : end - 1])]
     lengths = np.frombuffer(data, "<u4", documents, at + 8 * documents)
     offsets = np.frombuffer(data, "<u8", blocks, at + 12 * documents)
     rest, block = np.empty(0, np.uint32), 0
-    for doc_id, length in zip(ids.tolist(), lengths.tolist()):
+    for doc_id, length in zip(ids, lengths.tolist()):
         pieces, missing = [rest[:length]], length - len(rest)
         rest = rest[length:]
         while missing > 0:
@@ -199,7 +207,7 @@ def write_token_files(
 
     ``tokenizer_json`` is the content of a tokenizers file.  Every document,
     empty and NULL texts too, ends with ``end_id``.  Documents without an id
-    are an error; repeated ids follow each other.
+    come first; repeated ids follow each other.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +223,9 @@ def write_token_files(
 
     chosen = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     # As many files as the scan has splits, so that their size follows Spark's split size.
-    ordered = chosen.repartitionByRange(max(1, chosen.rdd.getNumPartitions()), "id").sortWithinPartitions("id")
+    # Documents without an id are spread by their text.
+    spread = F.when(F.col("id").isNull(), F.xxhash64("text"))
+    ordered = chosen.repartitionByRange(max(1, chosen.rdd.getNumPartitions()), "id", spread).sortWithinPartitions("id")
     write_parts(ordered.mapInArrow(pack, "part binary"), folder, "\n", ".pfor")
 
 
@@ -233,12 +243,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 rows.append((path, doc_id, start, len(ids), ids.tobytes()))
                 start += len(ids)
                 if len(rows) == 256:
-                    yield pa.record_batch(list(map(pa.array, zip(*rows))), names)
+                    yield pa.record_batch(list(map(pa.array, zip(*rows), schema.types)), schema=schema)
                     rows = []
             if rows:
-                yield pa.record_batch(list(map(pa.array, zip(*rows))), names)
+                yield pa.record_batch(list(map(pa.array, zip(*rows), schema.types)), schema=schema)
 
-    names = ["path", "doc_id", "place", "n_tokens", "ids"]
+    schema = pa.schema({"path": pa.string(), "doc_id": pa.int64(), "place": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
     return read_whole_files(spark, folder).mapInArrow(unpack, "path string, doc_id long, place long, n_tokens long, ids binary")
 
 

@@ -45,6 +45,18 @@ def test_corpus_is_written_in_order_and_read_back(spark, tokenizer, scratch):
         start += len(ids)
 
 
+def test_documents_without_an_id_come_first(spark, tokenizer, scratch):
+    rows = [(None, prose(i, 20 + i)) for i in range(6)] + [(i, prose(i, 9)) for i in (0, -3, 4)]
+    folder = os.path.join(scratch, "tokens")
+    tf.write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), folder, tokenizer)
+    found = tf.with_starts(tf.read_token_files(spark, folder)).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None] * 6 + [-3, 0, 4]
+    assert [r.start for r in found] == [sum(x.n_tokens for x in found[:i]) for i in range(9)]
+    library = Tokenizer.from_str(tokenizer)
+    texts = {np.array([*library.encode(t, add_special_tokens=False).ids, tf.END_ID], "<u4").tobytes() for _, t in rows[:6]}
+    assert {bytes(r.ids) for r in found[:6]} == texts
+
+
 def test_no_documents(spark, tokenizer, scratch):
     folder = os.path.join(scratch, "tokens")
     tf.write_token_files(documents(spark, []), folder, tokenizer)
