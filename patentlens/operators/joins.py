@@ -51,6 +51,18 @@ def row_counts(df: DataFrame, keys: list[str], name: str, dealt: bool = False) -
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def join_spread(rows: DataFrame, facts: DataFrame, key: str, by: str, how: str = "inner", parts: int = 64) -> DataFrame:
+    """``rows`` joined to ``facts``, which has one row per key, where few keys may hold most rows.
+
+    Rows of one key are dealt to ``parts`` groups by the column ``by``, and each
+    fact is copied only to the groups that hold its key, so no task gets all
+    rows of a key.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(parts)))
+    copied = dealt.select(key, "_part").distinct().join(facts, key)
+    return dealt.join(copied, [key, "_part"], how).drop("_part")
+
+
 def gov_interest_rows(gov: DataFrame, org: DataFrame) -> DataFrame:
     """Government-interest rows weighted by their agency rows.
 

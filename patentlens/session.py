@@ -79,3 +79,8 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     writes there, so a job may treat it as its own.
     """
     return f"{checkpoint_root(spark)}/patentlens-{label}-{uuid.uuid4().hex}"
+
+
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
