@@ -19,5 +19,8 @@ def test_library_imports_only_itself_and_dependencies():
     allowed = {"patentlens", "pyspark", "pandas", "ahocorasick", "argparse", "collections", "csv", "importlib",
                "re", "tempfile", "uuid", "__future__"}
     for path in PACKAGE.rglob("*.py"):
+        if "llm" in path.relative_to(PACKAGE).parts:  # the optional corpus operators need more
+            continue
         for module in imported_modules(path):
             assert module.split(".")[0] in allowed, f"{path.name} imports {module}"
+            assert not module.startswith("patentlens.llm"), f"{path.name} imports {module}"

@@ -20,6 +20,9 @@ REPORT_FOR_SQL = {
     "assignee_type_cpc_profile": "assignee_type_cpc_profile",
     "assignee_year_counts": "assignee_year_counts",
     "claims_by_year": "claims_by_year",
+    "competitor_field_share_by_year": "competitor_field_share_by_year",
+    "cpc_group_first_year": "cpc_group_first_year",
+    "keyword_pair_lift": "keyword_pair_lift",
     "class_counts": "class_counts",
     "class_flag": "class_flag",
     "class_flag_only": "class_flag_only",
