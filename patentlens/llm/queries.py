@@ -13,7 +13,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentlens.llm import byte_bpe, decontamination, exact_dedup, importance_sampling, line_dedup, repeated_passages, simhash_dedup, token_files, toxicity, warc
+from patentlens.llm import (
+    byte_bpe, decontamination, exact_dedup, fill_in_middle, importance_sampling, line_dedup, periodic_runs, repeated_passages, secret_scan,
+    simhash_dedup, token_files, toxicity, warc,
+)
 from patentlens.llm.common import read
 from patentlens.session import new_work_dir
 
@@ -98,3 +101,48 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.octet_length("spans") / 8, F.lit(0)).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document, searched into a new ledger: their number by kind and their places."""
+    found = secret_scan.scan(read(spark, data_dir, "documents"), new_work_dir(spark, "secret-ledger"))
+
+    def of_kind(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    places = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *[of_kind(r.kind).alias(f"n_{r.kind}") for r in secret_scan.RULES],
+        F.sha2(places, 256).alias("base_sha256"),
+        places.alias("spans"),
+    )
+
+
+def runs_collapsed(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document: their number, the longest one, and digests of all and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs)
+    ranked = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    found = found.withColumn("longest", F.array_max(ranked))
+    length, start, period = F.col("longest.length"), -F.col("longest.start"), -F.col("longest.period")
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def filled_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and lengths of each document's fill-in-middle version, and digests of it and of the text restored from it."""
+    made = fill_in_middle.transform(read(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"),
+    )
