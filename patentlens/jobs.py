@@ -24,7 +24,7 @@ Every job also runs from the command line, for example::
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +32,18 @@ from pyspark.sql.types import StructType
 
 from patentlens.plans import classification as cls
 from patentlens.plans import gov_interest as gi
+from patentlens.plans import owners as ow
 from patentlens.plans import portfolio as pf
 from patentlens.plans import quality
 from patentlens.plans import text as tx
+from patentlens.plans import themes as th
+from patentlens.plans.topics import patent_topics
 from patentlens.session import free_folder, local_session, new_work_dir, saved
 from patentlens.sources.csv import declare_csv_view, read_csv_export, read_folder_by_header, write_csv
 from patentlens.sources.json import json_records, read_json_lines, write_json_lines
 from patentlens.sources.keywords import read_keyword_files
 from patentlens.sources.tables import REQUIRED_COLUMNS
+from patentlens.sources.versions import current_version, new_version, publish
 
 Schemas = dict[str, StructType] | None
 
@@ -279,6 +283,112 @@ def table_to_json_job(
     return spark.read.text(f"{out}/records")
 
 
+def co_owner_network_job(spark: SparkSession, assignee_csv: str, output_dir: str | None = None) -> DataFrame:
+    """Organisations linked by jointly owned patents, directly or through others, as JSON."""
+    out = _out(spark, output_dir, "co-owner-network")
+    return _json_result(spark, ow.co_owner_network(_csv(spark, assignee_csv, "assignee")), f"{out}/networks", "network", pf.ORG)
+
+
+def closest_rivals_job(
+    spark: SparkSession, assignee_csv: str, cpc_csv: str, output_dir: str | None = None, name: str = "Norvale Limited"
+) -> DataFrame:
+    """Organisations by how alike their patents are spread over CPC groups to a company's, as JSON."""
+    out = _out(spark, output_dir, "closest-rivals")
+    rivals = ow.closest_rivals(_csv(spark, assignee_csv, "assignee"), _csv(spark, cpc_csv, "cpc"), name)
+    return _json_result(spark, rivals, f"{out}/rivals", F.desc("similarity"), pf.ORG)
+
+
+def portfolio_gaps_job(
+    spark: SparkSession, assignee_csv: str, cpc_csv: str, output_dir: str | None = None, name: str = "Norvale Limited"
+) -> DataFrame:
+    """CPC groups that a company lacks although similar organisations patent in them, as JSON."""
+    out = _out(spark, output_dir, "portfolio-gaps")
+    gaps = ow.portfolio_gaps(_csv(spark, assignee_csv, "assignee"), _csv(spark, cpc_csv, "cpc"), name)
+    return _json_result(spark, gaps, f"{out}/gaps", F.desc("score"), "cpc_group")
+
+
+def watch_list_expansion_job(
+    spark: SparkSession, detail_csv: str, id_folder: str, output_dir: str | None = None, list_name: str = "litigation.csv"
+) -> DataFrame:
+    """Patents whose descriptions resemble those of one watch list, most similar first, as JSON."""
+    out = _out(spark, output_dir, "watch-list-expansion")
+    listed = read_folder_by_header(spark, id_folder, "patent_id").where(F.col("list_name") == list_name)
+    found = th.similar_to_listed(_csv(spark, detail_csv, "detail_text"), listed)
+    return _json_result(spark, found, f"{out}/similar", F.desc("similarity"), "patent_id")
+
+
+def emerging_terms_job(
+    spark: SparkSession, detail_csv: str, patent_csv: str, output_dir: str | None = None, split: int = 2015
+) -> DataFrame:
+    """Words that patents granted from ``split`` on use more than earlier ones, as JSON."""
+    out = _out(spark, output_dir, "emerging-terms")
+    detail = _staged(spark, _csv(spark, detail_csv, "detail_text"), out, "detail_text")
+    terms = th.emerging_terms(detail, _csv(spark, patent_csv, "patent"), split)
+    return _json_result(spark, terms, f"{out}/terms", F.desc_nulls_first("growth"), "value")
+
+
+def research_class_suggestion_job(
+    spark: SparkSession, detail_csv: str, keyword_files: str, output_dir: str | None = None
+) -> DataFrame:
+    """For each patent the research class whose keyword list fits its description best, as JSON."""
+    out = _out(spark, output_dir, "research-class-suggestion")
+    detail = _staged(spark, _csv(spark, detail_csv, "detail_text"), out, "detail_text")
+    return _json_result(spark, th.suggested_classes(detail, read_keyword_files(spark, keyword_files)), f"{out}/classes", "patent_id")
+
+
+def text_topics_job(
+    spark: SparkSession, detail_csv: str, output_dir: str | None = None, topics: int = 10, seed: int = 1
+) -> DataFrame:
+    """Recurring topics of the full descriptions and each patent's mix of them, as JSON."""
+    out = _out(spark, output_dir, "text-topics")
+    found = patent_topics(_csv(spark, detail_csv, "detail_text"), topics, seed=seed)
+    return _json_result(spark, found, f"{out}/topics", "patent_id", F.desc("share"), "topic")
+
+
+def cpc_level_report_job(spark: SparkSession, cpc_csv: str, output_dir: str | None = None) -> DataFrame:
+    """Distinct patents per code at every level of the CPC scheme, as JSON."""
+    out = _out(spark, output_dir, "cpc-levels")
+    counts = cls.cpc_level_counts(_csv(spark, cpc_csv, "cpc", required=["patent_id", *cls.CPC_LEVELS.values()]))
+    place = F.array_position(F.array(*map(F.lit, cls.CPC_LEVELS)), F.col("level"))
+    return _json_result(spark, counts, f"{out}/levels", place, F.desc("patents"), "code")
+
+
+def load_exports_job(
+    spark: SparkSession, exports: Mapping[str, str], output_dir: str | None = None, schemas: Schemas = None
+) -> DataFrame:
+    """Load CSV exports into typed Parquet tables and report the rows of each.
+
+    ``exports`` gives the folder of each table, ``patent`` among them.  Of rows
+    equal in every column one stays.  Rows whose patent is not in ``patent`` go
+    to a quarantine table.  All tables are replaced together, once all are
+    written; :func:`loaded_table` reads them.  Each export is parsed once.
+    """
+    out = _out(spark, output_dir, "load-exports")
+    version, staging = new_version(spark, out), new_work_dir(spark, "load-exports-staging")
+    patents, report = None, []
+    for table in sorted(exports, key=lambda t: t != "patent"):
+        checked = quality.checked_rows(_csv(spark, exports[table], table, schemas), patents)
+        checked = _staged(spark, checked, staging, table)
+        if table == "patent":
+            patents = checked.select("patent_id").distinct()
+        for folder, kept in (("tables", ~F.col("_orphan")), ("quarantine", F.col("_orphan"))):
+            checked.where(kept).drop("_copies", "_orphan").write.parquet(f"{version}/{folder}/{table}")
+        n = checked.agg(F.coalesce(F.sum("_copies"), F.lit(0)), F.count(F.lit(1)), F.count_if("_orphan")).first()
+        report.append((table, n[0], n[0] - n[1], n[2], n[1] - n[2]))
+    columns = "table_name string, rows_read long, rows_repeated long, rows_orphaned long, rows_loaded long"
+    spark.createDataFrame(report, columns).coalesce(1).write.json(f"{version}/report")
+    publish(spark, version)
+    return read_json_lines(spark, f"{version}/report", columns)
+
+
+def loaded_table(spark: SparkSession, output_dir: str, table: str, quarantined: bool = False) -> DataFrame:
+    """A table as the last complete :func:`load_exports_job` into ``output_dir`` left it, or its orphaned rows."""
+    version = current_version(spark, output_dir.rstrip("/"))
+    if version is None:
+        raise ValueError(f"no exports have been loaded into {output_dir}")
+    return spark.read.parquet(f"{version}/{'quarantine' if quarantined else 'tables'}/{table}")
+
+
 def csv_roundtrip_job(spark: SparkSession, df: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Write ``df`` as a CSV folder and read it back: values come back as written."""
     from patentlens.sources.csv import csv_roundtrip
@@ -329,6 +439,14 @@ _CLI_JOBS = {
                              {"list_name": "R01A02"}),
     "weighted-search": (weighted_keyword_search_job, ["detail_csv"],
                         {"word_a": "cache", "weight_a": 2.0, "word_b": "coherency", "weight_b": 1.0}),
+    "co-owner-network": (co_owner_network_job, ["assignee_csv"], {}),
+    "closest-rivals": (closest_rivals_job, ["assignee_csv", "cpc_csv"], {"name": "Norvale Limited"}),
+    "portfolio-gaps": (portfolio_gaps_job, ["assignee_csv", "cpc_csv"], {"name": "Norvale Limited"}),
+    "watch-list-expansion": (watch_list_expansion_job, ["detail_csv", "id_folder"], {"list_name": "litigation.csv"}),
+    "emerging-terms": (emerging_terms_job, ["detail_csv", "patent_csv"], {"split": 2015}),
+    "research-class-suggestion": (research_class_suggestion_job, ["detail_csv", "keyword_files"], {}),
+    "text-topics": (text_topics_job, ["detail_csv"], {"topics": 10, "seed": 1}),
+    "cpc-levels": (cpc_level_report_job, ["cpc_csv"], {}),
     "table-to-json": (table_to_json_job, ["csv_path"], {"schema": ""}),
 }
 

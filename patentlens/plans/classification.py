@@ -16,6 +16,7 @@ from patentlens.functions.dates import grant_year
 from patentlens.operators.joins import by_patent, row_counts
 from patentlens.operators.ranking import top_k_per_group
 from patentlens.plans.portfolio import ORG, _org_contains
+from patentlens.session import saved
 
 
 def company_patents(assignee: DataFrame, name: str) -> DataFrame:
@@ -243,3 +244,29 @@ def ipc_cpc_concordance(cpc: DataFrame, ipc: DataFrame) -> DataFrame:
         .select("IPC_number", "cpc_subclass", "patents", "joint", (F.col("joint") / F.col("patents")).alias("share"))
         .orderBy("IPC_number", F.desc("joint"), "cpc_subclass")
     )
+
+
+# The levels of the CPC scheme from the top, and the column of each level's codes.
+CPC_LEVELS = {"section": "cpc_section", "class": "cpc_class", "subclass": "cpc_subclass", "group": "cpc_group"}
+
+
+def cpc_level_counts(cpc: DataFrame) -> DataFrame:
+    """Distinct patents per code at every level of the CPC scheme, and their share of all patents.
+
+    All levels and the total come from one scan by grouping sets.  Codes are
+    compared exactly; NULL codes are left out.
+    """
+    columns = list(CPC_LEVELS.values())
+    counts = saved(
+        cpc.groupingSets([[c] for c in columns] + [[]], *columns).agg(F.grouping_id().alias("away"), F.count_distinct("patent_id").alias("patents"))
+    )
+    # A bit of ``away`` is set for every column that a row is not grouped by, the first column's the highest.
+    every = 2 ** len(columns) - 1
+    levels = [F.when(F.col("away") == every - 2 ** (len(columns) - 1 - i), F.lit(i)) for i in range(len(columns))]
+    total = counts.where(F.col("away") == every).select("patents").scalar()
+    return (
+        counts.select(F.coalesce(*levels).alias("place"), F.coalesce(*columns).alias("code"), "patents")
+        .where("place IS NOT NULL AND code IS NOT NULL")
+        .orderBy("place", F.desc("patents"), "code")
+        .select(F.get(F.array(*map(F.lit, CPC_LEVELS)), F.col("place")).alias("level"), "code", "patents", (F.col("patents") / total).alias("share"))
+    )

@@ -50,3 +50,16 @@ def claims_by_year(patent: DataFrame) -> DataFrame:
         )
         .orderBy("year", F.asc_nulls_first("patent_type"))
     )
+
+
+def checked_rows(rows: DataFrame, patents: DataFrame | None) -> DataFrame:
+    """Rows that differ in some column (NULL equals NULL), with ``_copies`` and ``_orphan``.
+
+    ``_copies`` counts how often a row was delivered.  ``_orphan`` marks rows whose
+    ``patent_id`` is not among ``patents`` (distinct ids; None: no row is one).
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    if patents is None:
+        return counted.withColumn("_orphan", F.lit(False))
+    known = counted.join(patents.withColumn("_known", F.lit(True)), "patent_id", "left")
+    return known.select(*rows.columns, "_copies", F.col("_known").isNull().alias("_orphan"))

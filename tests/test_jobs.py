@@ -168,3 +168,33 @@ def test_command_line_runs_other_jobs(spark, exports, scratch, capsys):
 def test_command_line_lists_every_job():
     with pytest.raises(SystemExit):
         jobs.main(["--help"])
+
+
+def load(spark, base, tables, out):
+    paths = {name: write_csv(spark.createDataFrame(rows, schema), f"{base}/{name}") for name, (rows, schema) in tables.items()}
+    schemas = {name: spark.createDataFrame([], schema).schema for name, (_, schema) in tables.items()}
+    return {r.table_name: tuple(r)[1:] for r in jobs.load_exports_job(spark, paths, out, schemas).collect()}
+
+
+def test_load_exports(spark, scratch):
+    patent = "patent_id string, patent_date string, num_claims int"
+    assignee = "patent_id string, disambig_assignee_organization string"
+    first = {
+        "assignee": ([("P1", "Acme"), ("P1", "Acme"), (" P1", "Acme"), (None, "x"), ("P2", 'a "b",\nc'), ("P2", ""), ("P2", None), ("P2", None)], assignee),
+        "patent": ([("P1", "d", 1), ("P1", "d", 2), ("P2", None, None), ("P2", None, None)], patent),
+    }
+    out = f"{scratch}/loaded"
+    expected = {"assignee": (8, 2, 2, 4), "patent": (4, 1, 0, 3)}
+    assert load(spark, f"{scratch}/1", first, out) == expected
+    for _ in range(2):
+        rows = jobs.loaded_table(spark, out, "assignee")
+        assert {tuple(r) for r in rows.collect()} == {("P1", "Acme"), ("P2", 'a "b",\nc'), ("P2", ""), ("P2", None)}
+        assert {tuple(r) for r in jobs.loaded_table(spark, out, "assignee", quarantined=True).collect()} == {(" P1", "Acme"), (None, "x")}
+        assert jobs.loaded_table(spark, out, "patent").schema["num_claims"].dataType.simpleString() == "int"
+        # A run that fails after its first table changes nothing for readers.
+        with pytest.raises(Exception):
+            jobs.load_exports_job(spark, {"patent": f"{scratch}/1/patent", "cpc": f"{scratch}/missing"}, out)
+    assert load(spark, f"{scratch}/2", first | {"assignee": ([], assignee)}, out)["assignee"] == (0, 0, 0, 0)
+    assert jobs.loaded_table(spark, out, "assignee").count() == 0
+    with pytest.raises(ValueError):
+        jobs.loaded_table(spark, f"{scratch}/other", "patent")

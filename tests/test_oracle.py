@@ -3,6 +3,8 @@
 import pytest
 
 from patentlens import reports
+from patentlens.plans import classification, owners, themes
+from patentlens.sources.tables import read_tables
 from tests import oracle
 
 # Reference SQL file -> report that computes it.
@@ -81,6 +83,19 @@ STREAMING_SQL = {
     "year_top_cpc": "streaming_year_top_cpc",
 }
 
+COMPANY = "Norvale Limited"
+
+# Reference SQL file -> the tables and the analysis that only jobs run.
+ANALYSIS_FOR_SQL = {
+    "closest_rivals": (["assignee", "cpc"], lambda a, c: owners.closest_rivals(a, c, COMPANY)),
+    "co_owner_network": (["assignee"], owners.co_owner_network),
+    "cpc_level_counts": (["cpc"], classification.cpc_level_counts),
+    "emerging_terms": (["detail_text", "patent"], themes.emerging_terms),
+    "portfolio_gaps": (["assignee", "cpc"], lambda a, c: owners.portfolio_gaps(a, c, COMPANY)),
+    "similar_to_listed": (["detail_text", "patent_ids"], lambda d, i: themes.similar_to_listed(d, i.where("list_name = 'litigation.csv'"))),
+    "suggested_classes": (["detail_text", "keyword_lines"], themes.suggested_classes),
+}
+
 
 def check(spark, data_dir, sql_name, report_name):
     got = oracle.spark_rows(getattr(reports, report_name)(spark, str(data_dir)))
@@ -109,7 +124,18 @@ def test_streaming_final_state_matches_reference_sql(spark, data_root, sql_name)
     check(spark, data_root / "sf0.01", sql_name, STREAMING_SQL[sql_name])
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("sql_name", sorted(ANALYSIS_FOR_SQL))
+def test_analysis_matches_reference_sql(spark, data_root, sql_name, folder):
+    if not (data_root / folder).exists():
+        pytest.skip("no such tables")
+    tables, analysis = ANALYSIS_FOR_SQL[sql_name]
+    got = oracle.spark_rows(analysis(*read_tables(spark, str(data_root / folder), *tables)))
+    msg = oracle.diff(got, oracle.duckdb_rows(oracle.reference_sql(sql_name), data_root / folder))
+    assert got and not msg, msg
+
+
 def test_every_sql_file_is_checked():
-    names = {p.stem for p in oracle.SQL_DIR.glob("*.sql")}
+    names = {p.stem for p in oracle.SQL_DIR.glob("*.sql")} - set(ANALYSIS_FOR_SQL)
     # Stand-in file inputs are needed for these two; the job tests cover them.
     assert names - set(REPORT_FOR_SQL) == {"assignee_patents_before_sql", "id_list_union"}
