@@ -33,8 +33,10 @@ from pyspark.sql.types import StructType
 from patentlens.plans import classification as cls
 from patentlens.plans import gov_interest as gi
 from patentlens.plans import owners as ow
+from patentlens.plans.owner_names import main_owner_names
 from patentlens.plans import portfolio as pf
 from patentlens.plans import quality
+from patentlens.plans import search_index as si
 from patentlens.plans import text as tx
 from patentlens.plans import themes as th
 from patentlens.plans.topics import patent_topics
@@ -353,6 +355,52 @@ def cpc_level_report_job(spark: SparkSession, cpc_csv: str, output_dir: str | No
     return _json_result(spark, counts, f"{out}/levels", place, F.desc("patents"), "code")
 
 
+def owner_name_matching_job(spark: SparkSession, assignee_csv: str, output_dir: str | None = None) -> DataFrame:
+    """Each organisation name with the main spelling of its group, as a Parquet table that replaces the last one.
+
+    Other jobs read it with :func:`newest_result`.
+    """
+    version = new_version(spark, _out(spark, output_dir, "owner-names"))
+    main_owner_names(_csv(spark, assignee_csv, "assignee")).write.parquet(f"{version}/table")
+    publish(spark, version)
+    return spark.read.parquet(f"{version}/table").orderBy("main_name", pf.ORG)
+
+
+# Pairs of search words: plain ones, short ones with letters beyond ASCII, and one with a wildcard.
+SEARCHES = (("cache", "coherency"), ("µm", "Ångström"), ("cache_line", "bus"))
+
+
+def text_search_index_job(
+    spark: SparkSession, detail_csv: str, output_dir: str | None = None,
+    searches: Sequence[tuple[str, str]] = SEARCHES, weight: float = 2.0,
+) -> DataFrame:
+    """Store a new search index of all descriptions in place of the last one, and answer ``searches`` from it."""
+    out = _out(spark, output_dir, "text-search-index")
+    version = new_version(spark, out)
+    si.build_text_index(_csv(spark, detail_csv, "detail_text"), version)
+    publish(spark, version)
+    return indexed_search(spark, out, searches, weight)
+
+
+def indexed_search(
+    spark: SparkSession, output_dir: str, searches: Sequence[tuple[str, str]] = SEARCHES, weight: float = 2.0
+) -> DataFrame:
+    """Answer keyword searches from the index that :func:`text_search_index_job` stored last."""
+    return si.search_text_index(spark, _newest(spark, output_dir), searches, weight)
+
+
+def _newest(spark: SparkSession, output_dir: str) -> str:
+    version = current_version(spark, output_dir.rstrip("/"))
+    if version is None:
+        raise ValueError(f"{output_dir} holds no complete result")
+    return version
+
+
+def newest_result(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table that the last complete run of a job left in ``output_dir``."""
+    return spark.read.parquet(f"{_newest(spark, output_dir)}/table")
+
+
 def load_exports_job(
     spark: SparkSession, exports: Mapping[str, str], output_dir: str | None = None, schemas: Schemas = None
 ) -> DataFrame:
@@ -383,10 +431,7 @@ def load_exports_job(
 
 def loaded_table(spark: SparkSession, output_dir: str, table: str, quarantined: bool = False) -> DataFrame:
     """A table as the last complete :func:`load_exports_job` into ``output_dir`` left it, or its orphaned rows."""
-    version = current_version(spark, output_dir.rstrip("/"))
-    if version is None:
-        raise ValueError(f"no exports have been loaded into {output_dir}")
-    return spark.read.parquet(f"{version}/{'quarantine' if quarantined else 'tables'}/{table}")
+    return spark.read.parquet(f"{_newest(spark, output_dir)}/{'quarantine' if quarantined else 'tables'}/{table}")
 
 
 def csv_roundtrip_job(spark: SparkSession, df: DataFrame, output_dir: str | None = None) -> DataFrame:
@@ -447,6 +492,8 @@ _CLI_JOBS = {
     "research-class-suggestion": (research_class_suggestion_job, ["detail_csv", "keyword_files"], {}),
     "text-topics": (text_topics_job, ["detail_csv"], {"topics": 10, "seed": 1}),
     "cpc-levels": (cpc_level_report_job, ["cpc_csv"], {}),
+    "owner-names": (owner_name_matching_job, ["assignee_csv"], {}),
+    "text-search-index": (text_search_index_job, ["detail_csv"], {}),
     "table-to-json": (table_to_json_job, ["csv_path"], {"schema": ""}),
 }
 
