@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from patentlens.session import checkpoint_root
+from patentlens.session import saved
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -18,17 +18,6 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the checkpoint folder all executors share.
-
-    Later steps read it from there, also after executors are lost.  Spark
-    removes the files when the DataFrame is no longer used and
-    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def with_row_keys(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> tuple[DataFrame, bool]:
     """``docs`` with a long ``_row`` that tells all rows apart, and whether it is the id.
 
@@ -101,10 +90,14 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: Callable[[pa.RecordBatc
 
 
 class WordMemory:
-    """Values computed once per word; when room runs out, words not met lately are forgotten."""
+    """Values computed once per word; when room runs out, words not met lately are forgotten.
+
+    Words longer than ``longest`` are not remembered, so the memory is bounded also
+    for texts without spaces.
+    """
 
-    def __init__(self, compute: Callable[[list], list], room: int = 1_000_000):
-        self.compute, self.half = compute, room // 2
+    def __init__(self, compute: Callable[[list], list], room: int = 1_000_000, longest: int = 64):
+        self.compute, self.half, self.longest = compute, room // 2, longest
         self.recent: dict = {}
         self.older: dict = {}
 
@@ -124,7 +117,7 @@ class WordMemory:
         missing.update(zip(new, self.compute(new)))
         if len(self.recent) + len(missing) > self.half:
             self.recent, self.older = {}, self.recent
-        self.recent.update(missing)
+        self.recent.update({w: value for w, value in missing.items() if len(w) <= self.longest})
         for i in places:
             found[i] = missing[words[i]]
         return found

@@ -21,7 +21,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentlens.llm.common import full_text, saved
+from patentlens.llm.common import full_text, saved, with_row_keys
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -121,27 +121,12 @@ def _matches(docs: DataFrame, items: DataFrame, size: int, threshold: float) ->
     return verified.select("doc_id", "item_id", "similarity", "start", "length")
 
 
-def contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    text_col: str = "text",
-    id_col: str = "doc_id",
-    threshold: float = SIMILARITY,
-    shingle_words: int = SHINGLE_WORDS,
-) -> DataFrame:
-    """One row per document and benchmark item it contains.
-
-    ``doc_id, item_id, similarity, start, length``: the most similar window,
-    as its first word's position and its number of words.  ``benchmark`` has
-    ``item_id, text``.  An item shorter than a shingle is one shingle of its own
-    length; items without words match nothing.  NULL texts count as empty.
-    Documents without an id are not searched; rows that repeat an id are
-    one document.
-    """
+def _contaminated(rows: DataFrame, benchmark: DataFrame, text_col: str, threshold: float, shingle_words: int) -> DataFrame:
+    """The result of ``contaminated`` with the key ``_row`` of each document as its id."""
     items = saved(
         benchmark.select("item_id", words(full_text()).alias("words")).where(F.size("words") > 0).withColumn("length", F.size("words"))
     )
-    docs = docs.select(F.col(id_col).alias("doc_id"), full_text(text_col).alias("text")).where("doc_id IS NOT NULL")
+    docs = rows.select(F.col("_row").alias("doc_id"), full_text(text_col).alias("text"))
     size = F.least("length", F.lit(shingle_words))
     found = None
     # At most shingle_words rows: one, unless the benchmark has very short items.
@@ -156,7 +141,32 @@ def contaminated(
     )
 
 
+def contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    id_col: str = "doc_id",
+    threshold: float = SIMILARITY,
+    shingle_words: int = SHINGLE_WORDS,
+) -> DataFrame:
+    """One row per document and benchmark item it contains.
+
+    ``doc_id, item_id, similarity, start, length``: the most similar window,
+    as its first word's position and its number of words.  ``benchmark`` has
+    ``item_id, text``.  An item shorter than a shingle is one shingle of its own
+    length; items without words match nothing.  NULL texts count as empty.
+    Every row is a document of its own, also if it repeats an id or has none.
+    """
+    rows, same = with_row_keys(docs, text_col, id_col)
+    found = _contaminated(rows, benchmark, text_col, threshold, shingle_words)
+    if same:
+        return found
+    ids = rows.select("_row", F.col(id_col).alias("id"))
+    return found.join(ids, found["doc_id"] == ids["_row"]).select(F.col("id").alias("doc_id"), "item_id", "similarity", "start", "length")
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
-    found = contaminated(docs, benchmark, text_col, id_col).select(F.col("doc_id").alias("_found_id")).distinct()
-    return docs.join(found, docs[id_col] == found["_found_id"], "left_anti")
+    rows, _ = with_row_keys(docs, text_col, id_col)
+    found = _contaminated(rows, benchmark, text_col, SIMILARITY, SHINGLE_WORDS).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(found, "_row", "left_anti").drop("_row")

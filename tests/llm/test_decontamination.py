@@ -52,3 +52,11 @@ def test_short_odd_and_missing_items(spark):
     assert found(dc.contaminated(docs, benchmark(spark, ["two words", None, "", "?!"]))) == {(0, 0): 1.0, (1, 0): 1.0}
     assert found(dc.contaminated(docs, benchmark(spark, []))) == {}
     assert found(dc.contaminated(documents(spark, []), benchmark(spark, ["two words"]))) == {}
+
+
+def test_rows_that_share_an_id_or_have_none_are_searched(spark):
+    item = prose(1, 40)
+    docs = spark.createDataFrame([(1, item), (1, "clean"), (None, f"{prose(2, 30)} {item}"), (None, "clean")], "doc_id long, text string")
+    assert sorted((r.doc_id or 9, r.item_id) for r in dc.contaminated(docs, benchmark(spark, [item])).collect()) == [(1, 0), (9, 0)]
+    kept = dc.drop_contaminated(docs, benchmark(spark, [item])).collect()
+    assert sorted((r.doc_id or 9, r.text) for r in kept) == [(1, "clean"), (9, "clean")]

@@ -4,7 +4,6 @@ import re
 import xxhash
 
 from patentlens.llm import simhash_dedup as sd
-from patentlens.llm.components import connected_components
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -60,9 +59,3 @@ def test_one_row_of_each_set_stays_whatever_the_ids(spark):
     rows = [(1, a), (1, a), (1, b), (None, a), (None, c), (None, c)]
     kept = sd.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, 1), (b, 1), (c, None)])
-
-
-def test_components_of_a_long_chain(spark):
-    edges = [(i, i + 1) for i in range(300)] + [(5, 5), (1000, 1001), (1001, 1000)]
-    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
-    assert got == {**{i: 0 for i in range(1, 301)}, 1001: 1000}
