@@ -73,25 +73,29 @@ def keyword_classes(lines: DataFrame) -> DataFrame:
     return lines.select(F.col("list_name").alias("class")).distinct()
 
 
-def rows_by_class(rows: DataFrame, classes: DataFrame, class_col: str = "class") -> DataFrame:
-    """Each row once per class code its ``rpc_num`` contains (case-sensitive).
+def _class_rows(gov: DataFrame, org: DataFrame, lines: DataFrame) -> DataFrame:
+    """Government-interest rows, weighted, once per class code their ``rpc_num`` contains (case-sensitive).
 
-    The few distinct ``rpc_num`` values are tested against the class codes; rows
-    then find their classes by an equi-join on ``rpc_num``.
+    The few distinct ``rpc_num`` values are tested against the class codes; what
+    they match is a small table that goes to the rows, so no text is shuffled by
+    class.
     """
-    codes = rows.select("rpc_num").where(F.col("rpc_num").isNotNull()).distinct()
-    classes = classes.select(F.col("class").alias(class_col))
-    found = None
-    for part in bounded_broadcast_parts(classes, key=class_col):
-        matched = codes.join(part, codes["rpc_num"].contains(part[class_col]))
-        found = matched if found is None else found.unionByName(matched)
-    return rows.join(found, "rpc_num")
+    codes = gov.select("rpc_num").where(F.col("rpc_num").isNotNull()).distinct()
+    matched = None
+    for part in bounded_broadcast_parts(keyword_classes(lines), key="class"):
+        found = codes.join(part, codes["rpc_num"].contains(part["class"]))
+        matched = found if matched is None else matched.unionByName(found)
+    rows = gov_interest_rows(gov.select("patent_id", "rpc_num", *TEXT_FIELDS), org)
+    result = None
+    for part in bounded_broadcast_parts(saved(matched), key="rpc_num"):
+        found = rows.join(part, "rpc_num")
+        result = found if result is None else result.unionByName(found)
+    return result
 
 
 def class_word_counts_all_classes(gov: DataFrame, org: DataFrame, lines: DataFrame) -> DataFrame:
     """Token occurrences within each research class that has a keyword list."""
-    rows = gov_interest_rows(gov.select("patent_id", "rpc_num", *TEXT_FIELDS), org)
-    per_class = rows_by_class(rows, keyword_classes(lines))
+    per_class = _class_rows(gov, org, lines)
     counts = token_counts(per_class, joined_text(*TEXT_FIELDS), ["class"], weight="weight")
     return counts.orderBy("class", F.desc("count"), "value")
 
@@ -100,8 +104,7 @@ def top_words_per_class(gov: DataFrame, org: DataFrame, lines: DataFrame, k: int
     """The ``k`` most frequent non-stop, non-empty tokens of each keyword-list class."""
     from patentlens.operators.ranking import top_k_per_group
 
-    rows = gov_interest_rows(gov.select("patent_id", "rpc_num", *TEXT_FIELDS), org)
-    per_class = rows_by_class(rows, keyword_classes(lines))
+    per_class = _class_rows(gov, org, lines)
     counts = token_counts(
         per_class, joined_text(*TEXT_FIELDS), ["class"], weight="weight", stop_words=STOP_WORDS, drop_empty=True
     )
