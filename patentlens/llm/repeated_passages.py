@@ -12,7 +12,9 @@ sorting all suffixes, which is done in blocks, one bucket of suffixes at a time:
     are sorted by all ``LENGTH`` bytes; the ties tell the repeated suffixes.
 
 Only ties matter, not the order between different strings, so buckets are sorted
-by 64-bit fingerprints of the bytes.  Suffixes travel between tasks as packed
+by fingerprints of the bytes: 127 bits where a tie removes text, so that even
+among 10**14 strings a chance match is less likely than one in a billion.
+Suffixes travel between tasks as packed
 arrays of fingerprint, document and position, never with their text.  Documents
 equal to an earlier one are settled beforehand.  Each task settles the repeats
 among its own documents before it sends what is left, so a passage that a third
@@ -37,15 +39,21 @@ LENGTH = 100
 COVER, PERIOD = (0, 1, 3, 13, 32, 36, 43, 52), 57
 # Bytes of each fingerprint that are sent to find candidates, and to find repeats.
 # A chance match among candidates only costs time.
-CANDIDATE_KEY, EXACT_KEY = 5, 8
+CANDIDATE_KEY, EXACT_KEY = 5, 16
 # Suffixes sent at a time, and bytes of text hashed at a time.
 SENT_SUFFIXES = 1 << 21
 HASHED_BYTES = 1 << 20
 # Spans of this size in total are broadcast at most; larger ones are joined by a shuffle.
 MAX_BROADCAST_BYTES = 32 << 20
 
-BASE = 0x9E3779B97F4A7C15
-ENTRY = np.dtype([("key", "<u8"), ("doc", "<i8"), ("at", "<u4")])
+# Odd multipliers of the two halves of a fingerprint.
+BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+ENTRY = np.dtype([("key", "<u8"), ("check", "<u8"), ("doc", "<i8"), ("at", "<u4")])
+
+
+def _widths(key_bytes: int) -> tuple[tuple[str, int], ...]:
+    """The bytes of each field that are sent, for fingerprints of ``key_bytes``."""
+    return ("key", min(8, key_bytes)), ("check", max(0, key_bytes - 8)), ("doc", 8), ("at", 4)
 
 
 def _powers(base: int) -> np.ndarray:
@@ -54,14 +62,14 @@ def _powers(base: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-_POWERS: list[np.ndarray] = []
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def fingerprints(data: np.ndarray, length: int) -> np.ndarray:
+def fingerprints(data: np.ndarray, length: int, base: int = BASES[0]) -> np.ndarray:
     """A 64-bit fingerprint of the ``length`` bytes from each position on."""
-    if not _POWERS:
-        _POWERS.extend((_powers(BASE), _powers(pow(BASE, -1, 1 << 64))))
-    up, down = _POWERS
+    if base not in _POWERS:
+        _POWERS[base] = _powers(base), _powers(pow(base, -1, 1 << 64))
+    up, down = _POWERS[base]
     out = []
     for start in range(0, max(0, len(data) - length + 1), HASHED_BYTES):
         part = data[start : start + HASHED_BYTES + length - 1]
@@ -92,7 +100,7 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def _columns(entries: np.ndarray, key_bytes: int) -> bytes:
     """Entries packed byte column by byte column, which compress well in order of place."""
     parts = []
-    for name, width in (("key", key_bytes), ("doc", 8), ("at", 4)):
+    for name, width in _widths(key_bytes):
         column = np.ascontiguousarray(entries[name])
         parts.append(column.view(np.uint8).reshape(len(entries), -1)[:, :width].T.tobytes())
     return b"".join(parts)
@@ -112,7 +120,7 @@ def _unpacked(parts: list[bytes], key_bytes: int) -> np.ndarray:
     for data in parts:
         columns = np.frombuffer(data, np.uint8).reshape(key_bytes + 12, -1).T
         part, at = np.zeros(len(columns), ENTRY), 0
-        for name, width in (("key", key_bytes), ("doc", 8), ("at", 4)):
+        for name, width in _widths(key_bytes):
             whole = np.zeros((len(columns), part[name].itemsize), np.uint8)
             whole[:, :width] = columns[:, at : at + width]
             part[name] = whole.view(part[name].dtype).ravel()
@@ -122,20 +130,25 @@ def _unpacked(parts: list[bytes], key_bytes: int) -> np.ndarray:
 
 
 def _ties(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each entry shares its key with another, and with one at an earlier place."""
+    """Whether each entry shares its fingerprint with another, and with one at an earlier place."""
     keys = np.ascontiguousarray(entries["key"])
     order = np.argsort(keys)
     ordered = keys[order]
     same = ordered[1:] == ordered[:-1]
     tied = order[np.append(same, False) | np.concatenate(([False], same))]
-    tied = tied[np.lexsort((entries["at"][tied], entries["doc"][tied], keys[tied]))]
+    tied = tied[np.lexsort((entries["at"][tied], entries["doc"][tied], entries["check"][tied], keys[tied]))]
+    equal = (keys[tied[1:]] == keys[tied[:-1]]) & (entries["check"][tied[1:]] == entries["check"][tied[:-1]])
     shared, later = np.zeros((2, len(entries)), bool)
-    shared[tied] = True
-    later[tied[1:][keys[tied[1:]] == keys[tied[:-1]]]] = True
+    later[tied[1:][equal]] = True
+    shared[tied[1:][equal]] = shared[tied[:-1][equal]] = True
     return shared, later
 
 
-def _sent(docs: DataFrame, suffixes: Callable[[bytes, object], tuple[np.ndarray, np.ndarray]], buckets: int, key_bytes: int) -> DataFrame:
+# From a text and its spans: both halves of the fingerprints of its chosen suffixes, and their places.
+Suffixes = Callable[[bytes, object], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _sent(docs: DataFrame, suffixes: Suffixes, buckets: int, key_bytes: int) -> DataFrame:
     """Each document's chosen suffixes, dealt into buckets by key.
 
     ``docs`` has ``doc_id, text, spans``.  Of equal suffixes in one task the
@@ -158,14 +171,14 @@ def _sent(docs: DataFrame, suffixes: Callable[[bytes, object], tuple[np.ndarray,
             first, rest = entries[~later], entries[later]
             yield _dealt(first, (first["key"] >> np.uint64(40)) % np.uint64(buckets), key_bytes)
             if len(rest):
-                rest["key"] = 1
+                rest["key"], rest["check"] = 1, 0
                 yield _dealt(rest, buckets + rest["doc"] % buckets, key_bytes)
 
         for batch in slices(batches, 64):
             for doc_id, text, spans in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), batch.column(2).to_pylist()):
-                keys, at = suffixes(text, spans)
+                keys, checks, at = suffixes(text, spans)
                 found = np.empty(len(keys), ENTRY)
-                found["key"], found["doc"], found["at"] = keys, doc_id, at
+                found["key"], found["check"], found["doc"], found["at"] = keys, checks, doc_id, at
                 held.append(found)
                 size += len(found)
                 if size >= SENT_SUFFIXES:
@@ -188,7 +201,7 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _repeated(
     docs: DataFrame,
-    suffixes: Callable[[bytes, object], tuple[np.ndarray, np.ndarray]],
+    suffixes: Suffixes,
     before: int,
     after: int,
     with_first: bool,
@@ -212,7 +225,7 @@ def _repeated(
                 shared, later = _ties(entries)
                 found = entries[shared | known if with_first else later]
                 if len(found):
-                    found["key"] = 1
+                    found["key"], found["check"] = 1, 0
                     yield _dealt(found, buckets + found["doc"] % buckets, key_bytes)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,17 +282,16 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     rows, _ = with_row_keys(docs, text_col, id_col)
     docs = rows.select(F.col("_row").alias("doc_id"), F.col(id_col).alias("id"), full_text(text_col).alias("text"))
 
-    def covered(text: bytes, _: object) -> tuple[np.ndarray, np.ndarray]:
+    def covered(text: bytes, _: object) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         at = cover_places(len(text), sample)
-        return fingerprints(np.frombuffer(text, np.uint8), sample)[at], at
+        return fingerprints(np.frombuffer(text, np.uint8), sample)[at], np.zeros(len(at), np.uint64), at
 
-    def candidates(text: bytes, spans: bytes) -> tuple[np.ndarray, np.ndarray]:
-        data, keys, places = np.frombuffer(text, np.uint8), [], []
+    def candidates(text: bytes, spans: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        data, found = np.frombuffer(text, np.uint8), []
         for start, end in np.frombuffer(spans, "<u4").reshape(-1, 2).tolist():
-            found = fingerprints(data[start : end + length - 1], length)
-            keys.append(found)
-            places.append(np.arange(start, start + len(found)))
-        return np.concatenate(keys), np.concatenate(places)
+            halves = [fingerprints(data[start : end + length - 1], length, base) for base in BASES]
+            found.append((*halves, np.arange(start, start + len(halves[0]), dtype=np.uint64)))
+        return tuple(map(np.concatenate, zip(*found)))
 
     size = F.octet_length("spans") + 24
     # Four buckets for each split of the scan, since its suffixes take more room than its text.

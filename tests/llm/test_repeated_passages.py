@@ -57,3 +57,13 @@ def test_rows_that_share_an_id_or_have_none_are_told_apart(spark):
     docs = spark.createDataFrame([(1, a), (1, a), (None, b), (None, b), (None, "new " + a)], "doc_id long, text string")
     kept = sorted((r.doc_id or 9, bytes(r.kept).decode()) for r in rp.remove_repeated(docs).collect())
     assert kept == sorted([(1, ""), (1, a), (9, ""), (9, b), (9, "new ")])
+
+
+def test_different_strings_with_one_half_of_the_fingerprint_are_told_apart():
+    entries = np.array([(7, 1, 0, 5), (7, 2, 1, 0), (7, 1, 3, 0), (7, 3, 2, 0), (9, 1, 4, 0)], rp.ENTRY)
+    shared, later = rp._ties(entries)
+    assert shared.tolist() == [True, False, True, False, False] and later.tolist() == [False, False, True, False, False]
+    for width in (rp.CANDIDATE_KEY, rp.EXACT_KEY):
+        sent = rp._unpacked([rp._columns(entries, width)], width)
+        assert (sent["key"] == entries["key"]).all() and (sent["check"] == (entries["check"] if width > 8 else 0)).all()
+        assert (sent[["doc", "at"]] == entries[["doc", "at"]]).all()
