@@ -24,6 +24,6 @@ def write_parts(parts: DataFrame, folder: str, separator: str, suffix: str, colu
             fs.rename(status.getPath(), status.getPath().suffix(suffix))
 
 
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path, content`` of each file."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
+def read_whole_files(spark: SparkSession, folder: str, names: str = "part-*") -> DataFrame:
+    """``path, content`` of each file whose name matches a pattern."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder).select("path", "content")

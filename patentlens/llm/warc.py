@@ -6,10 +6,11 @@ are stored once: the one with the largest id is a ``response`` record and the
 others are ``revisit`` records that refer to it.  Both carry the HTTP header,
 so a revisit still states its payload's length.
 
-The reader decodes one frame at a time and checks every record: version, needed
-headers, block length, payload length, payload digest and the closing line
-breaks.  Skippable frames between records are passed over, as the format
-asks.
+The reader takes archives of other tools too, with records of any type.  It decodes
+one frame at a time and checks every record: version, needed headers, block length
+and closing line breaks, and the payload's length and SHA-1 digest where they are
+stated.  A dictionary may itself be compressed.  Skippable frames between records
+are passed over, as the format asks.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ DICTIONARY_BYTES = 1 << 16
 READ_BYTES = 1 << 16
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ID = re.compile(rb"<urn:x-page:(-?\d+)>")
-HEADERS_NEEDED = (b"warc-type", b"warc-record-id", b"warc-date", b"warc-payload-digest", b"content-length")
+HEADERS_NEEDED = (b"warc-type", b"warc-record-id", b"warc-date", b"content-length")
 
 
 def payload_digest(sha1: bytes) -> str:
@@ -92,25 +93,37 @@ def parse_record(data: bytes) -> dict:
     length = int(headers[b"content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"the block should have {length} bytes, then two line breaks")
-    http, found, payload = rest[:length].partition(b"\r\n\r\n")
-    if not found:
-        raise ValueError("no HTTP header")
-    size = int(_headers(http.split(b"\r\n")[1:])[b"content-length"])
-    kind = headers[b"warc-type"].decode()
-    digest = headers[b"warc-payload-digest"].decode().removeprefix("sha1:")
-    if kind == "response" and (len(payload) != size or payload_digest(hashlib.sha1(payload).digest()) != digest):
-        raise ValueError("the payload does not match its length or digest")
-    ids = [ID.fullmatch(headers.get(h, b"")) for h in (b"warc-record-id", b"warc-refers-to")]
-    page_id, refers_to = (int(m[1]) if m else None for m in ids)
-    if kind == "revisit" and refers_to is None:
+    kind, block = headers[b"warc-type"].decode(), rest[:length]
+    payload, stated = block, None
+    if headers.get(b"content-type", b"").lower().startswith(b"application/http"):
+        http, found, payload = block.partition(b"\r\n\r\n")
+        if not found:
+            raise ValueError("no end of the HTTP header")
+        fields = _headers(http.split(b"\r\n")[1:])
+        stated = int(fields[b"content-length"]) if b"content-length" in fields and b"transfer-encoding" not in fields else None
+    algorithm, _, digest = headers.get(b"warc-payload-digest", b"").decode().rpartition(":")
+    if kind != "revisit":
+        made = payload_digest(hashlib.sha1(payload).digest())
+        if stated not in (None, len(payload)) or (algorithm.lower() == "sha1" and digest.upper() != made):
+            raise ValueError("the payload does not match its length or digest")
+        stated, digest = len(payload), made
+    page_id, refers_to = (int(m[1]) if m else None for m in (ID.fullmatch(headers.get(h, b"")) for h in (b"warc-record-id", b"warc-refers-to")))
+    if kind == "revisit" and not headers.keys() & {b"warc-refers-to", b"warc-refers-to-target-uri", b"warc-payload-digest"}:
         raise ValueError("a revisit that refers to no record")
     url = headers.get(b"warc-target-uri")
     return {
-        "page_id": page_id, "url": url and url.decode(), "record_type": kind, "payload": payload if kind == "response" else None,
-        "payload_bytes": size, "payload_digest": digest, "refers_to": refers_to,
+        "page_id": page_id, "url": url and url.decode("utf-8", "replace"), "record_type": kind, "payload": None if kind == "revisit" else payload,
+        "payload_bytes": stated, "payload_digest": digest or None, "refers_to": refers_to, "record_id": headers[b"warc-record-id"].decode(),
     }
 
 
+def _dictionary(frame: bytes) -> zstandard.ZstdCompressionDict:
+    """The dictionary of an archive's first frame, which may be compressed."""
+    if frame[:4] == zstandard.FRAME_HEADER:
+        frame = zstandard.ZstdDecompressor().decompressobj().decompress(frame)
+    return zstandard.ZstdCompressionDict(frame)
+
+
 def archive_records(content: bytes) -> Iterator[bytes]:
     """Each record of an archive, decompressed one frame at a time."""
     data, at = memoryview(content), 0
@@ -119,7 +132,7 @@ def archive_records(content: bytes) -> Iterator[bytes]:
         magic, size = struct.unpack_from("<2I", data, at) if at + 8 <= len(data) else (0, 0)
         if magic & 0xFFFFFFF0 == SKIPPABLE_MAGIC:
             if at == 0 and magic == DICTIONARY_MAGIC:
-                reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data[8 : 8 + size]))
+                reader = zstandard.ZstdDecompressor(dict_data=_dictionary(bytes(data[8 : 8 + size])))
             at += 8 + size
             continue
         frame, parts = reader.decompressobj(), []
@@ -166,14 +179,15 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record: ``page_id, url, record_type, payload, payload_bytes, payload_digest, refers_to``.
+    """One row per record: ``page_id, url, record_type, payload, payload_bytes, payload_digest, refers_to, record_id``.
 
     ``payload`` is NULL for revisits; length and digest are always those of the
-    full payload.  A damaged record is an error that names its file.
+    full payload, as far as a revisit states them.  ``page_id`` and ``refers_to`` are
+    NULL in archives of other tools.  A damaged record is an error that names its file.
     """
     schema = pa.schema([
         ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload", pa.binary()),
-        ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64()),
+        ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("record_id", pa.string()),
     ])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,5 +204,5 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    out = "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long"
-    return read_whole_files(spark, folder).mapInArrow(unpack, out)
+    out = "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long, record_id string"
+    return read_whole_files(spark, folder, "*.warc.zst").mapInArrow(unpack, out)

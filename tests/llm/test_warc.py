@@ -1,8 +1,10 @@
 import os
+import struct
 from base64 import b32encode
 from hashlib import sha1
 
 import pytest
+import zstandard
 
 from patentlens.llm import warc
 from tests.llm.corpus import ODD_TEXTS, prose
@@ -45,3 +47,32 @@ def test_damaged_records_are_errors(old, new):
     assert warc.parse_record(good)["payload"] == b"hello"
     with pytest.raises(ValueError):
         warc.parse_record(good.replace(old, new))
+
+
+def other_record(kind, block, *headers):
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}>", "WARC-Date: 2020-01-01T00:00:00Z", *headers, f"Content-Length: {len(block)}"]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_tools(spark, scratch):
+    http = "Content-Type: application/http; msgtype=response"
+    digest = "WARC-Payload-Digest: sha1:" + b32encode(sha1(b"<p>hi</p>").digest()).decode()
+    records = [
+        other_record("warcinfo", b"software: crawler\r\n", "Content-Type: application/warc-fields"),
+        other_record("request", b"GET / HTTP/1.1\r\nHost: example.org\r\n\r\n", "Content-Type: application/http; msgtype=request"),
+        other_record("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n<p>hi</p>", http, digest, "WARC-Target-URI: http://example.org/"),
+        other_record("revisit", b"", "WARC-Refers-To-Target-URI: http://example.org/", digest),
+        other_record("metadata", b""),
+    ]
+    dictionary = prose(1, 400).encode()
+    writer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+    packed = zstandard.ZstdCompressor().compress(dictionary)
+    os.mkdir(f"{scratch}/w")
+    with open(f"{scratch}/w/other.warc.zst", "wb") as f:
+        f.write(struct.pack("<2I", warc.DICTIONARY_MAGIC, len(packed)) + packed + b"".join(map(writer.compress, records)))
+    got = {r.record_type: r for r in warc.read_archives(spark, f"{scratch}/w").collect()}
+    assert {k: r.payload if r.payload is None else bytes(r.payload) for k, r in got.items()} == {
+        "warcinfo": b"software: crawler\r\n", "request": b"", "response": b"<p>hi</p>", "revisit": None, "metadata": b"",
+    }
+    assert got["response"].url == "http://example.org/" and got["revisit"].payload_digest == got["response"].payload_digest
+    assert got["warcinfo"].record_id == "<urn:uuid:warcinfo>" and got["warcinfo"].page_id is None
