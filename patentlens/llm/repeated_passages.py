@@ -12,8 +12,8 @@ sorting all suffixes, which is done in blocks, one bucket of suffixes at a time:
     are sorted by all ``LENGTH`` bytes; the ties tell the repeated suffixes.
 
 Only ties matter, not the order between different strings, so buckets are sorted
-by fingerprints of the bytes: 127 bits where a tie removes text, so that even
-among 10**14 strings a chance match is less likely than one in a billion.
+by fingerprints of the bytes: 95 bits where a tie removes text, so that even among
+10**13 strings the odds of a single chance match are about one in a thousand.
 Suffixes travel between tasks as packed
 arrays of fingerprint, document and position, never with their text.  Documents
 equal to an earlier one are settled beforehand.  Each task settles the repeats
@@ -39,7 +39,7 @@ LENGTH = 100
 COVER, PERIOD = (0, 1, 3, 13, 32, 36, 43, 52), 57
 # Bytes of each fingerprint that are sent to find candidates, and to find repeats.
 # A chance match among candidates only costs time.
-CANDIDATE_KEY, EXACT_KEY = 5, 16
+CANDIDATE_KEY, EXACT_KEY = 5, 12
 # Suffixes sent at a time, and bytes of text hashed at a time.
 SENT_SUFFIXES = 1 << 21
 HASHED_BYTES = 1 << 20
