@@ -117,7 +117,8 @@ class WordMemory:
         missing.update(zip(new, self.compute(new)))
         if len(self.recent) + len(missing) > self.half:
             self.recent, self.older = {}, self.recent
-        self.recent.update({w: value for w, value in missing.items() if len(w) <= self.longest})
+        short = max(map(len, missing)) <= self.longest
+        self.recent.update(missing if short else {w: value for w, value in missing.items() if len(w) <= self.longest})
         for i in places:
             found[i] = missing[words[i]]
         return found
