@@ -32,8 +32,11 @@ from pyspark.sql.types import StructType
 
 from patentlens.plans import classification as cls
 from patentlens.plans import gov_interest as gi
+from patentlens.plans import owner_fields as of
 from patentlens.plans import owners as ow
+from patentlens.plans.keyword_lists import typical_pairs
 from patentlens.plans.owner_names import main_owner_names
+from patentlens.plans.passages import closest_passages
 from patentlens.plans import portfolio as pf
 from patentlens.plans import quality
 from patentlens.plans import search_index as si
@@ -45,7 +48,7 @@ from patentlens.sources.csv import declare_csv_view, read_csv_export, read_folde
 from patentlens.sources.json import json_records, read_json_lines, write_json_lines
 from patentlens.sources.keywords import read_keyword_files
 from patentlens.sources.tables import REQUIRED_COLUMNS
-from patentlens.sources.versions import current_version, new_version, publish
+from patentlens.sources.versions import current_version, new_version, publish, published_versions
 
 Schemas = dict[str, StructType] | None
 
@@ -401,6 +404,58 @@ def newest_result(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_newest(spark, output_dir)}/table")
 
 
+def passage_search_job(
+    spark: SparkSession, detail_csv: str, output_dir: str | None = None, word_a: str = "cache", word_b: str = "coherency"
+) -> DataFrame:
+    """Where two search words stand closest together in each patent's description, as JSON."""
+    out = _out(spark, output_dir, "passage-search")
+    found = closest_passages(_csv(spark, detail_csv, "detail_text"), word_a, word_b)
+    return _json_result(spark, found, f"{out}/passages", "length", "patent_id")
+
+
+def keyword_list_mining_job(spark: SparkSession, gov_csv: str, output_dir: str | None = None, keywords: int = 10) -> DataFrame:
+    """Draft a keyword-pair list for every research class from its own texts.
+
+    ``{output_dir}/lists`` holds a folder ``list_name=CLASS`` with one text file of
+    ``wordA,wordB`` lines per class, which the keyword-pair jobs take as their
+    keyword files.  The pairs with their numbers of patents are stored as JSON.
+    """
+    out = _out(spark, output_dir, "keyword-lists")
+    gov = _staged(spark, _csv(spark, gov_csv, "gov_interest"), out, "gov_interest")
+    order = ["class", F.desc("patents"), "wordA", "wordB"]
+    pairs = _json_result(spark, typical_pairs(gov, keywords), f"{out}/pairs", *order)
+    lines = pairs.repartition("class").sortWithinPartitions(*order)
+    line = F.concat_ws(",", "wordA", "wordB").alias("value")
+    lines.select(F.col("class").alias("list_name"), line).write.partitionBy("list_name").text(f"{out}/lists")
+    return pairs
+
+
+def weekly_update_job(
+    spark: SparkSession, patent_csv: str, assignee_csv: str, cpc_csv: str, output_dir: str | None = None
+) -> DataFrame:
+    """Take one delivery of grants into the stored profile of every organisation's technology fields.
+
+    The first delivery into ``output_dir`` starts the profile; each further one
+    updates it from the stored result, without its exports.  A delivery that fails
+    half-way changes nothing, and one that arrives again counts no patent twice.
+    Run one update at a time.  :func:`newest_result` reads the profile.  Every
+    version also holds the patents it counted first, so all of them are needed.
+    """
+    out = _out(spark, output_dir, "owner-fields")
+    earlier, version = published_versions(spark, out), new_version(spark, out)
+    cpc = _csv(spark, cpc_csv, "cpc", required=["patent_id", "cpc_subclass"])
+    new = delivered = saved(of.delivered_fields(_csv(spark, patent_csv, "patent"), _csv(spark, assignee_csv, "assignee"), cpc))
+    if earlier:
+        new = of.not_counted(delivered, spark.read.parquet(*[f"{v}/counted" for v in earlier]))
+    new.select(*of.FIELD, "patent_id").sort("patent_id").write.parquet(f"{version}/counted")
+    new = spark.read.parquet(f"{version}/counted")
+    schema = f"{pf.ORG} string, cpc_subclass string, patents long, last_date date"
+    profile = spark.read.parquet(f"{earlier[-1]}/table") if earlier else spark.createDataFrame([], schema)
+    of.updated_profile(profile, delivered, new).write.parquet(f"{version}/table")
+    publish(spark, version)
+    return spark.read.parquet(f"{version}/table").orderBy(*of.FIELD)
+
+
 def load_exports_job(
     spark: SparkSession, exports: Mapping[str, str], output_dir: str | None = None, schemas: Schemas = None
 ) -> DataFrame:
@@ -494,6 +549,9 @@ _CLI_JOBS = {
     "cpc-levels": (cpc_level_report_job, ["cpc_csv"], {}),
     "owner-names": (owner_name_matching_job, ["assignee_csv"], {}),
     "text-search-index": (text_search_index_job, ["detail_csv"], {}),
+    "passage-search": (passage_search_job, ["detail_csv"], {"word_a": "cache", "word_b": "coherency"}),
+    "keyword-list-mining": (keyword_list_mining_job, ["gov_csv"], {"keywords": 10}),
+    "weekly-update": (weekly_update_job, ["patent_csv", "assignee_csv", "cpc_csv"], {}),
     "table-to-json": (table_to_json_job, ["csv_path"], {"schema": ""}),
 }
 

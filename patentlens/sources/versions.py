@@ -45,3 +45,8 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
         if folder_exists(spark, f"{folder}/{name}/{MARK}"):
             return f"{folder}/{name}"
     return None
+
+
+def published_versions(spark: SparkSession, folder: str) -> list[str]:
+    """All published versions, oldest first, for results whose versions add to each other."""
+    return [f"{folder}/{name}" for name in _versions(spark, folder) if folder_exists(spark, f"{folder}/{name}/{MARK}")]

@@ -1,9 +1,10 @@
 """Each report against its reference SQL, run by DuckDB over the same Parquet tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from patentlens import reports
-from patentlens.plans import classification, owners, themes
+from patentlens.plans import classification, keyword_lists, owner_fields, owners, passages, themes
 from patentlens.sources.tables import read_tables
 from tests import oracle
 
@@ -85,15 +86,25 @@ STREAMING_SQL = {
 
 COMPANY = "Norvale Limited"
 
+
+def profile_of_one_delivery(patent, assignee, cpc):
+    delivered = owner_fields.delivered_fields(patent, assignee, cpc)
+    none = delivered.select(*owner_fields.FIELD, F.lit(0).cast("long").alias("patents"), "last_date").limit(0)
+    return owner_fields.updated_profile(none, delivered, delivered)
+
+
 # Reference SQL file -> the tables and the analysis that only jobs run.
 ANALYSIS_FOR_SQL = {
+    "closest_passages": (["detail_text"], passages.closest_passages),
     "closest_rivals": (["assignee", "cpc"], lambda a, c: owners.closest_rivals(a, c, COMPANY)),
     "co_owner_network": (["assignee"], owners.co_owner_network),
     "cpc_level_counts": (["cpc"], classification.cpc_level_counts),
     "emerging_terms": (["detail_text", "patent"], themes.emerging_terms),
+    "owner_fields": (["patent", "assignee", "cpc"], profile_of_one_delivery),
     "portfolio_gaps": (["assignee", "cpc"], lambda a, c: owners.portfolio_gaps(a, c, COMPANY)),
     "similar_to_listed": (["detail_text", "patent_ids"], lambda d, i: themes.similar_to_listed(d, i.where("list_name = 'litigation.csv'"))),
     "suggested_classes": (["detail_text", "keyword_lines"], themes.suggested_classes),
+    "typical_pairs": (["gov_interest"], keyword_lists.typical_pairs),
 }
 
 
