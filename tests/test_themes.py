@@ -6,6 +6,7 @@ import random
 import pytest
 
 from patentlens.plans import themes as th
+from patentlens.plans import topics as tp
 from patentlens.plans.topics import patent_topics
 
 
@@ -55,3 +56,17 @@ def test_planted_topics_are_found(spark):
     assert all(set(row.words.split()) == set(planted[int(p[1:]) % 3]) and row.share > 0.8 for p, row in main.items())
     assert rows == patent_topics(detail, topics=3, steps=40, step_share=0.5, label_words=6).collect()
     assert patent_topics(details(spark, [("none", "a b")])).count() == 0
+
+
+def test_word_counts_are_made_once_for_all_steps(spark, monkeypatch):
+    seen, fit = [], tp.LDA.fit
+
+    def watched(lda, counted):
+        seen.append((counted, counted.storageLevel.useMemory))
+        return fit(lda, counted)
+
+    monkeypatch.setattr(tp.LDA, "fit", watched)
+    detail = details(spark, [(f"P{i}", ["valve pump", "lens mirror", "gene cell"][i % 3]) for i in range(12)])
+    assert patent_topics(detail, topics=2, steps=2, step_share=1.0).count() == 24
+    (counted, kept), = seen
+    assert kept and not counted.storageLevel.useMemory
