@@ -20,6 +20,10 @@ from patentlens.session import saved
 from patentlens.sources.keywords import pair_table
 
 
+# Characters of text per task where a task holds every patent's distinct words at once.
+TASK_CHARACTERS = 8_000_000
+
+
 def _words(stop_words: Sequence[str] = ()) -> Column:
     """Tokens of a description without empty and stop words."""
     return F.filter(space_tokens("description_text"), lambda w: ~w.isin("", *stop_words))
@@ -73,16 +77,21 @@ def emerging_terms(detail: DataFrame, patent: DataFrame, split: int = 2015) -> D
     old ones; it is NULL, and comes first, for words that no old patent uses.
     A patent with grant rows on both sides counts on both.
     """
+    described = detail.where(F.rtrim("description_text") != "").select("patent_id", "description_text")
+    # Both tables are dealt out by patent into as many parts as the text needs: a
+    # patent's words meet in one task, whose memory does not grow with the input.
+    characters = described.agg(F.sum(F.length("description_text"))).first()[0] or 0
+    parts = max(int(detail.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-characters // TASK_CHARACTERS))
     year = grant_year("patent_date")
     ages = (
         patent.select("patent_id", (year < split).alias("old"), (year >= split).alias("new"))
+        .repartition(parts, "patent_id")
         .groupBy("patent_id")
         .agg(F.bool_or("old").alias("old"), F.bool_or("new").alias("new"))
         .where("old OR new")
     )
-    described = detail.where(F.rtrim("description_text") != "")
     words = F.explode(F.array_distinct(_words())).alias("value")
-    used = described.join(ages, "patent_id").select("patent_id", "old", "new", words).distinct()
+    used = described.repartition(parts, "patent_id").join(ages, "patent_id").select("patent_id", "old", "new", words).distinct()
     counts = used.groupBy("value").agg(F.count_if("old").alias("old_patents"), F.count_if("new").alias("new_patents"))
     total = ages.join(described, "patent_id", "left_semi").agg(F.struct(F.count_if("old").alias("old"), F.count_if("new").alias("new"))).scalar()
     new_share, old_share = F.col("new_patents") / total["new"], F.col("old_patents") / total["old"]

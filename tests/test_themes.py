@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 
@@ -33,6 +34,19 @@ def test_emerging_terms(spark):
     assert got == [("quantum", 0, 1, None), ("valve", 1, 1, 1.0), ("lens", 2, 1, 0.5)]
 
 
+def test_more_text_is_dealt_to_more_tasks(spark, monkeypatch):
+    detail = details(spark, [(f"P{i}", f"valve word{i}") for i in range(50)] + [("P1", "valve lens")])
+    patent = spark.createDataFrame([(f"P{i}", f"20{10 + i % 10}-01-01") for i in range(50)], "patent_id string, patent_date string")
+    expected = th.emerging_terms(detail, patent).collect()
+    monkeypatch.setattr(th, "TASK_CHARACTERS", 10)
+    terms = th.emerging_terms(detail, patent)
+    characters = detail.toPandas()["description_text"].str.len().sum()
+    plan = terms._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(patent_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert dealt and set(map(int, dealt)) == {-(-characters // 10)}
+    assert terms.collect() == expected and {r.value: r.old_patents for r in expected}["valve"] == 25
+
+
 def test_class_with_the_largest_share_of_pairs(spark):
     lines = spark.createDataFrame(
         [("R2", 1, "﻿valve,pump\r"), ("R2", 2, "valve,pump"), ("R2", 3, "lens,mirror"), ("R1", 1, "lens,mirror"), ("R1", 2, "no comma"), ("R1", 3, "gear,shaft"), ("R3", 1, "v_lve,%ump")],
