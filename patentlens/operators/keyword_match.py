@@ -83,7 +83,9 @@ def like_regex(word: str) -> str:
     return "".join("." if ch == "_" else ".*" if ch == "%" else re.escape(ch) for ch in word)
 
 
-def _automaton_matcher(entries: list[tuple[str, bool, str, str]], key_cols: Sequence[str], text_cols: Sequence[str]):
+def _automaton_matcher(
+    entries: list[tuple[str, bool, str, str]], key_cols: Sequence[str], text_cols: Sequence[str], rows_at_once: int = 128
+):
     """Per-partition function: ``(key..., word)`` for each keyword found in a row.
 
     ``entries`` are ``(word, wild, anchor, regex)`` rows: the keyword table
@@ -94,7 +96,8 @@ def _automaton_matcher(entries: list[tuple[str, bool, str, str]], key_cols: Sequ
     text, instead of one substring search per word.  A wildcard word is then
     checked with its pattern only in texts holding its anchor (or in every
     text when it has no literal part).  The automaton is built once per
-    partition from the shipped list.
+    partition from the shipped list.  Hits are handed on after every
+    ``rows_at_once`` texts.
     """
 
     if importlib.util.find_spec("ahocorasick") is None:
@@ -119,7 +122,8 @@ def _automaton_matcher(entries: list[tuple[str, bool, str, str]], key_cols: Sequ
             automaton.add_word(key, key)
         if len(automaton):
             automaton.make_automaton()
-        for pdf in batches:
+        # A text can hold every keyword, so the hits of a whole batch may be many times its rows.
+        for pdf in (batch.iloc[i : i + rows_at_once] for batch in batches for i in range(0, len(batch), rows_at_once)):
             texts = [pdf[c].tolist() for c in text_cols]
             rows, found_words = [], []
             for i in range(len(pdf)):

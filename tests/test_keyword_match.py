@@ -4,13 +4,14 @@ import re
 import tempfile
 from collections import Counter
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from patentlens.functions.text import like_pattern
-from patentlens.operators.keyword_match import keyword_table, like_regex, word_hits
+from patentlens.operators.keyword_match import _automaton_matcher, keyword_table, like_regex, word_hits
 from patentlens.plans.text import pair_counts_all, pair_counts_all_lists, pair_counts_any
 
 ALPHABET = st.sampled_from(list("ab_%\\ \né"))
@@ -56,6 +57,15 @@ def test_automaton_and_scan_paths_agree(spark, literal):
     assert by_scan == {(pid, w, n) for (pid, w), n in expected.items()}
 
 
+def test_automaton_hands_hits_on_in_small_parts():
+    words = [f"w{i}." for i in range(50)]
+    texts = pd.DataFrame({"patent_id": range(1000), "text": " ".join(words)})
+    parts = list(_automaton_matcher([(w, False, "", "") for w in words], ["patent_id"], ["text"], 100)(iter([texts])))
+    assert [len(p) for p in parts] == [100 * 50] * 10
+    found = pd.concat(parts)
+    assert len(found.drop_duplicates()) == 1000 * 50 and set(found["patent_id"]) == set(range(1000))
+
+
 @pytest.mark.parametrize("size", [2, 400])
 def test_a_report_matches_short_and_long_lists_alike(spark, size):
     gov = spark.createDataFrame([("P1", "R1", "w1 and w2", None)], "patent_id string, rpc_num string, abstract string, description string")
