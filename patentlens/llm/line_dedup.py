@@ -7,11 +7,9 @@ Two lines match when the Jaccard similarity of their sets is at least
 Equal sets are compared once.  Every set orders its shingles by rarity in the
 whole corpus.  Matching sets then share a shingle among the first few of both
 (prefix filter), are of similar size (length filter) and have room for enough
-shared shingles after the one they meet at (positional filter).  What passes
-is verified on the full sets.  A set is first compared with the earliest of all it
-meets, which settles large groups of variants with one comparison per line.  Those
-left are compared with the earliest at each of their shingles, and only what is
-then still without a match with all others.
+shared shingles after the one they meet at (positional filter).  Sketches of
+the sets rule out most of the pairs that differ in too many shingles.  Every pair
+that passes is verified on the full sets, so no match is left out.
 
 Everything runs as DataFrame expressions inside Spark's own engine.
 """
@@ -23,11 +21,14 @@ from pyspark.sql import functions as F
 
 from patentlens.llm.common import full_text, saved, with_row_keys
 from patentlens.llm.decontamination import bound, shingles
+from patentlens.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Rarity is counted in this many slots of hashed shingles.
 SLOTS = 1 << 16
+# A set's sketch has this many words of 64 bits, a power of two.
+SKETCH_WORDS = 4
 # Line places broadcast at most, at 24 bytes each; more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -72,27 +73,52 @@ def _ordered(content: Column, rarity: Column) -> Column:
     return F.sort_array(places)
 
 
-def _may_match(n: str, m: str, i: str, j: str, t: float) -> Column:
-    """Length and positional filter for sets of n and m shingles that share their i-th and j-th."""
-    n, m, i, j = map(F.col, (n, m, i, j))
+def _sketch(s: Column, word: int) -> Column:
+    """One word of a set's sketch: each bit is the parity of the shingles that fall on it.
+
+    A shingle falls on one bit of one word.
+    """
+
+    def add(bits: Column, x: Column) -> Column:
+        here = (F.shiftright(x, 6).bitwiseAND(SKETCH_WORDS - 1) == word).cast("long")
+        return bits.bitwiseXOR(F.call_function("shiftleft", here, x.bitwiseAND(63).cast("int")))
+
+    return F.aggregate(s, F.lit(0).cast("long"), add)
+
+
+def _may_match(t: float) -> Column:
+    """Length, positional and sketch filter for sets of n and m shingles that share their i-th and j-th.
+
+    Each bit in which two sketches differ stands for a shingle that only one set has.
+    """
+    n, m, i, j = map(F.col, ("n", "m", "i", "j"))
     most = F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1)
-    return (F.least(n, m) >= t * F.greatest(n, m) - 1e-9) & ((1 + t) * most >= t * (n + m) - 1e-9)
+    apart = sum(F.bit_count(F.col(f"a{w}").bitwiseXOR(F.col(f"b{w}"))) for w in range(SKETCH_WORDS))
+    return (F.least(n, m) >= t * F.greatest(n, m) - 1e-9) & ((1 + t) * most >= t * (n + m) - 1e-9) & ((1 + t) * apart <= (1 - t) * (n + m) + 1e-9)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """``set, first, match``: the earliest verified match of each set in ``set, first, match``."""
-    pairs = saved(pairs.distinct())
-    places = pairs.select("first").union(pairs.select("match")).distinct().select("first.doc_id", "first.line")
+def _full_sets(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """``place, s, a0, a1...``: the shingles and the sketch of each line in ``places``."""
+    places = places.select("first.doc_id", "first.line")
     places = F.broadcast(places) if places.count() <= MAX_BROADCAST_ROWS else places
     sets = _lines(docs).join(places, ["doc_id", "line"]).select(F.struct("doc_id", "line").alias("place"), _shingles(F.col("content")).alias("s"))
-    sets = saved(sets)
-    a, b = sets.toDF("first", "a"), sets.toDF("match", "b")
+    return sets.select("place", "s", *[_sketch(F.col("s"), w).alias(f"a{w}") for w in range(SKETCH_WORDS)])
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Those of the pairs ``first, match`` of lines whose full sets are similar enough."""
+    a, b = sets.select("place", "s").toDF("first", "a"), sets.select("place", "s").toDF("match", "b")
     similar = bound(F.size(F.array_intersect("a", "b")), lambda shared: shared >= threshold * (F.size("a") + F.size("b") - shared) - 1e-9)
-    return pairs.join(a, "first").join(b, "match").where(similar).groupBy("set").agg(F.min("match").alias("match"))
+    return pairs.join(a, "first").join(b, "match").where(similar).select("first", "match")
 
 
-def _repeated(rows: DataFrame, text_col: str, threshold: float) -> DataFrame:
-    """The result of ``repeated_lines`` with the key ``_row`` of each document as its id."""
+def _compared(rows: DataFrame, text_col: str, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Lines, distinct sets and the links between these, with the key ``_row`` of each document as its id.
+
+    ``set, place`` of every line with words, ``set, first, copies`` with the
+    earliest line of each set, and ``first, match`` for every two sets that match,
+    the earlier one as ``match``.
+    """
     docs = rows.select(F.col("_row").alias("doc_id"), _spaced(full_text(text_col)).alias("text"))
     rarity = _rarity(docs)
 
@@ -101,39 +127,72 @@ def _repeated(rows: DataFrame, text_col: str, threshold: float) -> DataFrame:
         return F.struct(F.xxhash64(s).alias("set"), F.size(s).alias("n"), prefix.alias("prefix"))
 
     found = _lines(docs).select(F.struct("doc_id", "line").alias("place"), bound(_ordered(F.col("content"), rarity), summary).alias("s"))
-    lines = saved(found).select("place", "s.set", "s.n", "s.prefix").where("n > 0")
-
-    sets = lines.groupBy("set").agg(F.min("place").alias("first"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    meeting = Window.partitionBy("shingle")
-    entries = sets.select("set", "first", "n", F.posexplode("prefix").alias("at", "shingle"))
-    shared = saved(
-        entries.withColumn("size", F.count(F.lit(1)).over(meeting))
-        .withColumn("earliest", F.min(F.struct("first", "n", "at")).over(meeting))
-        .where("size > 1")
-        .select("set", "first", "n", "at", "shingle", "earliest.first", F.col("earliest.n").alias("m"), F.col("earliest.at").alias("j"))
-        .toDF("set", "first", "n", "at", "shingle", "match", "m", "j")
-    )
-    earlier = F.col("match") < F.col("first")
-    tried = shared.where(earlier & _may_match("n", "m", "at", "j", threshold)).select("set", "first", "match")
-    matches = saved(_verified(tried.groupBy("set", "first").agg(F.min("match").alias("match")), docs, threshold))
-    matches = saved(matches.unionByName(_verified(tried.join(matches.select("set"), "set", "left_anti"), docs, threshold)))
-    open_sets = shared.join(matches.select("set"), "set", "left_anti").select("set", "first", "n", "at", "shingle", F.col("match").alias("tried"))
-    others = shared.select("shingle", F.col("first").alias("match"), F.col("n").alias("m"), F.col("at").alias("j"))
-    rest = open_sets.join(others, "shingle").where(earlier & (F.col("match") != F.col("tried")) & _may_match("n", "m", "at", "j", threshold))
-    matches = matches.unionByName(_verified(rest.select("set", "first", "match"), docs, threshold))
-
-    first = lines.groupBy("set").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
-    removed = first.join(matches, "set", "left").where("copies > 1 OR match IS NOT NULL")
-    repeated = lines.select("set", "place").join(removed, "set").where("match IS NOT NULL OR place > first")
-    match = F.coalesce("match", "first")
+    lines = saved(found).select("place", "s.*").where("n > 0")
+
+    sets = lines.groupBy("set").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    entries = sets.select("set", F.posexplode("prefix").alias("i", "shingle"))
+    meeting = entries.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("size > 1").drop("size")
+    shared = saved(meeting.join(sets.select("set", "first", "n"), "set").drop("set"))
+    full = saved(_full_sets(shared.select("first").distinct(), docs))
+    shared = saved(shared.join(full.drop("s").withColumnRenamed("place", "first"), "first"))
+    others = shared.withColumnsRenamed({"first": "match", "n": "m", "i": "j"} | {f"a{w}": f"b{w}" for w in range(SKETCH_WORDS)})
+    pairs = shared.join(others, "shingle").where((F.col("match") < F.col("first")) & _may_match(threshold))
+    links = saved(_verified(saved(pairs.select("first", "match").distinct()), full, threshold))
+    return lines.select("set", "place"), sets.select("set", "first", "copies"), links
+
+
+def _repeated(rows: DataFrame, text_col: str, threshold: float) -> DataFrame:
+    """The result of ``repeated_lines`` with the key ``_row`` of each document as its id."""
+    lines, sets, links = _compared(rows, text_col, threshold)
+    matches = links.groupBy("first").agg(F.min("match").alias("match"))
+    removed = sets.join(matches, "first", "left").where("copies > 1 OR match IS NOT NULL")
+    repeated = lines.join(removed, "set").where("match IS NOT NULL OR place > first")
+    match = F.least("match", "first")
     return repeated.select("place.doc_id", "place.line", match["doc_id"].alias("match_doc_id"), match["line"].alias("match_line"))
 
 
+def _linked(rows: DataFrame, text_col: str, threshold: float) -> DataFrame:
+    """The result of ``linked_lines`` with the key ``_row`` of each document as its id."""
+    lines, sets, links = _compared(rows, text_col, threshold)
+    ends = links.select(F.explode(F.array("first", "match")).alias("first"))
+    earlier = links.groupBy("first").agg(F.min("match").alias("match"))
+    classes = connected_components(links.toDF("u", "v")).toDF("first", "class")
+    found = sets.join(ends.groupBy("first").agg(F.count(F.lit(1)).alias("links")), "first", "left").join(earlier, "first", "left").join(classes, "first", "left")
+    found = found.select("set", "first", "match", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("class", "first").alias("class"))
+    return lines.join(found, "set").select(
+        "place.doc_id", "place.line", F.col("class.doc_id").alias("class_doc_id"), F.col("class.line").alias("class_line"),
+        F.col("first.doc_id").alias("same_doc_id"), F.col("first.line").alias("same_line"), "links",
+        (F.col("match").isNotNull() | (F.col("place") > F.col("first"))).alias("repeated"),
+    )
+
+
+def _with_ids(found: DataFrame, rows: DataFrame, id_col: str) -> DataFrame:
+    """``found`` with the documents' own ids in place of their keys."""
+    ids, columns = rows.select(F.col("_row"), F.col(id_col).alias("_id")), found.columns
+    for name in [c for c in columns if c.endswith("doc_id")]:
+        found = found.withColumnRenamed(name, "_row").join(ids, "_row").drop("_row").withColumnRenamed("_id", name)
+    return found.select(columns)
+
+
+def linked_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", threshold: float = SIMILARITY) -> DataFrame:
+    """One row per line with words, with the class of similar lines that it belongs to.
+
+    ``class_doc_id, class_line`` is the earliest line reachable over matches, so
+    two lines that match always share a class.  ``same_doc_id, same_line`` is the earliest
+    line with the same set of shingles, ``links`` the number of other sets that
+    match this one, and ``repeated`` tells whether an earlier line matches.
+    Lines, words and documents are those of ``repeated_lines``.
+    """
+    rows, same = with_row_keys(docs, text_col, id_col)
+    found = _linked(rows, text_col, threshold)
+    return found if same else _with_ids(found, rows, id_col)
+
+
 def repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", threshold: float = SIMILARITY) -> DataFrame:
     """One row per line to remove: ``doc_id, line, match_doc_id, match_line``.
 
     Lines are numbered from 0 and ordered by document id, then number; the
-    match is an earlier line of at least ``threshold`` similarity.  Words are
+    match is the earliest line of at least ``threshold`` similarity.  Words are
     runs of anything but ASCII white space, so line endings do not count.  Lines
     without words are never removed, NULL texts have no lines with words.
     Every row is a document of its own, also if it repeats an id or has none;
@@ -141,12 +200,7 @@ def repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     """
     rows, same = with_row_keys(docs, text_col, id_col)
     found = _repeated(rows, text_col, threshold)
-    if same:
-        return found
-    ids = rows.select("_row", F.col(id_col).alias("_id"))
-    for name in ("doc_id", "match_doc_id"):
-        found = found.withColumnRenamed(name, "_row").join(ids, "_row").drop("_row").withColumnRenamed("_id", name)
-    return found.select("doc_id", "line", "match_doc_id", "match_line")
+    return found if same else _with_ids(found, rows, id_col)
 
 
 def drop_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", threshold: float = SIMILARITY) -> DataFrame:

@@ -81,8 +81,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line that repeats an earlier one, exactly or nearly."""
-    return line_dedup.repeated_lines(read(spark, data_dir, "documents"))
+    """The class of similar lines and the number of matches of each line."""
+    return line_dedup.linked_lines(read(spark, data_dir, "documents"))
 
 
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,37 @@ def test_removes_what_all_pairs_would(spark):
     assert all((x.match_doc_id, x.match_line) < (x.doc_id, x.line) for x in found)
 
 
+def test_every_match_counts_and_joins_classes(spark):
+    words = prose(7, 60).split()
+    # The middle line matches both others, which do not match each other.
+    ends = [" ".join(words[:50]), " ".join(words[8:58]), " ".join(words[4:54])]
+    texts = [ends[0] + "\nMenu", ends[1], ends[2] + "\n\nMenu", ends[2] + "\r\nalone", None]
+    found = {(r.doc_id, r.line): tuple(r)[2:] for r in ld.linked_lines(documents(spark, texts)).collect()}
+    assert found == {
+        (0, 0): (0, 0, 0, 0, 1, False),
+        (0, 1): (0, 1, 0, 1, 0, False),
+        (1, 0): (0, 0, 1, 0, 1, False),
+        (2, 0): (0, 0, 2, 0, 2, True),
+        (2, 2): (0, 1, 0, 1, 0, True),
+        (3, 0): (0, 0, 2, 0, 2, True),
+        (3, 1): (3, 1, 3, 1, 0, False),
+    }
+
+
+def test_variants_of_a_line_all_find_each_other(spark):
+    r, words = random.Random(3), prose(8, 70).split()
+    texts = []
+    for _ in range(60):
+        changed = list(words)
+        for _ in range(r.randrange(3)):
+            changed[r.randrange(70)] = f"new{r.randrange(50)}"
+        texts.append(" ".join(changed))
+    sets = {frozenset(tuple(t.split()[i : i + 5]) for i in range(66)) for t in texts}
+    links = {a: sum(a != b and len(a & b) >= 0.8 * len(a | b) for b in sets) for a in sets}
+    found = {x.doc_id: x.links for x in ld.linked_lines(documents(spark, texts)).collect()}
+    assert found == {i: links[frozenset(tuple(t.split()[j : j + 5]) for j in range(66))] for i, t in enumerate(texts)}
+
+
 def test_documents_lose_their_repeated_lines(spark):
     docs = documents(spark, ["one\ntwo", "two\n\nthree", None, "one"])
     kept = ld.drop_repeated_lines(docs)
