@@ -1,6 +1,8 @@
 import random
 import re
 
+import pyarrow as pa
+
 from patentlens.llm import line_dedup as ld
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -99,3 +101,28 @@ def test_rows_that_share_an_id_or_have_none_are_told_apart(spark):
     assert sorted("\n".join(text for _, text in kept[4:]).split()) == ["last"]
     found = ld.repeated_lines(docs).collect()
     assert sorted((r.doc_id or 9, r.line, r.match_doc_id or 9) for r in found)[:3] == [(1, 0, 1), (1, 1, 1), (2, 1, 1)] and len(found) == 5
+
+
+def test_only_lines_that_may_match_are_read_again(spark, monkeypatch):
+    shared, read = prose(5, 49), []
+    # Half of the lines share most of their shingles, but too few to match; the other half match.
+    texts = [f"{shared} {prose(50 + i, 11)}" for i in range(2)] + [f"{prose(9, 60)} new{i}" for i in range(2)]
+    full_sets = ld._full_sets
+    monkeypatch.setattr(ld, "_full_sets", lambda places, docs: read.extend(r[0] for r in places.collect()) or full_sets(places, docs))
+    found = ld.repeated_lines(documents(spark, texts)).collect()
+    assert [(r.doc_id, r.match_doc_id) for r in found] == [(3, 2)] and sorted(read) == [2, 3]
+
+
+def test_lines_are_cut_and_hashed_alike_wherever_they_stand():
+    lines = ["", "a b", " \t", "x" * 200 + " y", prose(1, 40), "été 東京 a b c d", "a b\r"]
+    texts = ["\n".join(lines), "\n".join(lines * 9000), "", None, lines[4]]
+    batch = pa.record_batch([pa.array(range(5)), pa.array(texts)], ["doc_id", "text"])
+    found, hashes = set(), {}
+    for sets in ld.line_sets(iter([batch])):
+        for doc, line, size, value in zip(sets.doc.tolist(), sets.line.tolist(), sets.sizes.tolist(), sets.hashes().tolist()):
+            words = (texts[doc].split("\n")[line] if doc != 1 else lines[line % 7]).split()
+            assert size == len({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))})
+            assert hashes.setdefault(tuple(words), value) == value
+            found.add((doc, line))
+    assert found == {(0, i) for i in (1, 3, 4, 5, 6)} | {(1, i) for i in range(63000) if i % 7 not in (0, 2)} | {(4, 0)}
+    assert len(set(hashes.values())) == len(hashes) == 4
