@@ -20,6 +20,7 @@ from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ from patentlens.llm.common import WordMemory, slices, text_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space next to other white space: only then can a pre-token cross " ".
 SPACE_RUN = re.compile(r"\s | \s|^ | $")
+# Pre-tokens of up to this many bytes are merged without a queue.
+SHORT_PIECE = 32
 
 
 class RankQueue:
@@ -92,6 +95,8 @@ class Encoder:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
+        if len(piece) <= SHORT_PIECE:
+            return self._merge_short(piece)
         rank_of, queue = self.ranks.get, self.queue
         push, pop, buckets = queue.push, queue.pop, queue.buckets
         n = len(piece)
@@ -124,6 +129,20 @@ class Encoder:
             i = after[i]
         return out
 
+    def _merge_short(self, piece: bytes) -> list[int]:
+        """The same for a few bytes, where looking through all pairs costs less than a queue."""
+        rank_of, none = self.ranks.get, len(self.tokens)
+        cuts = list(range(len(piece) + 1))
+        pairs = [rank_of(piece[i : i + 2], none) for i in range(len(piece) - 1)]
+        while pairs and (lowest := min(pairs)) < none:
+            i = pairs.index(lowest)
+            del pairs[i], cuts[i + 1]
+            if i < len(pairs):
+                pairs[i] = rank_of(piece[cuts[i] : cuts[i + 2]], none)
+            if i:
+                pairs[i - 1] = rank_of(piece[cuts[i - 1] : cuts[i + 1]], none)
+        return [self.ranks[piece[a:b]] for a, b in pairwise(cuts)]
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         out = []
         for word in words:

@@ -42,3 +42,11 @@ def test_queue_order():
     for entry in entries:
         queue.push(*entry)
     assert [queue.pop() for _ in entries] == sorted(entries) and not queue.buckets and queue.top == 0
+
+
+def test_short_pieces_merge_as_with_a_queue(ranks, monkeypatch):
+    r, made = random.Random(4), bb.Encoder(ranks)
+    pieces = [bytes(r.choices(b" aeinorst\xc3\xa9", k=r.randrange(1, 33))) for _ in range(2000)]
+    short = [made.merge(p) for p in pieces]
+    monkeypatch.setattr(bb, "SHORT_PIECE", 0)
+    assert short == [made.merge(p) for p in pieces]
