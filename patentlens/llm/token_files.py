@@ -26,11 +26,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentlens.llm.binary_files import read_whole_files, write_parts
-from patentlens.llm.common import WordMemory, saved, slices, text_bytes
+from patentlens.llm.common import WordMemory, saved, slices
 
 BLOCK = 8192
 COVERED = 0.98
@@ -39,6 +40,9 @@ MAGIC_MISSING = b"PFORIDN1"
 END_ID = 2
 # Latin letters with and without marks.
 LATIN = range(0x41, 0x180)
+# Texts whose words are looked up together, and words that are remembered.
+ENCODED_TEXTS = 4096
+REMEMBERED_WORDS = 600_000
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -134,8 +138,9 @@ class Encoder:
     """Encodes texts with the tokenizers library, word by word.
 
     The tokenizer must drop white space, as those with word ends do: its ids for
-    a text are then those of the text's words.  Words seen before are not
-    encoded again.
+    a text are then those of the text's words.  Words seen before are not encoded
+    again, nor are words that differ from them in case or in a last full stop or
+    comma only, if the tokenizer makes nothing of that but one more id.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -143,16 +148,18 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.words = WordMemory(self._encode_words)
+        self.words = WordMemory(self._encode_words, REMEMBERED_WORDS)
         self.letters = self._letters()
-        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([.,]?)").fullmatch if self.letters else lambda word: None
-        self.ends = {end: self._merge(end) for end in ("", ".", ",")}
+        self.plain = f"[{''.join(map(chr, self.letters))}]+" if self.letters else r"[^\s\S]"
+        self.is_plain = re.compile(self.plain).fullmatch
+        self.ends = pa.array([b"", *map(self._merge, ".,")], pa.large_binary())
 
     def _letters(self) -> dict[int, str]:
         """What the tokenizer makes of each Latin letter before it merges.
 
         Empty unless it treats words of these letters, and a full stop or comma
-        after them, as nothing but their characters in a row.
+        after them, as nothing but their characters in a row.  Only letters that
+        it does not tell from their lower case are taken.
         """
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         if normalizer is None or splitter is None:
@@ -161,32 +168,47 @@ class Encoder:
         def pieces(text: str) -> list[str]:
             return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
 
-        found = {i: pieces(chr(i)) for i in LATIN if chr(i).isalpha()}
-        letters = {i: made[0] for i, made in found.items() if len(made) == 1}
+        alphabet = [chr(i) for i in LATIN if chr(i).isalpha()]
+        lower = pc.utf8_lower(pa.array(alphabet)).to_pylist()
+        letters = {ord(c): made[0] for c, low in zip(alphabet, lower) if low in alphabet and len(made := pieces(c)) == 1 and made == pieces(low)}
         word = "".join(map(chr, letters))
+        if any(chr(i).islower() and i < 128 and made != chr(i) for i, made in letters.items()):
+            return {}
         return letters if all(pieces(word + end) == ["".join(letters.values()), end] for end in ".,") else {}
 
     def _merge(self, piece: str) -> bytes:
         return array("I", [token.id for token in self.tokenizer.model.tokenize(piece)]).tobytes()
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         """Words of Latin letters go straight to the merges; the others need the whole tokenizer."""
-        out: list[bytes | None] = []
-        others: list[str] = []
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            plain = self.plain(text)
-            if plain is None:
-                others.append(text)
-                out.append(None)
-            else:
-                out.append(self._merge(plain[1].translate(self.letters)) + self.ends[plain[2]])
+        plain = list(map(self.is_plain, words))
+        others = [word for word, letters in zip(words, plain) if not letters]
         encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False) if others else ())
-        return [array("I", next(encoded).ids).tobytes() if ids is None else ids for ids in out]
-
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a whole UTF-8 text."""
-        return np.frombuffer(b"".join(self.words.values(text.split())), "<u4")
+        out = []
+        for word, letters in zip(words, plain):
+            if letters:  # lower-case ASCII letters stay as they are
+                out.append(self._merge(word if word.isascii() else word.translate(self.letters)))
+            else:
+                out.append(array("I", next(encoded).ids).tobytes())
+        return out
+
+    def _distinct(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some different words."""
+        plain = pc.match_substring_regex(words, f"^{self.plain}[.,]?$") if self.letters else pa.array(np.zeros(len(words), bool))
+        stems = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(words, ".,")), words).dictionary_encode()
+        found = pa.array(self.words.values(stems.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        end = pc.if_else(pc.ends_with(words, "."), 1, pc.if_else(pc.ends_with(words, ","), 2, 0))
+        return pc.binary_join_element_wise(found.take(stems.indices), self.ends.take(pc.if_else(plain, end, 0)), pa.scalar(b"", pa.large_binary()))
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each whole text; NULL counts as empty."""
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        each = words.flatten().dictionary_encode()
+        ids = self._distinct(each.dictionary).take(each.indices)
+        sizes = pc.binary_length(ids).to_numpy() // 4
+        stream = np.frombuffer(ids.buffers()[2] or b"", "<u4", int(sizes.sum()))
+        last = np.cumsum(pc.list_value_length(words).to_numpy())
+        return np.split(stream, np.append(0, np.cumsum(sizes))[last[:-1]])
 
 
 _encoders: dict[str, Encoder] = {}
@@ -214,9 +236,9 @@ def write_token_files(
         made = _encoder(tokenizer_json)
 
         def documents() -> Iterator[tuple[int, np.ndarray]]:
-            for batch in slices(batches):
-                for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-                    yield doc_id, np.append(made.encode(text), np.uint32(end_id))
+            for batch in slices(batches, ENCODED_TEXTS):
+                for doc_id, ids in zip(batch.column(0).to_pylist(), made.encode(batch.column(1))):
+                    yield doc_id, np.append(ids, np.uint32(end_id))
 
         for part in file_parts(documents()):
             yield pa.record_batch([pa.array([part], pa.binary())], ["part"])

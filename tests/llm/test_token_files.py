@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,3 +62,14 @@ def test_no_documents(spark, tokenizer, scratch):
     folder = os.path.join(scratch, "tokens")
     tf.write_token_files(documents(spark, []), folder, tokenizer)
     assert tf.with_starts(tf.read_token_files(spark, folder)).count() == 0
+
+
+def test_words_that_differ_in_case_or_a_last_stop_are_merged_once(tokenizer, monkeypatch):
+    made, merged = tf.Encoder(tokenizer), []
+    merge = made._merge
+    monkeypatch.setattr(made, "_merge", lambda piece: merged.append(piece) or merge(piece))
+    texts = ["Zorblat zorblat. ZORBLAT, zorblat", None, " ", "ÉTÉ été, \u0130x i\u0307x. zorblat., zorblat"]
+    library = Tokenizer.from_str(tokenizer)
+    found = made.encode(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert merged.count("zorblat") == 1
