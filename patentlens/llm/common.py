@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -44,6 +45,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of DataFrames that are no longer used.
+
+    It does so whenever the driver collects garbage, which may otherwise be
+    long after a large step has ended.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def text_bytes(texts: pa.Array) -> list[bytes]:
     """UTF-8 bytes of an Arrow string column, NULL as empty."""
     kind = pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()

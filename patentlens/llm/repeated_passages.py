@@ -12,9 +12,10 @@ sorting all suffixes, which is done in blocks, one bucket of suffixes at a time:
     are sorted by all ``LENGTH`` bytes; the ties tell the repeated suffixes.
 
 Only ties matter, not the order between different strings, so buckets are sorted
-by fingerprints of the bytes: 95 bits where a tie removes text, so that even among
-10**13 strings the odds of a single chance match are about one in a thousand.
-Suffixes travel between tasks as packed
+by fingerprints of the bytes.  Where a tie removes text, 79 bits are sent, and the
+bucket stands for others: with four buckets for each split of the input, the odds
+of a single chance match are below one in a thousand even among 10**13 strings.
+Suffixes travel between tasks as compressed
 arrays of fingerprint, document and position, never with their text.  Documents
 equal to an earlier one are settled beforehand.  Each task settles the repeats
 among its own documents before it sends what is left, so a passage that a third
@@ -32,14 +33,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentlens.llm.common import full_text, saved, shuffle_partitions, slices, text_bytes, whole_groups, with_row_keys
+from patentlens.llm.common import full_text, release_shuffles, saved, shuffle_partitions, slices, text_bytes, whole_groups, with_row_keys
 
 LENGTH = 100
 # Every distance modulo 57 is the difference of two of these places.
 COVER, PERIOD = (0, 1, 3, 13, 32, 36, 43, 52), 57
 # Bytes of each fingerprint that are sent to find candidates, and to find repeats.
 # A chance match among candidates only costs time.
-CANDIDATE_KEY, EXACT_KEY = 5, 12
+CANDIDATE_KEY, EXACT_KEY = 4, 10
 # Suffixes sent at a time, and bytes of text hashed at a time.
 SENT_SUFFIXES = 1 << 21
 HASHED_BYTES = 1 << 20
@@ -49,6 +50,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 # Odd multipliers of the two halves of a fingerprint.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 ENTRY = np.dtype([("key", "<u8"), ("check", "<u8"), ("doc", "<i8"), ("at", "<u4")])
+STEPS = ("doc", "at")
 
 
 def _widths(key_bytes: int) -> tuple[tuple[str, int], ...]:
@@ -98,12 +100,18 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _columns(entries: np.ndarray, key_bytes: int) -> bytes:
-    """Entries packed byte column by byte column, which compress well in order of place."""
+    """Entries packed byte column by byte column and compressed.
+
+    Of documents and positions the steps from one entry to the next are kept, which
+    are small in order of place and take little more than a byte together.
+    """
     parts = []
     for name, width in _widths(key_bytes):
         column = np.ascontiguousarray(entries[name])
+        if name in STEPS:
+            column = np.diff(column, prepend=column.dtype.type(0))
         parts.append(column.view(np.uint8).reshape(len(entries), -1)[:, :width].T.tobytes())
-    return b"".join(parts)
+    return len(entries).to_bytes(4, "little") + pa.Codec("zstd", 1).compress(b"".join(parts), asbytes=True)
 
 
 def _dealt(entries: np.ndarray, buckets: np.ndarray, key_bytes: int) -> pa.RecordBatch:
@@ -118,12 +126,15 @@ def _dealt(entries: np.ndarray, buckets: np.ndarray, key_bytes: int) -> pa.Recor
 def _unpacked(parts: list[bytes], key_bytes: int) -> np.ndarray:
     out = []
     for data in parts:
-        columns = np.frombuffer(data, np.uint8).reshape(key_bytes + 12, -1).T
-        part, at = np.zeros(len(columns), ENTRY), 0
+        size = int.from_bytes(data[:4], "little")
+        plain = pa.Codec("zstd").decompress(memoryview(data)[4:], size * (key_bytes + 12), asbytes=True)
+        columns = np.frombuffer(plain, np.uint8).reshape(key_bytes + 12, size).T
+        part, at = np.zeros(size, ENTRY), 0
         for name, width in _widths(key_bytes):
             whole = np.zeros((len(columns), part[name].itemsize), np.uint8)
             whole[:, :width] = columns[:, at : at + width]
-            part[name] = whole.view(part[name].dtype).ravel()
+            column = whole.view(part[name].dtype).ravel()
+            part[name] = np.cumsum(column, dtype=column.dtype) if name in STEPS else column
             at += width
         out.append(part)
     return np.concatenate(out)
@@ -169,7 +180,8 @@ def _sent(docs: DataFrame, suffixes: Suffixes, buckets: int, key_bytes: int) ->
             shared, later = _ties(entries)
             entries["key"] = entries["key"] & ~np.uint64(1) | shared
             first, rest = entries[~later], entries[later]
-            yield _dealt(first, (first["key"] >> np.uint64(40)) % np.uint64(buckets), key_bytes)
+            # Buckets go by bits that are not sent, so that they tell more strings apart.
+            yield _dealt(first, ((first["key"] ^ first["check"]) >> np.uint64(40)) % np.uint64(buckets), key_bytes)
             if len(rest):
                 rest["key"], rest["check"] = 1, 0
                 yield _dealt(rest, buckets + rest["doc"] % buckets, key_bytes)
@@ -299,6 +311,7 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     copies = _copies(docs, length)
     others = docs.join(_small(copies.select("doc_id"), F.lit(16)), "doc_id", "left_anti").withColumn("spans", F.lit(None).cast("binary"))
     possible = _repeated(others, covered, PERIOD - 1, 1, True, CANDIDATE_KEY, buckets)
+    release_shuffles(docs.sparkSession)  # the candidates are saved, and the next step needs the room
     removed = _repeated(docs.join(_small(possible, size), "doc_id"), candidates, 0, length, False, EXACT_KEY, buckets)
     return docs.join(_small(removed.unionByName(copies), size), "doc_id", "left").select(F.col("id").alias("doc_id"), "text", "spans")
 

@@ -67,3 +67,15 @@ def test_different_strings_with_one_half_of_the_fingerprint_are_told_apart():
         sent = rp._unpacked([rp._columns(entries, width)], width)
         assert (sent["key"] == entries["key"]).all() and (sent["check"] == (entries["check"] if width > 8 else 0)).all()
         assert (sent[["doc", "at"]] == entries[["doc", "at"]]).all()
+
+
+def test_packed_entries_come_back_and_take_little_more_than_their_fingerprints():
+    r = np.random.default_rng(4)
+    entries = np.zeros(16_000, rp.ENTRY)
+    entries["key"] = r.integers(0, 2**63, len(entries))
+    entries["check"] = r.integers(0, 2**16, len(entries))
+    place = np.sort(r.integers(0, 2_000_000, len(entries)))
+    entries["doc"], entries["at"] = 5_000_000_000 + place // 3000, place % 3000
+    packed = rp._columns(entries, rp.EXACT_KEY)
+    assert (rp._unpacked([packed], rp.EXACT_KEY) == entries).all()
+    assert len(packed) < (rp.EXACT_KEY + 2) * len(entries)
