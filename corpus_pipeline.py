@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patentlens.llm import byte_bpe, decontamination, exact_dedup, simhash_dedup, toxicity
 from patentlens.llm.common import read
 from patentlens.llm.queries import tokenizer_path
-from patentlens.session import new_work_dir
+from patentlens.session import new_work_dir, saved
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +46,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, token_ids, bytes``: byte-level BPE ids and the bytes they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_path("byte_bpe_50k.tiktoken"))
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    # Saved in between, so that an executor runs the Python workers of one step at a time.
+    return byte_bpe.decode(saved(byte_bpe.encode(docs, ranks)), ranks)
 
 
 STAGES = [

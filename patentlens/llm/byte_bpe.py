@@ -36,6 +36,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPACE_RUN = re.compile(r"\s | \s|^ | $")
 # Pre-tokens of up to this many bytes are merged without a queue.
 SHORT_PIECE = 32
+# Words that a worker remembers; they take about 250 bytes each.
+REMEMBERED_WORDS = 300_000
 
 
 class RankQueue:
@@ -88,7 +90,7 @@ class Encoder:
             self.tokens[rank] = token
         self.queue = RankQueue(size)
         self.split = regex.compile(pattern).findall
-        self.words = WordMemory(self._encode_words)
+        self.words = WordMemory(self._encode_words, REMEMBERED_WORDS)
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one pre-token."""

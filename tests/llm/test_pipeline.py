@@ -21,3 +21,10 @@ def test_no_documents(spark, scratch):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_tokens_run_one_python_step_at_a_time(spark):
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    found = corpus_pipeline.tokens(spark, docs, "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert [bytes(r.bytes) for r in found.collect()] == [b"some words"]
