@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentlens.functions.text import word_in_text
+from patentlens.session import saved
 
 PIECE = 3
-# Texts of one part, and the most parts; a search lists the parts it reads.
+# Texts that stay together in one part, and the most parts; a search lists the parts it reads.
 TEXTS_PER_PART, MOST_PARTS = 10_000, 4_096
 # Pieces looked up for each word.
 PIECES_PER_WORD = 4
@@ -34,8 +35,10 @@ def build_text_index(detail: DataFrame, folder: str, texts_per_part: int = TEXTS
     """Write the index of all descriptions as two tables below a new ``folder``."""
     spark = detail.sparkSession
     texts = detail.where("description_text IS NOT NULL").groupBy("patent_id", "description_text").agg(F.count(F.lit(1)).alias("copies"))
-    parts = min(MOST_PARTS, 1 + detail.count() // texts_per_part)
-    numbered = texts.repartition(parts, "patent_id").withColumn("part", F.spark_partition_id()).withColumn("text_no", F.monotonically_increasing_id())
+    # Each run of texts with numbers that follow each other goes to one part, so nothing has to count them first.
+    numbered = texts.hint("rebalance", "patent_id").withColumn("text_no", F.monotonically_increasing_id())
+    run = F.floor(F.col("text_no") / texts_per_part)
+    numbered = numbered.withColumn("part", F.pmod(F.hash(run), F.lit(MOST_PARTS)))
     numbered.write.partitionBy("part").parquet(f"{folder}/texts")
 
     stored = spark.read.schema(SCHEMAS["texts"]).parquet(f"{folder}/texts")
@@ -56,28 +59,44 @@ def word_pieces(word: str) -> list[str]:
     return sorted({part[i : i + PIECE] for part in literal for i in range(len(part) - PIECE + 1)})
 
 
-def _texts_with(places: DataFrame, word: str) -> DataFrame | None:
-    """``part, text_no`` of the texts that may hold the word; None if that may be any text."""
-    pieces = word_pieces(word)
-    if not pieces:
+def _is_one_of(pieces: Sequence[str]) -> Column:
+    """Single tests: by them Parquet skips what lies between the pieces, which it doesn't for a long IN list."""
+    test = F.lit(False)
+    for piece in pieces:
+        test = test | (F.col("piece") == piece)
+    return test
+
+
+def _texts_with(places: DataFrame, words: Sequence[str]) -> DataFrame | None:
+    """``part, text_no`` of the texts that may hold all words; None if that may be any text."""
+    pieces = {word: word_pieces(word) for word in words}
+    # Counts are needed only to choose among more pieces than are looked up.
+    counted = sorted({p for own in pieces.values() if len(own) > PIECES_PER_WORD for p in own})
+    counts = {}
+    if counted:
+        rows = places.where(_is_one_of(counted)).groupBy("piece").count().collect()
+        counts = {r.piece: r["count"] for r in rows}
+    rarest = sorted({p for own in pieces.values() for p in sorted(own, key=lambda p: counts.get(p, 0))[:PIECES_PER_WORD]})
+    found = None
+    if rarest:
+        having = places.where(_is_one_of(rarest)).groupBy("part", "text_no").agg(F.count(F.lit(1)).alias("n"))
+        found = having.where(F.col("n") == len(rarest)).select("part", "text_no")
+    for word in (word for word, own in pieces.items() if not own):
         longest = max(word.replace("_", "%").split("%"), key=len)
-        return places.where(F.col("piece").contains(longest)).select("part", "text_no").distinct() if longest else None
-    counts = {r.piece: r["count"] for r in places.where(F.col("piece").isin(pieces)).groupBy("piece").count().collect()}
-    rarest = sorted(pieces, key=lambda p: counts.get(p, 0))[:PIECES_PER_WORD]
-    found = places.where(F.col("piece").isin(rarest)).groupBy("part", "text_no").agg(F.count(F.lit(1)).alias("n"))
-    return found.where(F.col("n") == len(rarest)).select("part", "text_no")
+        if longest:
+            having = places.where(F.col("piece").contains(longest)).select("part", "text_no").distinct()
+            found = having if found is None else found.join(having, ["part", "text_no"])
+    return found
 
 
 def candidate_texts(spark: SparkSession, folder: str, words: Sequence[str]) -> DataFrame:
     """The stored texts that may hold all ``words``, read from their parts alone."""
     texts, places = (spark.read.schema(SCHEMAS[t]).parquet(f"{folder}/{t}") for t in SCHEMAS)
-    found = None
-    for word in dict.fromkeys(words):
-        having = _texts_with(places, word)
-        if having is not None:
-            found = having if found is None else found.join(having, ["part", "text_no"])
+    found = _texts_with(places, words)
     if found is None:
         return texts
+    # The places are looked up once, for the list of parts and for the texts read from them.
+    found = saved(found)
     parts = [r.part for r in found.select("part").distinct().collect()]
     return texts.where(F.col("part").isin(parts)).join(found, ["part", "text_no"], "left_semi")
 

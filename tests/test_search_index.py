@@ -44,3 +44,20 @@ def test_only_parts_with_candidates_are_read(spark, scratch):
     assert texts.select("part").distinct().count() > 10
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^]]*part#\d+ = \d+", plan), plan
+
+
+def test_texts_and_places_are_read_once(spark, scratch):
+    # Made-up descriptions, some repeated, of one patent more often than of others.
+    rows = [("P0" if i % 5 == 0 else f"P{i}", f"cache lines and buses {i // 2}") for i in range(200)] + [("P1", None)]
+    read = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(rows, 4).map(lambda row: (read.add(1), row)[1])
+    si.build_text_index(spark.createDataFrame(counted, "patent_id string, description_text string"), f"{scratch}/index", texts_per_part=20)
+    assert read.value == len(rows)
+
+    texts = spark.read.parquet(f"{scratch}/index/texts")
+    assert texts.select("text_no").distinct().count() == texts.count() == len({r for r in rows if r[1] is not None})
+    found = si.candidate_texts(spark, f"{scratch}/index", ["microcomputers and microprocessors", "buses"])
+    assert found.count() == 0
+    found = si.candidate_texts(spark, f"{scratch}/index", ["cache lines", "us"])
+    assert found.count() == texts.count()
+    assert "/index/places" not in found._jdf.queryExecution().executedPlan().toString()
