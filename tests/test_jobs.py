@@ -198,3 +198,16 @@ def test_load_exports(spark, scratch):
     assert jobs.loaded_table(spark, out, "assignee").count() == 0
     with pytest.raises(ValueError):
         jobs.loaded_table(spark, f"{scratch}/other", "patent")
+
+
+def test_load_exports_counts_rows_while_it_writes_them(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "new_work_dir", lambda _, label: f"{scratch}/{label}")
+    tables = {
+        "patent": ([("P1", "d")] * 3 + [("P2", None)], "patent_id string, patent_date string"),
+        "cpc": ([("P3", None), ("P3", None), (None, "x"), (None, "x")], "patent_id string, cpc_group string"),
+        "patent_ids": ([], "patent_id string"),
+    }
+    expected = {"patent": (4, 2, 0, 2), "cpc": (4, 2, 2, 0), "patent_ids": (0, 0, 0, 0)}
+    assert load(spark, f"{scratch}/exports", tables, f"{scratch}/loaded") == expected
+    # The written copy has no numbers of repeats: nothing counts them from it afterwards.
+    assert spark.read.parquet(f"{scratch}/load-exports-staging/_staged/cpc").columns == ["patent_id", "cpc_group", "_orphan"]
