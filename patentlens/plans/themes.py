research_class_suggestion_job: hold pairs as numbers, not words

Symptom: the job fills its tasks' memory and spills when descriptions hold many keyword pairs.
Evidence: removing repeats keeps a row for each patent and pair it holds, over a million for 2,408 descriptions, and each row carried both words. Over that small input (0.01 GB) the largest task took 84 MB and 36 MB were shuffled.
Fix: pairs are numbered within their list before they meet the texts, and repeats are removed by number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1575 -> 1199 s, shuffle 4.76 -> 2.85 GB, spill 2.57 -> 0.96 GB, read 3.08 -> 3.08 GB, longest task 51 -> 37 s, peak JVM execution memory of a task 876 -> 1242 MB; at 6 GB of input CPU 6792 -> 5708 s, shuffle 31.16 -> 20.39 GB, spill 18.98 -> 9.39 GB, read 18.46 -> 18.46 GB, longest task 73 -> 59 s, peak JVM execution memory of a task 1812 -> 1443 MB; with hot keys, at 1 GB of input CPU 1310 -> 1282 s, shuffle 4.76 -> 2.85 GB, spill 2.57 -> 0.96 GB, read 3.08 -> 3.08 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 876 -> 1242 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentlens.functions.dates import grant_year
@@ -112,7 +112,9 @@ def suggested_classes(detail: DataFrame, lines: DataFrame) -> DataFrame:
     sizes = pairs.groupBy("list_name").agg(F.count(F.lit(1)).alias("pairs"))
     texts = detail.select("patent_id", *text_key("description_text"), "description_text")
     hits = word_hits(texts, TEXT_KEY, pair_words(pairs), ["description_text"], many_words=True)
-    held = meetings_both(hits, pairs, TEXT_KEY).select("patent_id", "list_name", "wordA", "wordB").distinct()
+    # A text can hold most pairs of all lists, so each is a number here, not two words, until repeats are gone.
+    numbered = pairs.withColumn("pair", F.row_number().over(Window.partitionBy("list_name").orderBy("wordA", "wordB")))
+    held = meetings_both(hits, numbered, TEXT_KEY).select("patent_id", "list_name", "pair").distinct()
     shares = held.groupBy("patent_id", "list_name").agg(F.count(F.lit(1)).alias("pairs_held")).join(sizes, "list_name")
     score = F.col("pairs_held") / F.col("pairs")
     best = F.min(F.struct((-score).alias("rank"), F.col("list_name").alias("class"), "pairs_held", score.alias("score")))

@@ -57,6 +57,15 @@ def test_class_with_the_largest_share_of_pairs(spark):
     assert got == {"A": ("R3", 1, 1.0), "C": ("R1", 1, 0.5)}
 
 
+def test_held_pairs_are_told_apart_by_numbers(spark):
+    lines = [("R1", 1, "valve,pump"), ("R1", 2, "valve,pump"), ("R1", 3, "valve,lens"), ("R1", 4, "pump,valve"), ("R2", 1, ","), ("R2", 2, "gear,")]
+    detail = details(spark, [("A", "valve, pump")] * 3 + [("A", "pump valve"), ("A", None), ("B", "lens valve"), ("B", "pump"), ("C", ""), ("D", None)])
+    found = th.suggested_classes(detail, spark.createDataFrame(lines, "list_name string, line_no int, value string"))
+    assert {tuple(r) for r in found.collect()} == {("A", "R1", 2, 2 / 3), ("B", "R2", 1, 0.5), ("C", "R2", 1, 0.5)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"keys=\[patent_id#\d+, list_name#\d+, pair#\d+\]", plan), plan
+
+
 def test_planted_topics_are_found(spark):
     r = random.Random(3)
     planted = [["valve", "pump", "piston", "seal", "flow", "pipe"], ["lens", "mirror", "laser", "prism", "optic", "beam"], ["gene", "protein", "enzyme", "cell", "assay", "virus"]]
